@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelens.operators import cells as cells_ops
 from platelens.operators import gating
+from platelens.operators import profiles
 from platelens.operators import wells as wells_ops
 from platelens.sources.catalog import Catalog
 
@@ -100,3 +101,49 @@ def threshold_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def plate_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return wells_ops.plate_matrix(well_summary(spark, folder))
+
+
+# Channel profiles
+
+def channel_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.channel_histogram(_catalog(spark, folder).cell_data)
+
+
+def pooled_channel_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.pooled_channel_histogram(_catalog(spark, folder).cell_data)
+
+
+def channel_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.channel_summary_stats(_catalog(spark, folder).cell_data)
+
+
+def well_channel_means(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.well_channel_means(_catalog(spark, folder).cell_data)
+
+
+def well_channel_medians(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.well_channel_medians(_catalog(spark, folder).cell_data)
+
+
+def channel_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.channel_quantiles_approx(_catalog(spark, folder).cell_data)
+
+
+def well_median_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.well_median_approx(_catalog(spark, folder).cell_data)
+
+
+def distinct_cells_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.distinct_cells_approx(_catalog(spark, folder).cell_data)
+
+
+def channel_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.channel_correlation(_catalog(spark, folder).cell_data)
+
+
+def sample_cells_per_well(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.sample_cells_per_well(_catalog(spark, folder).cell_data)
+
+
+def otsu_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.otsu_thresholds(profiles.channel_histogram(_catalog(spark, folder).cell_data))
