@@ -50,3 +50,14 @@ def round_half_even(value: Column, decimals: int) -> Column:
 
 def null_if_nan(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
+
+
+def pearson_parts(x: Column, y: Column, tag: str) -> list[Column]:
+    """Aggregates for a Pearson correlation of x and y, to finish with ``pearson_from``."""
+    return [F.covar_pop(x, y).alias(f"_cov_{tag}"), F.var_pop(x).alias(f"_vx_{tag}"), F.var_pop(y).alias(f"_vy_{tag}")]
+
+
+def pearson_from(n: Column, tag: str) -> Column:
+    """Pearson's r from ``pearson_parts``; null below two pairs or when either side has no variance."""
+    vx, vy = F.col(f"_vx_{tag}"), F.col(f"_vy_{tag}")
+    return F.when((n >= 2) & (vx > 0) & (vy > 0), F.col(f"_cov_{tag}") / F.sqrt(vx * vy))

@@ -40,8 +40,9 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str, quantile: f
     sketch = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
                                        F.percentile_approx("_v", probs, accuracy).alias("_b"))
     sketch = sketch.select(*keys, "n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    lowest = F.least(*[fn(F.col("n")) for fn in ranks.values()])
-    highest = F.greatest(*[fn(F.col("n")) for fn in ranks.values()])
+    wanted = [fn(F.col("n")) for fn in ranks.values()]
+    lowest = F.least(*wanted) if len(wanted) > 1 else wanted[0]
+    highest = F.greatest(*wanted) if len(wanted) > 1 else wanted[0]
     check = (values.join(sketch, keys)
              .groupBy(*keys, "n", "_lo", "_hi")
              .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
@@ -79,6 +80,6 @@ def nearest_rank_percentile(df: DataFrame, keys: Sequence[str], value: str, perc
     The rank ``ceil(percent * n / 100)`` is computed in integers. Columns: keys, n, value.
     """
     stats = order_statistics(df, keys, value, percent / 100.0, {
-        "value": lambda n: ((F.lit(percent) * n + F.lit(99)) / F.lit(100)).cast("long"),
+        "value": lambda n: F.floor((F.lit(percent) * n + F.lit(99)) / F.lit(100)).cast("long"),
     }, accuracy)
     return stats.select(*keys, "n", "value")

@@ -13,7 +13,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platelens.functions.columns import channel_columns, null_if_nan, plate_col, plate_row, qcol
+from platelens.functions.columns import (channel_columns, pearson_from, pearson_parts, plate_col, plate_row,
+                                        qcol)
 from platelens.operators.cells import distinct_cells
 from platelens.operators.order_stats import exact_median
 
@@ -158,13 +159,11 @@ def channel_correlation(cell_data: DataFrame) -> DataFrame:
     for i, (a, b) in enumerate(pairs):
         both = qcol(a).isNotNull() & qcol(b).isNotNull()
         x, y = F.when(both, qcol(a)), F.when(both, qcol(b))
-        aggs += [F.count_if(both).alias(f"n_{i}"), F.corr(x, y).alias(f"r_{i}"),
-                 F.var_pop(x).alias(f"vx_{i}"), F.var_pop(y).alias(f"vy_{i}")]
+        aggs += [F.count_if(both).alias(f"n_{i}"), *pearson_parts(x, y, str(i))]
     wide = cells.groupBy("file_id").agg(*aggs)
     entries = F.array(*[F.struct(
         F.lit(a.lower()).alias("channel_a"), F.lit(b.lower()).alias("channel_b"), F.col(f"n_{i}").alias("n"),
-        F.when((F.col(f"n_{i}") >= 2) & (F.col(f"vx_{i}") > 0) & (F.col(f"vy_{i}") > 0),
-               null_if_nan(F.col(f"r_{i}"))).alias("pearson_r")) for i, (a, b) in enumerate(pairs)])
+        pearson_from(F.col(f"n_{i}"), str(i)).alias("pearson_r")) for i, (a, b) in enumerate(pairs)])
     return (wide.select("file_id", F.explode(entries).alias("_p"))
             .select("file_id", "_p.channel_a", "_p.channel_b", F.col("_p.n").cast("long").alias("n"), "_p.pearson_r")
             .where("n > 0"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelens.operators import cells as cells_ops
 from platelens.operators import gating
-from platelens.operators import profiles
+from platelens.operators import catalog, layouts, profiles, quality, replicates
 from platelens.operators import wells as wells_ops
 from platelens.sources.catalog import Catalog
 
@@ -147,3 +147,144 @@ def sample_cells_per_well(spark: SparkSession, folder: str) -> DataFrame:
 
 def otsu_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.otsu_thresholds(profiles.channel_histogram(_catalog(spark, folder).cell_data))
+
+
+# Layouts and labels
+
+def _summary_of(c: Catalog):
+    return lambda links: gating.well_summary(links, c.stored_files, c.cell_data)
+
+
+def _profile(c: Catalog) -> DataFrame:
+    return wells_ops.plate_profile(c.cell_data)
+
+
+def resolve_labels(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return layouts.resolve_labels(c.job_files, c.jobs, c.layouts, _profile(c))
+
+
+def annotate_wells(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    labels = layouts.resolve_labels(c.job_files, c.jobs, c.layouts, _profile(c))
+    return layouts.annotate_wells(gating.well_summary(c.job_files, c.stored_files, c.cell_data), labels)
+
+
+def matching_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return layouts.matching_layouts(c.job_files, c.jobs, c.layouts, _profile(c))
+
+
+def dedupe_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return layouts.dedupe_layouts(c.uploads, c.layouts)
+
+
+def layout_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return layouts.layout_label_audit(_catalog(spark, folder).layouts)
+
+
+def layout_usage(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return layouts.layout_usage(c.layouts, c.jobs)
+
+
+# Replicate comparisons
+
+def compare_experiments(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return replicates.compare_experiments(c.comparison_requests, c.jobs, c.job_files, c.layouts, _profile(c),
+                                          _summary_of(c))
+
+
+def replicate_mean(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    out = replicates.compare_experiments(c.comparison_requests, c.jobs, c.job_files, c.layouts, _profile(c),
+                                         _summary_of(c), with_labels=False)
+    return out.select("comparison_id", "plate_row", "plate_col", "mean_pct")
+
+
+def replicate_stddev(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    out = replicates.compare_experiments(c.comparison_requests, c.jobs, c.job_files, c.layouts, _profile(c),
+                                         _summary_of(c), with_labels=False)
+    return out.select("comparison_id", "plate_row", "plate_col", "sd_pct")
+
+
+def sigma_clipped_replicate_mean(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return replicates.sigma_clipped_replicate_mean(c.comparison_requests, c.jobs, c.job_files, _profile(c),
+                                                   _summary_of(c))
+
+
+def replicate_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return replicates.replicate_correlation(c.comparison_requests, c.jobs, c.job_files, _profile(c), _summary_of(c))
+
+
+# Plate views and assay quality
+
+def heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.heatmap_cells(well_summary(spark, folder))
+
+
+def well_summary_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.well_summary_rollup(well_summary(spark, folder))
+
+
+def plate_zprime(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.plate_zprime(annotate_wells(spark, folder))
+
+
+def well_zscore_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.well_zscore_outliers(well_summary(spark, folder))
+
+
+def plate_edge_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.plate_edge_effect(well_summary(spark, folder))
+
+
+def condition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.condition_summary(annotate_wells(spark, folder), _catalog(spark, folder).job_files)
+
+
+def negative_control_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    labels = layouts.resolve_labels(c.job_files, c.jobs, c.layouts, _profile(c))
+    return quality.negative_control_thresholds(labels, c.job_files, c.stored_files, c.cell_data)
+
+
+# Catalog
+
+def dedupe_files(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.dedupe_files(_catalog(spark, folder).stored_files)
+
+
+def storage_usage(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return catalog.storage_usage(c.owners, c.jobs, c.job_files, c.stored_files)
+
+
+def unreferenced_assets(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return catalog.unreferenced_assets(c.jobs, c.job_files, c.stored_files, c.layouts)
+
+
+def catalog_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return catalog.catalog_integrity(c.job_files, c.jobs, c.stored_files, c.cell_data, c.layouts,
+                                     c.comparison_requests)
+
+
+def owner_activity_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return catalog.owner_activity_monthly(c.jobs, c.job_files)
+
+
+def storage_growth_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.storage_growth_monthly(_catalog(spark, folder).stored_files)
+
+
+def check_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return catalog.check_shapes(c.jobs, c.job_files, c.layouts, c.comparison_requests, _profile(c))
