@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platelens.operators import cells as cells_ops
 from platelens.operators import gating
 from platelens.operators import catalog, layouts, profiles, quality, replicates
+from platelens.operators import uploads as uploads_ops
 from platelens.operators import wells as wells_ops
 from platelens.sources.catalog import Catalog
 
@@ -288,3 +289,38 @@ def storage_growth_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def check_shapes(spark: SparkSession, folder: str) -> DataFrame:
     c = _catalog(spark, folder)
     return catalog.check_shapes(c.jobs, c.job_files, c.layouts, c.comparison_requests, _profile(c))
+
+
+# Uploads
+
+def validate_headers(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return uploads_ops.validate_headers(c.uploads, c.upload_lines)
+
+
+def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return uploads_ops.validate_rows(c.uploads, c.upload_lines)
+
+
+def read_cells(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return uploads_ops.read_cells(c.uploads, c.upload_lines)
+
+
+def preview_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads_ops.preview_cells(read_cells(spark, folder))
+
+
+def upload_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return uploads_ops.upload_fingerprints(c.upload_lines, c.stored_files)
+
+
+def upload_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads_ops.upload_arrival_delays(_catalog(spark, folder).uploads)
+
+
+def quota_overruns(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return uploads_ops.quota_overruns(c.uploads, c.upload_lines, c.owners, c.jobs, c.job_files, c.stored_files)
