@@ -121,12 +121,16 @@ def override_gates(job_files: DataFrame, stored_files: DataFrame, channels: Sequ
     return links.select("link_id", "file_id", *gate_columns(resolved, channels))
 
 
-def gate_cells(cell_data: DataFrame, gates: DataFrame) -> DataFrame:
-    """Each link's cells (once per line) with ``is_positive`` under that link's gate."""
+def gate_cells(cell_data: DataFrame, gates: DataFrame, keep_columns: bool = False) -> DataFrame:
+    """Each link's cells (once per line) with ``is_positive`` under that link's gate.
+
+    With ``keep_columns`` every cell column is kept, else only the keys and the well.
+    """
     channels = channel_columns(cell_data)
-    cells = distinct_cells(cell_data.select("file_id", "line_no", "well", *[qcol(c) for c in channels]))
+    kept = cell_data.columns if keep_columns else ["file_id", "line_no", "well"]
+    cells = distinct_cells(cell_data.select(*{c: qcol(c) for c in [*kept, *channels]}.values()))
     return (cells.join(gates, "file_id")
-            .select("link_id", "file_id", "line_no", "well", is_positive(channels).alias("is_positive")))
+            .select("link_id", *[qcol(c) for c in kept], is_positive(channels).alias("is_positive")))
 
 
 def gate_by_experiment(job_files: DataFrame, stored_files: DataFrame, cell_data: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from platelens.operators import gating
 from platelens.operators import catalog, layouts, profiles, quality, replicates
 from platelens.operators import uploads as uploads_ops
 from platelens.operators import wells as wells_ops
+from platelens.plans import analyse, reports
+from platelens.session import work_folder
 from platelens.sources.catalog import Catalog
 
 
@@ -324,3 +326,41 @@ def upload_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
 def quota_overruns(spark: SparkSession, folder: str) -> DataFrame:
     c = _catalog(spark, folder)
     return uploads_ops.quota_overruns(c.uploads, c.upload_lines, c.owners, c.jobs, c.job_files, c.stored_files)
+
+
+# Jobs that write tables below the session's checkpoint folder
+
+def analyse_experiments(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return analyse.analyse_experiments(spark, c.job_files, c.stored_files, c.cell_data,
+                                       work_folder(spark, "analyse_experiments"))
+
+
+def experiment_report(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    summary = gating.well_summary(c.job_files, c.stored_files, c.cell_data)
+    return reports.experiment_report(spark, summary, c.job_files, c.jobs, c.stored_files, c.cell_data,
+                                     work_folder(spark, "experiment_report"))
+
+
+def comparison_report(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    profile = _profile(c)
+    valid = replicates.valid_members(replicates.comparison_members(c.comparison_requests, c.jobs, c.job_files),
+                                     profile)
+    member_links = c.job_files.join(valid.select("link_id").distinct(), "link_id", "left_semi")
+    summary = gating.well_summary(member_links, c.stored_files, c.cell_data)
+    compared = replicates.compare_experiments(c.comparison_requests, c.jobs, c.job_files, c.layouts, profile,
+                                              _summary_of(c), with_labels=False)
+    rows = reports.comparison_report_rows(compared, valid, summary, c.job_files, c.jobs, c.cell_data)
+    return reports.comparison_report(spark, rows, work_folder(spark, "comparison_report"))
+
+
+def export_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.export_matrices(spark, well_summary(spark, folder), work_folder(spark, "export_matrices"))
+
+
+def export_positive_cells(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return reports.export_positive_cells(spark, c.job_files, c.stored_files, c.cell_data,
+                                         work_folder(spark, "export_positive_cells"))
