@@ -8,7 +8,7 @@ The tests compare the operators with them.
 # Distinct measured lines and per-link thresholds by lower-case channel name,
 # with null text as zeros, bad items as zeros, short lists ungated and long
 # lists dropped.
-_LINK_THRESHOLDS = """
+_THRESHOLDS = """
 cells AS (SELECT DISTINCT file_id, line_no, well, site, cell, dapi, nanog, gata6, pax6, ki67, edu FROM cell_data),
 links AS (
   SELECT jf.link_id, jf.job_id, jf.file_id, jf.thresholds, sf.channels,
@@ -28,7 +28,11 @@ thr AS (
          thresholds IS NULL OR (i <= len(items)
               AND NOT regexp_full_match(items[i], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')) AS defaulted
   FROM positions
-),
+)
+"""
+
+# Per-link threshold columns, the gate per cell, and the well summary on each link's grid.
+_GATE_SUMMARY = """
 gate AS (
   SELECT l.link_id, l.file_id,
          max(threshold) FILTER (WHERE lower(channel) = 'dapi') AS t_dapi,
@@ -69,6 +73,20 @@ summary AS (
 )
 """
 
+_LINK_THRESHOLDS = _THRESHOLDS + "," + _GATE_SUMMARY
+
+# Run-time thresholds by channel name replace the stored ones: NANOG 500, KI67 1000, DAPI 0.
+RETHRESHOLD_EXPERIMENTS_SQL = """WITH
+cells AS (SELECT DISTINCT file_id, line_no, well, site, cell, dapi, nanog, gata6, pax6, ki67, edu FROM cell_data),
+ok_links AS (SELECT jf.link_id, jf.file_id, sf.channels FROM job_files jf JOIN stored_files sf ON sf.file_id = jf.file_id),
+thr AS (
+  SELECT link_id, channel,
+         CASE lower(channel) WHEN 'nanog' THEN 500.0 WHEN 'ki67' THEN 1000.0 WHEN 'dapi' THEN 0.0 END AS threshold
+  FROM (SELECT link_id, unnest(channels) AS channel FROM ok_links)
+),""" + _GATE_SUMMARY + """
+SELECT link_id, plate_row, plate_col, n_cells, n_positive, pct_positive FROM summary
+"""
+
 WELL_SUMMARY_SQL = "WITH " + _LINK_THRESHOLDS + """
 SELECT link_id, plate_row, plate_col, n_cells, n_positive, pct_positive FROM summary
 """
