@@ -8,6 +8,8 @@ write tables put them below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platelens.operators import cells as cells_ops
@@ -15,8 +17,8 @@ from platelens.operators import gating
 from platelens.operators import catalog, layouts, profiles, quality, replicates
 from platelens.operators import uploads as uploads_ops
 from platelens.operators import wells as wells_ops
-from platelens.plans import analyse, reports
-from platelens.session import work_folder
+from platelens.plans import analyse, ingest, refresh, reports
+from platelens.session import checkpoint_root, work_folder
 from platelens.sources.catalog import Catalog
 
 
@@ -364,3 +366,22 @@ def export_positive_cells(spark: SparkSession, folder: str) -> DataFrame:
     c = _catalog(spark, folder)
     return reports.export_positive_cells(spark, c.job_files, c.stored_files, c.cell_data,
                                          work_folder(spark, "export_positive_cells"))
+
+
+def refresh_well_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge into the stored summary table kept below the checkpoint folder, keyed by the table folder's name."""
+    c = _catalog(spark, folder)
+    table = f"{checkpoint_root(spark)}/platelens/well_summaries/{_folder_key(folder)}"
+    return refresh.refresh_well_summaries(spark, c.job_files, c.stored_files, c.cell_data, table)
+
+
+def _folder_key(folder: str) -> str:
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def ingest_experiments(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the uploads and store accepted batches in a store kept below the checkpoint folder."""
+    c = _catalog(spark, folder)
+    store = f"{checkpoint_root(spark)}/platelens/store/{_folder_key(folder)}"
+    return ingest.ingest_experiments(spark, c.uploads, c.upload_lines, c.stored_files, c.jobs, c.job_files, c.owners,
+                                     c.layouts, store)
