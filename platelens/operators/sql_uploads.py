@@ -94,3 +94,5 @@ SELECT b.batch_id, b.owner_id, CAST(coalesce(usage.used_bytes, 0) AS BIGINT) AS
        coalesce(usage.used_bytes, 0) + coalesce(fresh.nb, 0) > coalesce(usage.quota_bytes, 5000000000) AS over_quota
 FROM b LEFT JOIN fresh ON fresh.batch_id = b.batch_id LEFT JOIN usage ON usage.owner_id = b.owner_id
 """
+
+VALIDATE_UPLOADS_STREAM_SQL = VALIDATE_ROWS_SQL

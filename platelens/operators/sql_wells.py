@@ -163,3 +163,5 @@ m AS (
 SELECT r.file_id, r.n_rows, r.n_lines, r.n_rows - r.n_lines AS n_redelivered, r.n_lines - m.n_measurements AS n_repeated
 FROM r JOIN m ON m.file_id = r.file_id
 """
+
+STREAM_WELL_COUNTS_SQL = WELL_COUNTS_SQL

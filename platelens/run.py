@@ -20,6 +20,8 @@ from platelens.operators import wells as wells_ops
 from platelens.plans import analyse, ingest, refresh, reports
 from platelens.session import checkpoint_root, work_folder
 from platelens.sources.catalog import Catalog
+from platelens.streaming import uploads as stream_uploads
+from platelens.streaming import well_counts as stream_counts
 
 
 def _catalog(spark: SparkSession, folder: str) -> Catalog:
@@ -385,3 +387,30 @@ def ingest_experiments(spark: SparkSession, folder: str) -> DataFrame:
     store = f"{checkpoint_root(spark)}/platelens/store/{_folder_key(folder)}"
     return ingest.ingest_experiments(spark, c.uploads, c.upload_lines, c.stored_files, c.jobs, c.job_files, c.owners,
                                      c.layouts, store)
+
+
+# Streams over the table folder; checkpoints and result tables live below the checkpoint folder
+
+def _stream_dirs(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    base = f"{checkpoint_root(spark)}/platelens/streams/{name}/{_folder_key(folder)}"
+    return f"{base}/checkpoint", f"{base}/table"
+
+
+def _table_glob(folder: str, table: str) -> str:
+    """A glob naming one table's files, which a file stream source accepts for a single-file table too."""
+    return f"{folder.rstrip('/')}/{table}.parquet*"
+
+
+def stream_well_counts(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    checkpoint, table = _stream_dirs(spark, "stream_well_counts", folder)
+    return stream_counts.stream_well_counts(spark, _table_glob(folder, "cell_data"), c.cell_data.schema,
+                                            checkpoint, table)
+
+
+def validate_uploads_stream(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    checkpoint, table = _stream_dirs(spark, "validate_uploads_stream", folder)
+    return stream_uploads.validate_uploads_stream(
+        spark, _table_glob(folder, "uploads"), c.uploads.schema, _table_glob(folder, "upload_lines"),
+        c.upload_lines.schema, checkpoint, table)
