@@ -15,8 +15,16 @@ from platelens.functions.columns import channel_columns, qcol
 
 
 def distinct_cells(cell_data: DataFrame) -> DataFrame:
-    """One row per measured line ``(file_id, line_no)``."""
-    return cell_data.dropDuplicates(["file_id", "line_no"])
+    """One row per measured line ``(file_id, line_no)``.
+
+    Rows sharing a line key are identical copies, so a distinct over the
+    selected columns (which must include ``file_id`` and ``line_no``) keeps
+    one per line. Unlike keeping the first value per key, it runs as a hash
+    aggregation with map-side partial de-duplication and no sort.
+    """
+    if "file_id" not in cell_data.columns or "line_no" not in cell_data.columns:
+        raise ValueError("distinct_cells needs the line key columns file_id and line_no")
+    return cell_data.distinct()
 
 
 def channel_values(cell_data: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platelens.functions.columns import channel_columns, is_decimal, percent, qcol
+from platelens.functions.joins import broadcast_if_small
 from platelens.operators.cells import distinct_cells
 from platelens.operators.wells import densify
 
@@ -121,22 +122,30 @@ def override_gates(job_files: DataFrame, stored_files: DataFrame, channels: Sequ
     return links.select("link_id", "file_id", *gate_columns(resolved, channels))
 
 
-def gate_cells(cell_data: DataFrame, gates: DataFrame, keep_columns: bool = False) -> DataFrame:
+def gate_cells(cell_data: DataFrame, gates: DataFrame, keep_columns: bool = False,
+               link_bound: DataFrame | None = None) -> DataFrame:
     """Each link's cells (once per line) with ``is_positive`` under that link's gate.
 
-    With ``keep_columns`` every cell column is kept, else only the keys and the well.
+    With ``keep_columns`` every cell column is kept, else only the keys and
+    the well. The gate table is broadcast when its size, or that of
+    ``link_bound`` (a table with at least as many rows), is within bounds.
     """
     channels = channel_columns(cell_data)
     kept = cell_data.columns if keep_columns else ["file_id", "line_no", "well"]
     cells = distinct_cells(cell_data.select(*{c: qcol(c) for c in [*kept, *channels]}.values()))
-    return (cells.join(gates, "file_id")
+    return (cells.join(broadcast_if_small(gates, bound=link_bound), "file_id")
             .select("link_id", *[qcol(c) for c in kept], is_positive(channels).alias("is_positive")))
 
 
-def gate_by_experiment(job_files: DataFrame, stored_files: DataFrame, cell_data: DataFrame) -> DataFrame:
-    """Every cell of every job file, marked positive or not under the link's own stored thresholds."""
+def gate_by_experiment(job_files: DataFrame, stored_files: DataFrame, cell_data: DataFrame,
+                       link_bound: DataFrame | None = None) -> DataFrame:
+    """Every cell of every job file, marked positive or not under the link's own stored thresholds.
+
+    ``link_bound`` is an optional table with at least as many rows as
+    ``job_files``, counted instead of it to size the gate table.
+    """
     gates = link_gates(job_files, stored_files, channel_columns(cell_data))
-    return gate_cells(cell_data, gates)
+    return gate_cells(cell_data, gates, link_bound=job_files if link_bound is None else link_bound)
 
 
 def summarize_wells(gated: DataFrame) -> DataFrame:
@@ -147,21 +156,22 @@ def summarize_wells(gated: DataFrame) -> DataFrame:
     return dense.withColumn("pct_positive", percent(F.col("n_positive"), F.col("n_cells")))
 
 
-def well_summary(job_files: DataFrame, stored_files: DataFrame, cell_data: DataFrame) -> DataFrame:
+def well_summary(job_files: DataFrame, stored_files: DataFrame, cell_data: DataFrame,
+                 link_bound: DataFrame | None = None) -> DataFrame:
     """Per job file and grid well: cells, positive cells and percentage positive under stored thresholds.
 
     Plan: one scan of the cell table, a de-duplicating exchange on the line
     key, a join to the small per-link gate table, a partial count per link
     and well before the second exchange, then the grid per link.
     """
-    return summarize_wells(gate_by_experiment(job_files, stored_files, cell_data))
+    return summarize_wells(gate_by_experiment(job_files, stored_files, cell_data, link_bound))
 
 
 def rethreshold_experiments(job_files: DataFrame, stored_files: DataFrame, cell_data: DataFrame,
                             thresholds: Mapping[str, float] = DEFAULT_RETHRESHOLD) -> DataFrame:
     """Every job file's well summary under thresholds given at run time; stored thresholds are untouched."""
     gates = override_gates(job_files, stored_files, channel_columns(cell_data), thresholds)
-    return summarize_wells(gate_cells(cell_data, gates))
+    return summarize_wells(gate_cells(cell_data, gates, link_bound=job_files))
 
 
 def threshold_gate(cell_data: DataFrame, thresholds: Mapping[str, float] = DEFAULT_GATE) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from platelens.functions.columns import (channel_columns, pearson_from, pearson_parts, plate_col, plate_row,
                                         qcol)
+from platelens.functions.joins import small_table
 from platelens.operators.cells import distinct_cells
 from platelens.operators.order_stats import exact_median
 
@@ -39,7 +40,7 @@ def _bin(v, top) -> "F.Column":
 
 def _histogram(cells: DataFrame, keys: Sequence[str], channels: Sequence[str], maxima: DataFrame | None,
                scalar_max: dict | None = None) -> DataFrame:
-    rows = cells if maxima is None else cells.join(maxima, list(keys))
+    rows = cells if maxima is None else cells.join(small_table(maxima), list(keys))
     entries = []
     for c in channels:
         top = scalar_max[c] if scalar_max is not None else F.col(f"max_{c}")

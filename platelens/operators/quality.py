@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelens.functions.columns import channel_columns, percent, qcol, round_half_even
+from platelens.functions.joins import small_table
 from platelens.operators.cells import distinct_cells
 from platelens.operators.layouts import trim_space
 from platelens.operators.order_stats import nearest_rank_percentile
@@ -106,7 +107,7 @@ def negative_control_thresholds(labels: DataFrame, job_files: DataFrame, stored_
     channels = channel_columns(cell_data)
     cells = distinct_cells(cell_data.select("file_id", "line_no", "well", *[qcol(c) for c in channels]))
     entries = F.array(*[F.struct(F.lit(c.lower()).alias("channel"), qcol(c).alias("value")) for c in channels])
-    values = (cells.join(links, ["file_id", "well"])
+    values = (cells.join(small_table(links), ["file_id", "well"])
               .select("link_id", "_channels", F.explode(entries).alias("_e"))
               .where(F.array_contains("_channels", F.col("_e.channel")) & F.col("_e.value").isNotNull())
               .select("link_id", F.col("_e.channel").alias("channel"), F.col("_e.value").alias("value")))

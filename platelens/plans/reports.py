@@ -137,7 +137,8 @@ def export_positive_cells(spark: SparkSession, job_files: DataFrame, stored_file
                           out_dir: str) -> DataFrame:
     """Write every link's positive cells with all their measurements, partitioned by link; return them read back."""
     gates = link_gates(job_files, stored_files, channel_columns(cell_data))
-    positives = gate_cells(cell_data, gates, keep_columns=True).where("is_positive").drop("is_positive")
+    positives = (gate_cells(cell_data, gates, keep_columns=True, link_bound=job_files)
+                 .where("is_positive").drop("is_positive"))
     columns = ["link_id", *cell_data.columns]
     (positives.select(*columns).repartition("link_id").write.mode("overwrite").partitionBy("link_id").parquet(out_dir))
     return spark.read.parquet(out_dir).select(*columns)

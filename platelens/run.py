@@ -18,6 +18,7 @@ from platelens.operators import catalog, layouts, profiles, quality, replicates
 from platelens.operators import uploads as uploads_ops
 from platelens.operators import wells as wells_ops
 from platelens.plans import analyse, ingest, refresh, reports
+from platelens.functions.joins import materialize
 from platelens.session import checkpoint_root, work_folder
 from platelens.sources.catalog import Catalog
 from platelens.streaming import uploads as stream_uploads
@@ -159,11 +160,12 @@ def otsu_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 # Layouts and labels
 
 def _summary_of(c: Catalog):
-    return lambda links: gating.well_summary(links, c.stored_files, c.cell_data)
+    return lambda links: gating.well_summary(links, c.stored_files, c.cell_data, link_bound=c.job_files)
 
 
 def _profile(c: Catalog) -> DataFrame:
-    return wells_ops.plate_profile(c.cell_data)
+    """Plate profiles (one row per file), written once when a job reads them in several places."""
+    return materialize(wells_ops.plate_profile(c.cell_data))
 
 
 def resolve_labels(spark: SparkSession, folder: str) -> DataFrame:
