@@ -1,0 +1,139 @@
+"""The reference application's own fifteen cases, restated over Spark DataFrames."""
+
+import math
+
+from pyspark.sql import DataFrame
+
+from platelens.operators import gating, replicates, wells
+from platelens.operators.wells import densify, percent_positive
+from tests.helpers import cells, link, one_well
+
+
+def positives(spark, values, thresholds, channels=("oct4", "sox17")):
+    job_files, stored = link(spark, thresholds, tuple(c.upper() for c in channels))
+    gated = gating.gate_by_experiment(job_files, stored, one_well(spark, values, channels))
+    return sorted(r.line_no - 1 for r in gated.where("is_positive").collect())
+
+
+def test_gate_two_channels(spark):
+    assert positives(spark, [(2.7, 2.9), (3.5, 3.4), (2.5, 2.7)], "2.5;2.8") == [1, 2]
+
+
+def test_gate_three_channels_inclusive(spark):
+    values = [(2.7, 2.9, 3.1), (3.5, 3.4, 3.0), (2.5, 3.0, 2.3)]
+    assert positives(spark, values, "2.51;2.9;3.01", ("oct4", "sox17", "third")) == [1]
+
+
+def test_gate_nothing_passes(spark):
+    assert positives(spark, [(2.7,), (3.5,), (2.5,)], "4", ("oct4",)) == []
+
+
+def counts(spark, wells_list) -> dict:
+    rows = [(1, i + 2, w, 1, i + 1, 1.0) for i, w in enumerate(wells_list)]
+    grid = wells.dense_grid(cells(spark, rows, ("oct4",)))
+    assert isinstance(grid, DataFrame)
+    return {(r.plate_row, r.plate_col): r.n_cells for r in grid.collect()}
+
+
+def test_counts_are_integers(spark):
+    grid = counts(spark, ["B02", "B02", "B02", "C02", "C02"])
+    assert grid == {("B", "02"): 3, ("C", "02"): 2}
+    assert all(isinstance(v, int) for v in grid.values())
+
+
+def test_counts_fill_gaps_with_zero(spark):
+    assert counts(spark, ["B02", "C03"]) == {("B", "02"): 1, ("B", "03"): 0, ("C", "02"): 0, ("C", "03"): 1}
+
+
+def test_percentage_values_and_zero_total(spark):
+    totals = spark.createDataFrame([(1, "A", "1", 11), (1, "A", "2", 400), (1, "B", "1", 100), (1, "B", "2", 0)],
+                                   "link_id long, plate_row string, plate_col string, n_cells long")
+    pos = spark.createDataFrame([(1, "A", "1", 7), (1, "A", "2", 300), (1, "B", "1", 0), (1, "B", "2", 0)],
+                                "link_id long, plate_row string, plate_col string, n_positive long")
+    got = {(r.plate_row, r.plate_col): r.pct_positive for r in percent_positive(totals, pos).collect()}
+    assert math.isclose(got[("A", "1")], 7 / 11 * 100)
+    assert got[("A", "2")] == 75.0
+    assert got[("B", "1")] == 0.0 and got[("B", "2")] == 0.0
+
+
+def summary(spark, values, wells_list, thresholds):
+    rows = [(1, i + 2, w, 1, i + 1, float(v)) for i, (v, w) in enumerate(zip(values, wells_list))]
+    job_files, stored = link(spark, thresholds, ("OCT4",))
+    return {(r.plate_row, r.plate_col): (r.n_cells, r.n_positive, r.pct_positive)
+            for r in gating.well_summary(job_files, stored, cells(spark, rows, ("oct4",))).collect()}
+
+
+def test_whole_pipeline(spark):
+    got = summary(spark, [0, 2, 2], ["B02"] * 3, "1")
+    n, p, pct = got[("B", "02")]
+    assert (n, p) == (3, 2) and math.isclose(pct, 2 / 3 * 100)
+
+
+def test_grid_kept_when_all_cells_fail(spark):
+    got = summary(spark, [0, 0, 0, 0], ["B02", "C02", "B03", "C03"], "1")
+    assert set(got) == {("B", "02"), ("C", "02"), ("B", "03"), ("C", "03")}
+    assert all(v == (1, 0, 0.0) for v in got.values())
+
+
+def replicate_stats(spark, plates):
+    """Mean and deviation per well over member plates given as {well: pct} dicts, through the comparison job."""
+    wells_all = sorted({w for p in plates for w in p})
+    cell_rows, links, stored, requests = [], [], [], []
+    for m, plate in enumerate(plates):
+        fid = m + 1
+        for i, w in enumerate(wells_all):
+            cell_rows.append((fid, i + 2, w, 1, 1, 1.0))
+        links.append((100 + m, 200 + m, fid, 1, "f.csv", None))
+        stored.append((fid, 1, "p", 1, f"h{fid}", ["OCT4"]))
+        requests.append((1, m, 200 + m, 1))
+    cell_df = cells(spark, cell_rows, ("oct4",))
+    job_files = spark.createDataFrame(links, "link_id long, job_id long, file_id long, owner_id long, "
+                                             "original_file_name string, thresholds string")
+    stored_df = spark.createDataFrame(stored, "file_id long, owner_id long, path string, size_bytes long, "
+                                              "sha256 string, channels array<string>")
+    jobs = spark.createDataFrame([(200 + m, 1, f"j{m}", None) for m in range(len(plates))],
+                                 "job_id long, owner_id long, name string, layout_id long")
+    req = spark.createDataFrame(requests, "comparison_id long, position int, job_id long, owner_id long")
+    layouts = spark.createDataFrame([], "layout_id long, row_labels array<string>, col_labels array<string>, "
+                                        "well_labels array<string>")
+    pct = {(100 + m, w[0], w[1:]): float(v) for m, p in enumerate(plates) for w, v in p.items()}
+    pct_df = spark.createDataFrame([(k[0], k[1], k[2], v) for k, v in pct.items()],
+                                   "link_id long, plate_row string, plate_col string, pct_positive double")
+
+    def summary_of(links_df):
+        return pct_df.join(links_df.select("link_id"), "link_id", "left_semi")
+
+    profile = wells.plate_profile(cell_df)
+    out = replicates.compare_experiments(req, jobs, job_files, layouts, profile, summary_of, with_labels=False)
+    return {(r.plate_row + r.plate_col): (r.mean_pct, r.sd_pct) for r in out.collect()}
+
+
+def test_mean_values(spark):
+    got = replicate_stats(spark, [{"A1": 20, "A2": 40, "B1": 60, "B2": 80}, {"A1": 30, "A2": 0, "B1": 50, "B2": 10}])
+    assert {k: v[0] for k, v in got.items()} == {"A1": 25, "A2": 20, "B1": 55, "B2": 45}
+
+
+def test_mean_of_zeros(spark):
+    got = replicate_stats(spark, [{"A1": 0, "A2": 0, "B1": 0, "B2": 0}] * 2)
+    assert all(v[0] == 0 for v in got.values())
+
+
+def test_sample_deviation(spark):
+    got = replicate_stats(spark, [{"A1": 3, "B1": 5}, {"A1": 7, "B1": 6}])
+    assert math.isclose(got["A1"][1], math.sqrt(8)) and math.isclose(got["B1"][1], math.sqrt(0.5))
+
+
+def test_realistic_pair_deviation(spark):
+    got = replicate_stats(spark, [{"A1": 88.6677956534011}, {"A1": 100.0}])
+    assert math.isclose(got["A1"][1], 8.0130785, rel_tol=1e-7)
+
+
+def test_deviation_of_zeros(spark):
+    got = replicate_stats(spark, [{"A1": 0, "B1": 0}] * 2)
+    assert all(v[1] == 0 for v in got.values())
+
+
+def test_densify_keeps_keys_apart(spark):
+    per_well = spark.createDataFrame([(1, "A1", 2), (2, "B3", 5)], "k long, well string, n long")
+    got = {(r.k, r.plate_row, r.plate_col): r.n for r in densify(per_well, ["k"], ["n"]).collect()}
+    assert got == {(1, "A", "1"): 2, (2, "B", "3"): 5}
