@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelens.operators import cells as cells_ops
 from platelens.operators import gating
-from platelens.operators import catalog, layouts, profiles, quality, replicates
+from platelens.operators import catalog, layouts, populations, profiles, quality, replicates
 from platelens.operators import uploads as uploads_ops
 from platelens.operators import wells as wells_ops
 from platelens.plans import analyse, ingest, refresh, reports
@@ -416,3 +416,17 @@ def validate_uploads_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_uploads.validate_uploads_stream(
         spark, _table_glob(folder, "uploads"), c.uploads.schema, _table_glob(folder, "upload_lines"),
         c.upload_lines.schema, checkpoint, table)
+
+
+# Cell populations
+
+def gate_mixture_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    return populations.gate_mixture_threshold(_catalog(spark, folder).cell_data)
+
+
+def cell_pca_embedding(spark: SparkSession, folder: str) -> DataFrame:
+    return populations.cell_pca_embedding(_catalog(spark, folder).cell_data)
+
+
+def cell_clusters_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    return populations.cell_clusters_kmeans(_catalog(spark, folder).cell_data)

@@ -129,3 +129,27 @@ def test_exact_median_on_skewed_group(spark):
     assert got == {1: float(np.median(big)), 2: 2.5}
     p99 = {r.g: r.value for r in nearest_rank_percentile(df, ["g"], "v", 99, accuracy=100).collect()}
     assert p99[1] == float(np.sort(big)[math.ceil(0.99 * len(big)) - 1])
+
+
+def test_mixture_threshold_splits_two_populations(spark):
+    rng = np.random.default_rng(11)
+    dim, bright = np.expm1(rng.normal(3.0, 0.3, 3000)), np.expm1(rng.normal(7.0, 0.4, 1000))
+    rows = [(1, i + 2, "A1", 1, i + 1, float(v), 1.0) for i, v in enumerate(np.concatenate([dim, bright]))]
+    from platelens.operators import populations
+    r = populations.gate_mixture_threshold(cells(spark, rows)).where("channel = 'oct4'").first()
+    assert 3.5 < r.log_threshold < 6.5 and abs(r.weight_dim - 0.75) < 0.05
+
+
+def test_pca_and_kmeans_cover_complete_cells(spark):
+    rng = np.random.default_rng(13)
+    pts = np.concatenate([rng.normal(0, 1, (200, 2)), rng.normal(10, 1, (200, 2))])
+    rows = [(1, i + 2, "A1", 1, i + 1, float(a), float(a + b * 0.1)) for i, (a, b) in enumerate(pts)]
+    rows.append((1, 999, "A1", 1, 999, None, 1.0))  # missing a channel: left out
+    from platelens.operators import populations
+    pcs = populations.cell_pca_embedding(cells(spark, rows)).toPandas()
+    assert len(pcs) == 400 and pcs.pc1.var() > pcs.pc2.var()
+    km = populations.cell_clusters_kmeans(cells(spark, rows), k=2).toPandas()
+    assert len(km) == 400
+    first_half = km[km.line_no < 202].cluster
+    assert first_half.nunique() == 1 and km[km.line_no >= 202].cluster.nunique() == 1
+    assert set(km.cluster) == {0, 1}
