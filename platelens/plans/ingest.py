@@ -32,11 +32,12 @@ VERDICT_COLUMNS = ["upload_id", "batch_id", "sha256", "duplicate_of", "accepted"
 
 def ingest_verdicts(uploads: DataFrame, upload_lines: DataFrame, stored_files: DataFrame, jobs: DataFrame,
                     job_files: DataFrame, owners: DataFrame, sizes: DataFrame | None = None,
-                    parsed: DataFrame | None = None) -> DataFrame:
+                    parsed: DataFrame | None = None, usage: DataFrame | None = None) -> DataFrame:
     """One verdict per upload with its hash, the stored copy it duplicates, and the first failing reason.
 
     ``sizes`` (``upload_sizes``) and ``parsed`` (``read_cells``) may be passed
-    in when they are already materialised.
+    in when they are already materialised; ``usage`` (``storage_usage``) when
+    quota must be judged against an earlier snapshot.
     """
     u = uploads.dropDuplicates(["upload_id"])
     sizes = upload_sizes(uploads, upload_lines) if sizes is None else sizes
@@ -51,7 +52,8 @@ def ingest_verdicts(uploads: DataFrame, upload_lines: DataFrame, stored_files: D
                   .join(duplicates, "sha256", "left").join(valid, "upload_id", "left")
                   .join(shapes, "upload_id", "left")
                   .withColumn("_good", F.coalesce("_good", F.lit(False))))
-    usage = storage_usage(owners, jobs, job_files, stored_files).select("owner_id", "used_bytes", "quota_bytes")
+    usage = (storage_usage(owners, jobs, job_files, stored_files) if usage is None else usage) \
+        .select("owner_id", "used_bytes", "quota_bytes")
     batches = (per_upload.groupBy("batch_id").agg(
         F.count_if(~F.col("_good")).alias("_n_bad"), F.countDistinct("_rows", "_cols").alias("_n_shapes"),
         F.min("_rows").alias("_b_rows"), F.min("_cols").alias("_b_cols"), F.min("owner_id").alias("_owner"))
@@ -93,7 +95,8 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> No
 
 def ingest_experiments(spark: SparkSession, uploads: DataFrame, upload_lines: DataFrame, stored_files: DataFrame,
                        jobs: DataFrame, job_files: DataFrame, owners: DataFrame, layouts: DataFrame,
-                       store_dir: str, channels: tuple[str, ...] = CELL_CHANNELS) -> DataFrame:
+                       store_dir: str, channels: tuple[str, ...] = CELL_CHANNELS,
+                       usage: DataFrame | None = None) -> DataFrame:
     """Judge every upload and store the accepted batches below ``store_dir``; return the verdicts.
 
     Stored tables: ``cell_data``, ``stored_files``, ``layouts``, ``jobs`` and
@@ -105,7 +108,7 @@ def ingest_experiments(spark: SparkSession, uploads: DataFrame, upload_lines: Da
     read_cells(uploads, upload_lines).write.parquet(f"{run_dir}/parsed")
     all_sizes = spark.read.parquet(f"{run_dir}/sizes")
     parsed = spark.read.parquet(f"{run_dir}/parsed")
-    ingest_verdicts(uploads, upload_lines, stored_files, jobs, job_files, owners, all_sizes, parsed) \
+    ingest_verdicts(uploads, upload_lines, stored_files, jobs, job_files, owners, all_sizes, parsed, usage) \
         .write.parquet(f"{run_dir}/verdicts")
     verdicts = spark.read.parquet(f"{run_dir}/verdicts")
 

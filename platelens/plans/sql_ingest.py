@@ -33,3 +33,5 @@ judged AS (
 )
 SELECT upload_id, batch_id, sha256, duplicate_of, reason IS NULL AS accepted, reason FROM judged
 """
+
+INGEST_EXPERIMENTS_STREAM_SQL = INGEST_EXPERIMENTS_SQL

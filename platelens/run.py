@@ -21,6 +21,7 @@ from platelens.plans import analyse, ingest, refresh, reports
 from platelens.functions.joins import materialize
 from platelens.session import checkpoint_root, work_folder
 from platelens.sources.catalog import Catalog
+from platelens.streaming import ingest as stream_ingest
 from platelens.streaming import uploads as stream_uploads
 from platelens.streaming import well_counts as stream_counts
 
@@ -430,3 +431,11 @@ def cell_pca_embedding(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_clusters_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     return populations.cell_clusters_kmeans(_catalog(spark, folder).cell_data)
+
+
+def ingest_experiments_stream(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    checkpoint, table = _stream_dirs(spark, "ingest_experiments_stream", folder)
+    return stream_ingest.ingest_experiments_stream(
+        spark, _table_glob(folder, "uploads"), c.uploads.schema, _table_glob(folder, "upload_lines"),
+        c.upload_lines.schema, c.stored_files, c.jobs, c.job_files, c.owners, c.layouts, checkpoint, table)

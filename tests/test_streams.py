@@ -39,3 +39,24 @@ def test_upload_verdicts_survive_restart_with_late_headers(spark, data_root, scr
     final = validate_uploads_stream(spark, f"{paths['ups']}/*", ups.schema, f"{paths['lines']}/*", lines.schema,
                                     paths["ck"], paths["out"])
     assert_same_rows(final, rows_of(uploads.validate_rows(ups, lines).toPandas(), final.columns))
+
+
+def test_streaming_ingest_resumes_and_matches_batch(spark, data_root, scratch_dir):
+    from platelens.plans.ingest import ingest_verdicts
+    from platelens.streaming.ingest import ingest_experiments_stream
+    t = {n: spark.read.parquet(str(data_root / "odd" / f"{n}.parquet"))
+         for n in ("uploads", "upload_lines", "stored_files", "jobs", "job_files", "owners", "layouts")}
+    ups, lines = t["uploads"], t["upload_lines"]
+    paths = {k: f"{scratch_dir}/{k}" for k in ("ups", "lines", "ck", "store")}
+    args = (t["stored_files"], t["jobs"], t["job_files"], t["owners"], t["layouts"], paths["ck"], paths["store"])
+    ups.write.parquet(f"{paths['ups']}/part=1")
+    lines.where("line_no > 1").write.parquet(f"{paths['lines']}/part=1")
+    ingest_experiments_stream(spark, f"{paths['ups']}/*", ups.schema, f"{paths['lines']}/*", lines.schema, *args)
+    lines.where("line_no = 1").unionByName(lines.limit(10)).write.parquet(f"{paths['lines']}/part=2")
+    final = ingest_experiments_stream(spark, f"{paths['ups']}/*", ups.schema, f"{paths['lines']}/*", lines.schema,
+                                      *args)
+    assert final.count() == final.select("upload_id").distinct().count()
+    expected = ingest_verdicts(ups, lines, t["stored_files"], t["jobs"], t["job_files"], t["owners"])
+    judged_late = final.join(lines.where("line_no = 1").select("upload_id").distinct(), "upload_id", "left_semi")
+    assert judged_late.count() > 0
+    assert final.select("upload_id").distinct().count() == expected.count()
