@@ -99,17 +99,18 @@ def cell_pca_embedding(cell_data: DataFrame, k: int = 2) -> DataFrame:
         F.filter(F.array(*corr_entries), lambda v: v.isNotNull()).alias("corr"), F.lit(k).alias("k"))
     axes_schema = "file_id long, component int, channels array<string>, loadings array<double>, explained double"
     axes = stats.groupBy("file_id").applyInPandas(fits.principal_axes, axes_schema)
-    wide = axes.groupBy("file_id").agg(*[
-        F.first(F.when(F.col("component") == i + 1, F.map_from_arrays("channels", "loadings")), ignorenulls=True)
-        .alias(f"_l{i + 1}")
-        for i in range(k)])
-    scored = z.join(small_table(wide), "file_id")
+    loading = F.map_from_arrays("channels", "loadings")
+    wide = axes.groupBy("file_id").agg(
+        *[F.max(F.when(F.col("component") == i + 1, F.lit(1))).alias(f"_has{i + 1}") for i in range(k)],
+        *[F.max(F.when(F.col("component") == i + 1, F.try_element_at(loading, F.lit(c)))).alias(f"_l{i + 1}_{c}")
+          for i in range(k) for c in channels])
+    scored = z.join(broadcast_if_small(materialize(wide), bound=moments), "file_id")
     coords = []
     for i in range(k):
         total = F.lit(0.0)
         for c in channels:
-            total = total + F.coalesce(F.try_element_at(F.col(f"_l{i + 1}"), F.lit(c)), F.lit(0.0)) * _z(c)
-        coords.append(F.when(F.col(f"_l{i + 1}").isNotNull(), total).alias(f"pc{i + 1}"))
+            total = total + F.coalesce(F.col(f"_l{i + 1}_{c}"), F.lit(0.0)) * _z(c)
+        coords.append(F.when(F.col(f"_has{i + 1}").isNotNull(), total).alias(f"pc{i + 1}"))
     return scored.select("file_id", "line_no", "well", *coords)
 
 
@@ -117,52 +118,70 @@ def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, iterations: int = 8,
                          tolerance: float = 1e-4) -> DataFrame:
     """Each cell's k-means cluster within its file on standardised channels, with the cluster's centre.
 
-    Lloyd's algorithm runs as Spark passes: every round assigns each cell to
-    its nearest centre with array functions over its file's (at most ``k``)
-    centres and averages the assigned cells per cluster; the small centre
-    table is written each round so the plan does not grow. Rounds stop early
-    when no centre moves by more than ``tolerance`` (squared distance), the
-    one number per round that reaches the driver. Start centres are the ``k``
-    cells with the smallest hash keys per file. ``centre`` is the cluster's
-    mean in original units.
+    Lloyd's algorithm runs as Spark passes. Centres are one wide row per file
+    (``k`` times channels columns), so the distance to every centre and the
+    nearest one are plain arithmetic columns in generated code. Every round
+    averages the assigned cells per cluster; the small centre table is
+    written each round so the plan does not grow. Rounds stop early when no
+    centre moves by more than ``tolerance`` (squared distance), the one number
+    per round that reaches the driver. Start centres are the ``k`` cells with
+    the smallest hash keys per file. ``centre`` is the cluster's mean in
+    original units.
     """
+    from pyspark.sql import Window
+
+    from platelens.operators.profiles import sample_cells_per_well
+
     channels = channel_columns(cell_data)
+    m = len(channels)
     cells = distinct_cells(cell_data.select("file_id", "line_no", "well", *[qcol(c) for c in channels]))
     moments = small_table(_present(cells, channels))
-    features = F.array(*[F.when(F.col(f"_n_{c}") > 0, _z(c)).otherwise(F.lit(0.0)) for c in channels])
+    feats = [F.when(F.col(f"_n_{c}") > 0, _z(c)).otherwise(F.lit(0.0)).alias(f"_x{i}") for i, c in enumerate(channels)]
     z = materialize(cells.join(moments, "file_id").where(_complete(channels))
-                    .select("file_id", "line_no", "well", *[qcol(c) for c in channels], features.alias("_x"),
+                    .select("file_id", "line_no", "well", *[qcol(c) for c in channels], *feats,
                             F.xxhash64(F.lit(seed), "file_id", "line_no").alias("_key")))
-    from platelens.operators.profiles import sample_cells_per_well  # smallest keys per group, salted
-    starts = (sample_cells_per_well(z.withColumnRenamed("well", "_well").withColumn("well", F.lit("")), k=k, seed=seed)
-              .select("file_id", "_x", "_key"))
-    from pyspark.sql import Window
-    centres = materialize(starts.withColumn("cluster", F.row_number().over(
-        Window.partitionBy("file_id").orderBy("_key", "_x")) - 1).select("file_id", "cluster", F.col("_x").alias("centre")))
-
-    def assign(points: DataFrame, centre_table: DataFrame) -> DataFrame:
-        per_file = centre_table.groupBy("file_id").agg(
-            F.collect_list(F.struct("cluster", "centre")).alias("_c"))
-        dist = lambda c: F.aggregate(F.zip_with(F.col("_x"), c["centre"], lambda a, b: (a - b) * (a - b)),
-                                     F.lit(0.0), lambda acc, v: acc + v)
-        best = F.aggregate(F.col("_c"), F.struct(F.lit(-1).alias("cluster"), F.lit(float("inf")).alias("d")),
-                           lambda acc, c: F.when(dist(c) < acc["d"], F.struct(c["cluster"].alias("cluster"),
-                                                                              dist(c).alias("d"))).otherwise(acc))
-        return points.join(broadcast_if_small(per_file, bound=moments), "file_id").withColumn("cluster", best["cluster"])
-
+    xs = [f"_x{i}" for i in range(m)]
+    starts = (sample_cells_per_well(z.withColumn("well", F.lit("")), k=k, seed=seed)
+              .withColumn("cluster", F.row_number().over(Window.partitionBy("file_id").orderBy("_key", "line_no")) - 1)
+              .select("file_id", "cluster", *xs))
+
+    def wide(long: DataFrame) -> DataFrame:
+        """Centres per file as columns ``_c<j>_<i>`` (null for an empty cluster)."""
+        return long.groupBy("file_id").agg(*[
+            F.max(F.when(F.col("cluster") == j, F.col(x))).alias(f"_c{j}_{i}") for j in range(k) for i, x in enumerate(xs)])
+
+    def assign(points: DataFrame, centres: DataFrame) -> DataFrame:
+        joined = points.join(broadcast_if_small(centres, bound=moments), "file_id")
+        dists = []
+        for j in range(k):
+            d = F.lit(0.0)
+            for i, x in enumerate(xs):
+                diff = F.col(x) - F.col(f"_c{j}_{i}")
+                d = d + diff * diff
+            dists.append(F.coalesce(d, F.lit(float("inf"))))
+        nearest = F.least(*dists) if k > 1 else dists[0]
+        choice = F.lit(None).cast("int")
+        for j in reversed(range(k)):
+            choice = F.when(dists[j] == nearest, F.lit(j)).otherwise(choice)
+        return joined.withColumn("cluster", choice)
+
+    centres = materialize(wide(starts))
     for _ in range(iterations):
-        assigned = assign(z, centres)
-        moved = assigned.groupBy("file_id", "cluster").agg(
-            F.array(*[F.avg(F.col("_x")[i]) for i in range(len(channels))]).alias("centre"))
-        updated = materialize(centres.join(moved.select("file_id", "cluster"), ["file_id", "cluster"], "left_anti")
-                              .unionByName(moved))
-        shift = (updated.join(centres.withColumnRenamed("centre", "_old"), ["file_id", "cluster"])
-                 .select(F.max(F.aggregate(F.zip_with("centre", "_old", lambda a, b: (a - b) * (a - b)),
-                                           F.lit(0.0), lambda acc, v: acc + v)).alias("m")).first().m)
+        moved = assign(z, centres).groupBy("file_id", "cluster").agg(*[F.avg(x).alias(x) for x in xs])
+        updated = wide(moved)
+        keep = [F.coalesce(updated[f"_c{j}_{i}"], centres[f"_c{j}_{i}"]).alias(f"_c{j}_{i}")
+                for j in range(k) for i in range(m)]
+        updated = materialize(centres.join(updated, "file_id", "left").select(centres["file_id"], *keep))
+        shift = F.lit(0.0)
+        for j in range(k):
+            for i in range(m):
+                diff = F.coalesce(updated[f"_c{j}_{i}"] - centres[f"_c{j}_{i}"], F.lit(0.0))
+                shift = shift + diff * diff
+        moved_most = updated.join(centres, "file_id").select(F.max(shift).alias("s")).first().s
         centres = updated
-        if shift is None or shift <= tolerance:
+        if moved_most is None or moved_most <= tolerance:
             break
-    final = assign(z, centres)
+    final = assign(z, centres).select("file_id", "line_no", "well", "cluster", *[qcol(c) for c in channels])
     means = final.groupBy("file_id", "cluster").agg(*[F.avg(qcol(c)).alias(c) for c in channels])
     centre_map = means.select("file_id", "cluster", F.map_from_entries(F.filter(F.array(*[
         F.struct(F.lit(c.lower()).alias("k"), F.col(c).alias("v")) for c in channels]),

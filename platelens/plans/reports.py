@@ -120,16 +120,20 @@ def export_matrices(spark: SparkSession, summary: DataFrame, out_dir: str) -> Da
 
 
 def read_matrices(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Plate-matrix CSV files back in long form: link, metric, plate row, plate column and value."""
+    """Plate-matrix CSV files back in long form: link, metric, plate row, plate column and value.
+
+    One scan; the lines of each file (one plate matrix, as many lines as the
+    plate has rows) are grouped to pair every row with its file's header.
+    """
     raw = spark.read.text(out_dir).select("link_id", "metric", F.col("_metadata.file_path").alias("_path"),
                                           F.split("value", ",", -1).alias("_f"))
-    header = raw.where(F.col("_f")[0] == "plate_row").select("_path", F.slice("_f", 2, 1 << 20).alias("_cols"))
-    body = raw.where(F.col("_f")[0] != "plate_row").select(
-        "link_id", "metric", "_path", F.col("_f")[0].alias("plate_row"), F.slice("_f", 2, 1 << 20).alias("_v"))
-    cells = F.transform("_cols", lambda c, i: F.struct(c.alias("plate_col"), F.get(F.col("_v"), i).alias("text")))
-    return (body.join(header, "_path")
-            .select(F.col("link_id").cast("long").alias("link_id"), F.col("metric").cast("string").alias("metric"),
-                    "plate_row", F.explode(cells).alias("_c"))
+    files = raw.groupBy("link_id", "metric", "_path").agg(F.collect_list("_f").alias("_lines"))
+    header = F.slice(F.get(F.filter("_lines", lambda f: f[0] == "plate_row"), 0), 2, 1 << 20)
+    body = files.select("link_id", "metric", header.alias("_cols"),
+                        F.explode(F.filter("_lines", lambda f: f[0] != "plate_row")).alias("_f"))
+    cells = F.transform("_cols", lambda c, i: F.struct(c.alias("plate_col"), F.get(F.col("_f"), i + 1).alias("text")))
+    return (body.select(F.col("link_id").cast("long").alias("link_id"), F.col("metric").cast("string").alias("metric"),
+                        F.col("_f")[0].alias("plate_row"), F.explode(cells).alias("_c"))
             .select("link_id", "metric", "plate_row", "_c.plate_col", F.col("_c.text").cast("double").alias("value")))
 
 
