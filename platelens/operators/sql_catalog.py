@@ -1,4 +1,4 @@
-"""Reference SQL for the catalog operators, in a dialect DuckDB runs."""
+"""SQL stating what the catalog operators return, in a dialect DuckDB runs."""
 
 DEDUPE_FILES_SQL = """
 SELECT f.file_id, f.sha256, c.canonical_file_id, f.file_id <> c.canonical_file_id AS is_copy

@@ -1,4 +1,4 @@
-"""Reference SQL for labels, replicate comparisons and plate quality, in a dialect DuckDB runs."""
+"""SQL stating labels, replicate comparisons and plate quality results, in a dialect DuckDB runs."""
 
 from platelens.operators.sql_wells import _LINK_THRESHOLDS
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the channel profile operators, in a dialect DuckDB runs."""
+"""SQL stating what the channel profile operators return, in a dialect DuckDB runs."""
 
 from itertools import combinations
 

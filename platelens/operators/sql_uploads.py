@@ -1,4 +1,4 @@
-r"""Reference SQL for the upload operators, in a dialect DuckDB runs."""
+r"""SQL stating what the upload operators return, in a dialect DuckDB runs."""
 
 from platelens.operators.sql_catalog import STORAGE_USAGE_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the well and gating operators, in a dialect DuckDB runs.
+"""SQL stating what the well and gating operators return, in a dialect DuckDB runs.
 
 Each constant states, independently of the DataFrame code, what its operator
 returns over the catalog tables registered as views under their own names.

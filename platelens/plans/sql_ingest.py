@@ -1,4 +1,4 @@
-"""Reference SQL for the ingest verdicts, in a dialect DuckDB runs."""
+"""SQL stating the ingest verdicts, in a dialect DuckDB runs."""
 
 from platelens.operators.sql_catalog import STORAGE_USAGE_SQL
 from platelens.operators.sql_uploads import _DIGESTS, _HEADERS

@@ -1,4 +1,4 @@
-"""Reference SQL for the analysis, report and export jobs, in a dialect DuckDB runs."""
+"""SQL stating what the analysis, report and export jobs return, in a dialect DuckDB runs."""
 
 from platelens.operators.sql_layouts import _COMPARE
 from platelens.operators.sql_wells import _LINK_THRESHOLDS, WELL_SUMMARY_SQL

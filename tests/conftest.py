@@ -1,13 +1,10 @@
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from platelens.session import local_session  # noqa: E402
+from platelens.session import local_session
 
 
 @pytest.fixture(scope="session")

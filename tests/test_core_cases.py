@@ -1,4 +1,4 @@
-"""The reference application's own fifteen cases, restated over Spark DataFrames."""
+"""Core cases of gating, counting, percentages and replicate statistics, with hand-written expectations."""
 
 import math
 

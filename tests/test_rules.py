@@ -123,6 +123,7 @@ def test_file_needs_two_data_lines(spark):
 
 
 def test_mixed_channel_orders_keep_values_under_their_names(spark):
+    # Made-up upload text for the test: two files with their channels in opposite orders.
     ups = spark.createDataFrame([(1, 1, 1, "a.csv"), (2, 1, 1, "b.csv")],
                                 "upload_id long, batch_id long, owner_id long, file_name string")
     text = [(1, 1, "Well,Site,Cell,OCT4,SOX17"), (1, 2, "A1,1,1,1,2"), (1, 3, "A1,1,2,1,2"),
