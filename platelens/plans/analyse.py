@@ -23,15 +23,15 @@ def analyse_experiments(spark: SparkSession, job_files: DataFrame, stored_files:
     """
     summary = well_summary(job_files, stored_files, cell_data)
     summary.repartition("link_id").sortWithinPartitions("link_id", "plate_row", "plate_col") \
-        .write.mode("overwrite").parquet(f"{out_dir}/well_summary")
+        .write.mode("errorifexists").parquet(f"{out_dir}/well_summary")
     written = spark.read.parquet(f"{out_dir}/well_summary")
     links = (job_files.select("link_id", "file_id").join(stored_files.select("file_id"), "file_id", "left_semi")
              .join(written.select("link_id").distinct(), "link_id", "left_semi"))
     (links.join(channel_histogram(cell_data), "file_id")
      .select("link_id", "file_id", "channel", "max_value", "bin", "n")
-     .write.mode("overwrite").parquet(f"{out_dir}/channel_histogram"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/channel_histogram"))
     (links.join(site_count(cell_data), "file_id").select("link_id", "file_id", "site_count")
-     .write.mode("overwrite").parquet(f"{out_dir}/site_count"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/site_count"))
     return written.select("link_id", "plate_row", "plate_col", "n_cells", "n_positive", "pct_positive")
 
 

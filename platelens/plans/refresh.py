@@ -1,8 +1,9 @@
 """Keep a stored table of well summaries current, recomputing only job files whose inputs changed.
 
-The table is a folder of numbered snapshots, ``<table>/v=<n>/rows`` and
-``<table>/v=<n>/state``; a snapshot counts once its ``state`` folder is
-complete, and readers take the highest complete one. ``state`` holds, per
+The table is a folder of numbered snapshots, ``<table>/v=<n>.<attempt>/rows``
+and ``.../state``; a snapshot counts once its ``state`` folder is complete,
+and readers take the highest complete one. Nothing is overwritten: an
+interrupted attempt leaves an incomplete folder that readers skip. ``state`` holds, per
 link, what its result depends on: file, threshold text, the stored file's
 hash and a digest of the file's cell rows.
 
@@ -16,6 +17,8 @@ Old snapshots are kept; removing them is left to the table's owner.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,20 +29,24 @@ ROW_COLUMNS = ["link_id", "plate_row", "plate_col", "n_cells", "n_positive", "pc
 STATE_COLUMNS = ["link_id", "file_id", "thresholds", "sha256", "n_rows", "rows_digest"]
 
 
+def _complete_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    found = []
+    for name in storage.child_dirs(spark, table_dir):
+        number = name[2:].split(".", 1)[0]
+        if name.startswith("v=") and number.isdigit() and storage.exists(spark, f"{table_dir}/{name}/state/_SUCCESS"):
+            found.append((int(number), f"{table_dir}/{name}"))
+    return sorted(found)
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     """The highest complete snapshot number, or None for a new table."""
-    versions = []
-    for name in storage.child_dirs(spark, table_dir):
-        if name.startswith("v=") and name[2:].isdigit():
-            n = int(name[2:])
-            if storage.exists(spark, f"{table_dir}/{name}/state/_SUCCESS"):
-                versions.append(n)
-    return max(versions) if versions else None
+    found = _complete_versions(spark, table_dir)
+    return found[-1][0] if found else None
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    v = latest_version(spark, table_dir)
-    return None if v is None else spark.read.parquet(f"{table_dir}/v={v}/rows")
+    found = _complete_versions(spark, table_dir)
+    return spark.read.parquet(f"{found[-1][1]}/rows") if found else None
 
 
 def link_state(job_files: DataFrame, stored_files: DataFrame, cell_data: DataFrame) -> DataFrame:
@@ -55,29 +62,30 @@ def refresh_well_summaries(spark: SparkSession, job_files: DataFrame, stored_fil
                            table_dir: str) -> DataFrame:
     """Merge current well summaries into the table at ``table_dir`` and return the table after the run."""
     state = link_state(job_files, stored_files, cell_data)
-    version = latest_version(spark, table_dir)
+    found = _complete_versions(spark, table_dir)
+    version, current = (found[-1] if found else (None, None))
     if version is None:
         changed = state.select("link_id")
         kept_rows = None
         removed_any = False
     else:
-        old_state = spark.read.parquet(f"{table_dir}/v={version}/state")
+        old_state = spark.read.parquet(f"{current}/state")
         same = [state[c].eqNullSafe(old_state[c]) for c in STATE_COLUMNS]
         cond = same[0]
         for s in same[1:]:
             cond = cond & s
         unchanged = state.join(old_state, cond, "left_semi").select("link_id")
         changed = state.select("link_id").join(unchanged, "link_id", "left_anti")
-        old_rows = spark.read.parquet(f"{table_dir}/v={version}/rows")
+        old_rows = spark.read.parquet(f"{current}/rows")
         kept_rows = old_rows.join(unchanged, "link_id", "left_semi")
         removed_any = old_state.select("link_id").join(state.select("link_id"), "link_id", "left_anti").limit(1).count() > 0
     if version is not None and not removed_any and changed.limit(1).count() == 0:
-        return spark.read.parquet(f"{table_dir}/v={version}/rows").select(*ROW_COLUMNS)
+        return spark.read.parquet(f"{current}/rows").select(*ROW_COLUMNS)
     fresh = well_summary(job_files.join(changed, "link_id", "left_semi"), stored_files, cell_data).select(*ROW_COLUMNS)
     rows = fresh if kept_rows is None else kept_rows.select(*ROW_COLUMNS).unionByName(fresh)
-    target = f"{table_dir}/v={(version or 0) + 1}"
+    target = f"{table_dir}/v={(version or 0) + 1}.{uuid.uuid4().hex[:12]}"
     (rows.repartition("link_id").sortWithinPartitions("link_id", "plate_row", "plate_col")
-     .write.mode("overwrite").parquet(f"{target}/rows"))
+     .write.parquet(f"{target}/rows"))
     written_links = spark.read.parquet(f"{target}/rows").select("link_id").distinct()
-    state.join(written_links, "link_id", "left_semi").write.mode("overwrite").parquet(f"{target}/state")
+    state.join(written_links, "link_id", "left_semi").write.parquet(f"{target}/state")
     return spark.read.parquet(f"{target}/rows").select(*ROW_COLUMNS)

@@ -46,7 +46,7 @@ def experiment_report(spark: SparkSession, summary: DataFrame, job_files: DataFr
     """Write one report per link (a Parquet folder per ``link_id``) and return the rows read back."""
     rows = experiment_report_rows(summary, job_files, jobs, stored_files, cell_data)
     (rows.repartition("link_id").sortWithinPartitions("link_id", "metric", "plate_row", "plate_col")
-     .write.mode("overwrite").partitionBy("link_id").parquet(out_dir))
+     .write.mode("errorifexists").partitionBy("link_id").parquet(out_dir))
     back = spark.read.parquet(out_dir)
     return back.select("link_id", "file_name", "experiment_name", "site_count", "thresholds", "metric",
                        "plate_row", "plate_col", "value")
@@ -80,7 +80,7 @@ def comparison_report_rows(compared: DataFrame, members: DataFrame, summary: Dat
 def comparison_report(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
     """Write one report per request (a Parquet folder per ``comparison_id``) and return the rows read back."""
     (rows.repartition("comparison_id").sortWithinPartitions("comparison_id", "section", "link_id", "metric")
-     .write.mode("overwrite").partitionBy("comparison_id").parquet(out_dir))
+     .write.mode("errorifexists").partitionBy("comparison_id").parquet(out_dir))
     back = spark.read.parquet(out_dir)
     return back.select("comparison_id", "section", "link_id", "file_name", "experiment_name", "site_count", "metric",
                        "plate_row", "plate_col", "value")
@@ -115,7 +115,7 @@ def export_matrices(spark: SparkSession, summary: DataFrame, out_dir: str) -> Da
     """
     lines = matrix_lines(summary)
     (lines.repartition("link_id", "metric").sortWithinPartitions("link_id", "metric", "_kind", "_row")
-     .select("link_id", "metric", "value").write.mode("overwrite").partitionBy("link_id", "metric").text(out_dir))
+     .select("link_id", "metric", "value").write.mode("errorifexists").partitionBy("link_id", "metric").text(out_dir))
     return read_matrices(spark, out_dir)
 
 
@@ -144,5 +144,5 @@ def export_positive_cells(spark: SparkSession, job_files: DataFrame, stored_file
     positives = (gate_cells(cell_data, gates, keep_columns=True, link_bound=job_files)
                  .where("is_positive").drop("is_positive"))
     columns = ["link_id", *cell_data.columns]
-    (positives.select(*columns).repartition("link_id").write.mode("overwrite").partitionBy("link_id").parquet(out_dir))
+    (positives.select(*columns).repartition("link_id").write.mode("errorifexists").partitionBy("link_id").parquet(out_dir))
     return spark.read.parquet(out_dir).select(*columns)

@@ -1,10 +1,10 @@
 """Run the save-request ingest continuously over uploads and their lines as they arrive.
 
-Both inputs are read as file streams; every micro-batch is staged into a
-table folder named by its batch id (re-running a batch overwrites the same
-folder, so staging is exactly-once), and offsets live in the stream
-checkpoints. A batch of files can be judged only when it is complete, and
-the tables carry no marker of completeness, so judging happens when the
+Both inputs are read as file streams and every micro-batch is appended to a
+staging table; offsets live in the stream checkpoints, and a re-run
+micro-batch only appends copies, which the ingest drops like any repeated
+delivery. A batch of files can be judged only when it is complete, and the
+tables carry no marker of completeness, so judging happens when the
 available input has been read: every upload not judged before is judged by
 the batch ingest over all staged rows, with quota measured against the
 usage snapshot taken when the stream first started, and its verdict is
@@ -14,6 +14,8 @@ judged again; side outputs are written idempotently by the ingest itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,7 +26,7 @@ from platelens.sources import storage
 
 def _stage(spark: SparkSession, source: str, schema: StructType, checkpoint: str, target: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        batch.write.mode("append").parquet(target)
 
     query = (spark.readStream.schema(schema).parquet(source).writeStream
              .option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start())
@@ -36,18 +38,21 @@ def ingest_experiments_stream(spark: SparkSession, uploads_source: str, uploads_
                               job_files: DataFrame, owners: DataFrame, layouts: DataFrame, checkpoint_dir: str,
                               store_dir: str) -> DataFrame:
     """Stage all available uploads and lines, judge the uploads not judged before, and return every verdict."""
-    usage_path = f"{checkpoint_dir}/usage_at_start"
-    if not storage.exists(spark, f"{usage_path}/_SUCCESS"):
-        storage_usage(owners, jobs, job_files, stored_files).write.mode("overwrite").parquet(usage_path)
-    usage = spark.read.parquet(usage_path)
+    snapshots = f"{checkpoint_dir}/usage_at_start"
+    complete = sorted(n for n in storage.child_dirs(spark, snapshots)
+                      if storage.exists(spark, f"{snapshots}/{n}/_SUCCESS"))
+    if not complete:
+        complete = [uuid.uuid4().hex]
+        storage_usage(owners, jobs, job_files, stored_files).write.parquet(f"{snapshots}/{complete[0]}")
+    usage = spark.read.parquet(f"{snapshots}/{complete[0]}")
     _stage(spark, uploads_source, uploads_schema, f"{checkpoint_dir}/uploads", f"{checkpoint_dir}/staged/uploads")
     _stage(spark, lines_source, lines_schema, f"{checkpoint_dir}/lines", f"{checkpoint_dir}/staged/lines")
     verdict_dir = f"{store_dir}/verdicts"
     if not storage.exists(spark, f"{checkpoint_dir}/staged/uploads"):
         return spark.createDataFrame([], "upload_id long, batch_id long, sha256 string, duplicate_of long, "
                                          "accepted boolean, reason string")
-    uploads = spark.read.parquet(f"{checkpoint_dir}/staged/uploads").drop("batch")
-    lines = (spark.read.parquet(f"{checkpoint_dir}/staged/lines").drop("batch")
+    uploads = spark.read.parquet(f"{checkpoint_dir}/staged/uploads")
+    lines = (spark.read.parquet(f"{checkpoint_dir}/staged/lines")
              if storage.exists(spark, f"{checkpoint_dir}/staged/lines")
              else spark.createDataFrame([], lines_schema))
     judged = spark.read.parquet(verdict_dir).select("upload_id") if storage.exists(spark, f"{verdict_dir}/_SUCCESS") else None

@@ -1,14 +1,15 @@
 """Versioned result tables written from streaming micro-batches.
 
-Each micro-batch writes a complete new version ``<table>/v=<batch id>``: the
-previous complete version with the updated keys replaced. A batch that is
-re-run after a failure has the same id and input and overwrites the same
-version, so the table is exactly-once. Readers take the highest complete
-version.
+Each micro-batch writes a complete new version ``<table>/v=<batch id>.<attempt>``:
+the previous complete version with the updated keys replaced. A batch that is
+re-run after a failure has the same id and input, so any complete attempt of
+it holds the same rows and the table is exactly-once; nothing is overwritten
+or deleted. Readers take a complete attempt of the highest batch id.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from platelens.sources import storage
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
+def versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Complete versions as ``(batch id, folder)``, oldest first."""
     found = []
     for name in storage.child_dirs(spark, table_dir):
-        if name.startswith("v=") and name[2:].isdigit() and storage.exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            found.append(int(name[2:]))
+        number = name[2:].split(".", 1)[0]
+        if name.startswith("v=") and number.isdigit() and storage.exists(spark, f"{table_dir}/{name}/_SUCCESS"):
+            found.append((int(number), f"{table_dir}/{name}"))
     return sorted(found)
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     v = versions(spark, table_dir)
-    return spark.read.parquet(f"{table_dir}/v={v[-1]}") if v else None
+    return spark.read.parquet(v[-1][1]) if v else None
 
 
-def merge_version(spark: SparkSession, table_dir: str, batch_id: int, updates: DataFrame, keys: Sequence[str]) -> None:
+def merge_version(spark: SparkSession, table_dir: str, batch_id: int, updates: DataFrame, keys: Sequence[str]) -> str:
     """Write version ``batch_id``: the latest earlier version with rows of updated keys replaced."""
-    earlier = [v for v in versions(spark, table_dir) if v < batch_id]
+    earlier = [folder for number, folder in versions(spark, table_dir) if number < batch_id]
     rows = updates
     if earlier:
-        previous = spark.read.parquet(f"{table_dir}/v={earlier[-1]}")
+        previous = spark.read.parquet(earlier[-1])
         rows = previous.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    rows.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+    target = f"{table_dir}/v={batch_id}.{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(target)
+    return target

@@ -74,9 +74,9 @@ def validate_uploads_stream(spark: SparkSession, uploads_source: str, uploads_sc
     features_dir, verdict_dir = f"{table_dir}/features", f"{table_dir}/verdicts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tables.merge_version(spark, features_dir, batch_id, batch, FEATURE_KEYS)
+        written = tables.merge_version(spark, features_dir, batch_id, batch, FEATURE_KEYS)
         touched = batch.select("upload_id").distinct()
-        current = spark.read.parquet(f"{features_dir}/v={batch_id}")
+        current = spark.read.parquet(written)
         fresh = verdicts_from_features(current.join(touched, "upload_id", "left_semi"))
         tables.merge_version(spark, verdict_dir, batch_id, fresh, ["upload_id"])
 
