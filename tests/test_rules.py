@@ -148,3 +148,18 @@ def test_zprime_needs_two_wells_per_group(spark):
     r = quality.plate_zprime(ann).first()
     assert r.n_pos == 2 and r.n_neg == 2
     assert math.isclose(r.z_prime, 1 - 3 * (math.sqrt(50) + math.sqrt(50)) / 70)
+
+
+def test_cell_files_keep_channels_under_their_names(spark, scratch_dir):
+    from platelens.sources.cell_files import read_cell_files
+    # Made-up cell files for the test: the same channels in two orders, and one bad header.
+    files = {"a.csv": "Well,Site,Cell,OCT4,SOX17\nA01,1,1,1.5,20\nA01,1,2,2.5,30\n",
+             "b.csv": "Well,Site,Cell,SOX17,OCT4\nB02,1,1,40,3.5\nB02,2,1,50,4.5\n",
+             "c.csv": "well,site,cell,OCT4\nA01,1,1,9\nA01,1,2,9\n"}
+    for name, text in files.items():
+        with open(f"{scratch_dir}/{name}", "w") as fh:
+            fh.write(text)
+    rows = read_cell_files(spark, [f"{scratch_dir}/{n}" for n in files]).collect()
+    got = sorted((r.path.rsplit("/", 1)[-1], r.well, r.site, r.cell, r.oct4, r.sox17) for r in rows)
+    assert got == [("a.csv", "A01", 1, 1, 1.5, 20.0), ("a.csv", "A01", 1, 2, 2.5, 30.0),
+                   ("b.csv", "B02", 1, 1, 3.5, 40.0), ("b.csv", "B02", 2, 1, 4.5, 50.0)]
