@@ -12,19 +12,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platelens.functions.columns import channel_columns, qcol
+from platelens.functions.joins import materialize
+
+
+# Repeated line keys up to which their rows are set apart with a broadcast instead of a full exchange.
+REPEATED_KEYS_MAX = 2_000_000
 
 
 def distinct_cells(cell_data: DataFrame) -> DataFrame:
     """One row per measured line ``(file_id, line_no)``.
 
-    Rows sharing a line key are identical copies, so a distinct over the
-    selected columns (which must include ``file_id`` and ``line_no``) keeps
-    one per line. Unlike keeping the first value per key, it runs as a hash
-    aggregation with map-side partial de-duplication and no sort.
+    Rows sharing a line key are identical copies, so one copy per key is kept.
+    Exchanging whole cell rows to find the copies would be the widest shuffle
+    of every job, so the repeated keys are found first with a count per key,
+    which exchanges only the two key columns after map-side combining. When
+    that key table is written and its checked size allows a broadcast, rows
+    of keys that occur once pass straight through with no exchange, and only
+    the rows of repeated keys are de-duplicated. Otherwise (or without a
+    checkpoint folder to write to) all rows go through one hash
+    de-duplication over the selected columns, which must include the keys.
     """
     if "file_id" not in cell_data.columns or "line_no" not in cell_data.columns:
         raise ValueError("distinct_cells needs the line key columns file_id and line_no")
-    return cell_data.distinct()
+    spark = cell_data.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        return cell_data.distinct()
+    repeated = materialize(cell_data.groupBy("file_id", "line_no").count().where("count > 1")
+                           .select("file_id", "line_no"))
+    if repeated.limit(REPEATED_KEYS_MAX + 1).count() > REPEATED_KEYS_MAX:
+        return cell_data.distinct()
+    keys = F.broadcast(repeated)
+    once = cell_data.join(keys, ["file_id", "line_no"], "left_anti")
+    copies = cell_data.join(keys, ["file_id", "line_no"], "left_semi").distinct()
+    return once.unionByName(copies)
 
 
 def channel_values(cell_data: DataFrame) -> DataFrame:

@@ -134,7 +134,8 @@ FROM layouts
 """
 
 LAYOUT_USAGE_SQL = """
-SELECT l.layout_id, count(j.job_id) AS n_jobs, count(DISTINCT j.owner_id) AS n_owners, max(j.created_at) AS last_used_at
+SELECT l.layout_id, count(j.job_id) AS n_jobs, count(DISTINCT j.owner_id) AS n_owners,
+       timezone('UTC', max(j.created_at)) AS last_used_at
 FROM layouts l LEFT JOIN jobs j ON j.layout_id = l.layout_id GROUP BY l.layout_id
 """
 
