@@ -131,14 +131,15 @@ def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, iterations: int = 8,
     """
     channels = channel_columns(cell_data)
     m = len(channels)
-    cells = distinct_cells(cell_data.select("file_id", "line_no", "well", *[qcol(c) for c in channels]))
+    # The input is de-duplicated once and written; every round then reads the written copy.
+    cells = cell_data.select("file_id", "line_no", "well", *[qcol(c) for c in channels]).distinct()
     moments = small_table(_present(cells, channels))
     feats = [F.when(F.col(f"_n_{c}") > 0, _z(c)).otherwise(F.lit(0.0)).alias(f"_x{i}") for i, c in enumerate(channels)]
     z = materialize(cells.join(moments, "file_id").where(_complete(channels))
                     .select("file_id", "line_no", "well", *[qcol(c) for c in channels], *feats,
                             F.xxhash64(F.lit(seed), "file_id", "line_no").alias("_key")))
     xs = [f"_x{i}" for i in range(m)]
-    starts = (sample_cells_per_well(z.withColumn("well", F.lit("")), k=k, seed=seed)
+    starts = (sample_cells_per_well(z.withColumn("well", F.lit("")), k=k, seed=seed, lines_distinct=True)
               .withColumn("cluster", F.row_number().over(Window.partitionBy("file_id").orderBy("_key", "line_no")) - 1)
               .select("file_id", "cluster", *xs))
 

@@ -170,16 +170,17 @@ def channel_correlation(cell_data: DataFrame) -> DataFrame:
             .where("n > 0"))
 
 
-def sample_cells_per_well(cell_data: DataFrame, k: int = 50, seed: int = 17, salts: int = 16) -> DataFrame:
+def sample_cells_per_well(cell_data: DataFrame, k: int = 50, seed: int = 17, salts: int = 16,
+                          lines_distinct: bool = False) -> DataFrame:
     """A uniform sample of ``min(k, m)`` cells from every well with ``m`` cells.
 
     Each cell gets a stable pseudo-random key from a hash of its line key, so
     a retried task picks the same cells. The ``k`` smallest keys of a well are
     found in two steps: first within ``salts`` hash slices of the well, then
     over the at most ``salts * k`` survivors, so a very large well never sits
-    in one task.
+    in one task. ``lines_distinct`` says the input already holds one row per line.
     """
-    cells = distinct_cells(cell_data)
+    cells = cell_data if lines_distinct else distinct_cells(cell_data)
     keyed = (cells.withColumn("_key", F.xxhash64(F.lit(seed), "file_id", "line_no"))
              .withColumn("_salt", F.pmod(F.xxhash64(F.lit(seed + 1), "line_no"), F.lit(salts))))
     first = Window.partitionBy("file_id", "well", "_salt").orderBy("_key", "line_no")
