@@ -163,3 +163,13 @@ def test_cell_files_keep_channels_under_their_names(spark, scratch_dir):
     got = sorted((r.path.rsplit("/", 1)[-1], r.well, r.site, r.cell, r.oct4, r.sox17) for r in rows)
     assert got == [("a.csv", "A01", 1, 1, 1.5, 20.0), ("a.csv", "A01", 1, 2, 2.5, 30.0),
                    ("b.csv", "B02", 1, 1, 3.5, 40.0), ("b.csv", "B02", 2, 1, 4.5, 50.0)]
+
+
+def test_line_dedup_fallback_gives_the_same_rows(spark, monkeypatch):
+    from platelens.operators import cells as cells_ops
+    rows = [(1, 2, "A1", 1, 1, 1.0, None)] * 3 + [(1, 3, "A1", 1, 2, float("nan"), 2.0)] * 2 + [(2, 2, "B1", 1, 1, 0.0, 0.0)]
+    data = cells(spark, rows)
+    fast = sorted(map(tuple, cells_ops.distinct_cells(data).collect()), key=str)
+    monkeypatch.setattr(cells_ops, "REPEATED_KEYS_MAX", 0)
+    fallback = sorted(map(tuple, cells_ops.distinct_cells(data).collect()), key=str)
+    assert len(fast) == 3 and str(fast) == str(fallback)
