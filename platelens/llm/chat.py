@@ -57,7 +57,7 @@ class ChatTemplate:
 
     def segments(self, turns: Column) -> Column:
         """``text, loss`` pieces whose texts, put together, are the formatted conversation."""
-        piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
+        piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
         no = F.lit(False)
         return F.flatten(F.transform(turns, lambda t: F.array(
             piece(F.concat(F.lit(self.start), self.escape(t["role"]), F.lit(self.text_mark)), no),
@@ -90,7 +90,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
     formatted all the same. An empty table gives no rows.
     """
     template = template or ChatTemplate()
-    empty = lambda c: F.coalesce(F.col(c), F.lit(""))
+    empty = lambda c: F.coalesce(F.col(c), F.lit(""))
     in_order = F.sort_array(F.collect_list(F.struct("turn", empty("role").alias("role"), empty("text").alias("text"))))
     grouped = turns.groupBy("conv_id").agg(in_order.alias("turns"))
     return (grouped.select("conv_id", template.segments(F.col("turns")).alias("segments"),
@@ -101,7 +101,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
 def read_back(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """Counts and digests of what the formatted conversations hold, read from the output alone."""
     template = template or ChatTemplate()
-    together = lambda parts: F.array_join(parts, "")
+    together = lambda parts: F.array_join(parts, "")
     turns = template.read(F.col("formatted"))
     trained = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: template.unescape(s["text"]))
     return (formatted.select("conv_id", turns.alias("turns"), together(trained).alias("trained"),

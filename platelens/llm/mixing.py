@@ -89,7 +89,7 @@ def mix_sources(documents: DataFrame, max_copies: float = MAX_COPIES, target_ent
         F.greatest(share * most / F.col("tokens"), F.lit(1.0)).alias("copies"),
         F.ceil(F.col("documents") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     held = F.octet_length("source") + 32
-    key = lambda *salt: F.xxhash64(F.lit(seed), *salt, "doc_id")
+    key = lambda *salt: F.xxhash64(F.lit(seed), *salt, "doc_id")
     placed = (lengths.join(broadcast_within(materialize(plan), held), "source")
               .withColumn("block", F.pmod(key(), "blocks")))
     block = Window.partitionBy("source", "block")

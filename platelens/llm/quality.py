@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelens.functions.joins import materialize
+from platelens.llm.columns import once
 from platelens.llm.tables import read_corpus
 
 # Labelled rows that the rules are fitted on, taken by the hash of their id.
@@ -29,25 +30,28 @@ ACCEPTED_SCORE = 0.3
 Rule = tuple[tuple[int, str, float], ...]
 
 
-def text_statistics(text: Column) -> list[Column]:
-    """Numbers that describe a whole text; all are 0 for an empty or null one."""
+def text_statistics(text: Column) -> Column:
+    """Numbers that describe a whole text; an empty or null one counts as a single empty word."""
     text = F.coalesce(text, F.lit(""))
-    chars = F.greatest(F.length(text), F.lit(1))
-    words = F.split(F.trim(text), r"\s+")
-    n_words = F.greatest(F.size(words), F.lit(1))
-    kept = lambda others: F.length(F.regexp_replace(text, others, ""))
-    letters = kept(r"[^\p{L}]++")
-    return [
-        F.length(text).cast("double").alias("n_chars"),
-        (F.length(text) / n_words).alias("chars_per_word"),
-        (F.size(F.array_distinct(words)) / n_words).alias("distinct_words"),
-        (F.log1p(F.size(F.array_distinct(words))) / F.log1p(n_words)).alias("vocabulary_growth"),
-        (letters / chars).alias("letter_share"),
-        (kept(r"[^\p{Lu}]++") / F.greatest(letters, F.lit(1))).alias("upper_share"),
-        (kept(r"[\p{L}\p{N}\s]++") / chars).alias("symbol_share"),
-        (kept(r"[^0-9]++") / chars).alias("digit_share"),
-        (kept(r"[^.,;:?!]++") / n_words).alias("punctuation_per_word"),
-    ]
+    kept = lambda others: F.length(F.regexp_replace(text, others, ""))
+
+    def measure(seen: Column) -> Column:
+        chars = F.greatest(F.length(text), F.lit(1))
+        return F.array(*[x.cast("double") for x in (
+            F.length(text),
+            F.length(text) / seen["words"],  # characters per word
+            seen["distinct"] / seen["words"],
+            F.log1p(seen["distinct"]) / F.log1p(seen["words"]),  # growth of the vocabulary, whatever the length
+            seen["letters"] / chars,
+            kept(r"[^\p{Lu}]++") / F.greatest(seen["letters"], F.lit(1)),  # upper case
+            kept(r"[\p{L}\p{N}\s]++") / chars,  # symbols
+            kept(r"[^0-9]++") / chars,
+            kept(r"[^.,;:?!]++") / seen["words"],
+        )])
+
+    return once(F.split(F.trim(text), r"\s+"), lambda words: once(F.struct(
+        F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct"),
+        kept(r"[^\p{L}]++").alias("letters")), measure))
 
 
 def tree_rules(description: str) -> list[Rule]:
@@ -82,7 +86,7 @@ def holds(rule: Rule, statistics: Column) -> Column:
 
 
 class RuleEnsemble:
-    """Weighted rules over text statistics; ``score`` gives them as a column expression."""
+    """Weighted rules over text statistics, applied as a column expression."""
 
     def __init__(self, intercept: float, weights: dict[Rule, float]):
         self.intercept, self.weights = intercept, weights
@@ -94,6 +98,10 @@ class RuleEnsemble:
             total += F.when(holds(rule, statistics), weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
+    def score_text(self, text: Column) -> Column:
+        """Probability from 0 to 1 that a text is good; null counts as empty."""
+        return once(text_statistics(text), self.score)
+
 
 def fit_rules(examples: DataFrame) -> RuleEnsemble:
     """Fit on columns ``statistics`` (array of doubles) and ``label`` (0.0 or 1.0).
@@ -133,7 +141,7 @@ def quality_model(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_T
               .orderBy(F.xxhash64("doc_id"), "label").limit(max_rows))
     texts = documents.select("doc_id", "text")
     examples = (texts.join(F.broadcast(chosen), "doc_id")  # at most max_rows ids
-                .select("label", F.array(*text_statistics(F.col("text"))).alias("statistics")))
+                .select("label", text_statistics(F.col("text")).alias("statistics")))
     return fit_rules(materialize(examples))
 
 
@@ -145,7 +153,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = read_corpus(spark, folder, "documents")
     model = quality_model(documents, read_corpus(spark, folder, "labels"))
-    scored = (documents.select("doc_id", F.array(*text_statistics(F.col("text"))).alias("statistics"))
-              .select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
-                      model.score(F.col("statistics")).alias("score")))
+    scored = documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
+                              model.score_text(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))

@@ -215,3 +215,21 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document in ``folder``."""
     return near_duplicates(read_corpus(spark, folder, "documents"))
+
+
+def keep_one_of_each(documents: DataFrame, max_bits: int = MAX_DIFFERING_BITS) -> DataFrame:
+    """``documents`` with only the smallest id of each near-duplicate component; all columns are kept.
+
+    Rows repeated under one id count as one document, of which one row stays.
+    Rows without an id cannot be named as copies and all stay.
+    """
+    groups = materialize(near_duplicates(documents, max_bits=max_bits).where("doc_id is not null"))
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = materialize(groups.join(copies, "doc_id", "left_anti").groupBy("doc_id").count().where("count > 1")
+                           .select("doc_id"))
+    if repeated.isEmpty():
+        return documents.join(broadcast_within(materialize(copies), 8), "doc_id", "left_anti")
+    left_out = broadcast_within(materialize(copies.unionByName(repeated)), 8)
+    return documents.join(left_out, "doc_id", "left_anti").select(documents.columns).unionByName(
+        documents.join(broadcast_within(repeated, 8), "doc_id", "left_semi").select(documents.columns)
+        .dropDuplicates(["doc_id"]))

@@ -73,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     expanded = urls.select("page_id", "host", "path", F.explode(expressions).alias("digest"))
     fits = ((F.col("digest") == F.col("rule_digest")) & F.col("path").startswith(F.col("rule_path"))
             & (F.col("host") != ""))
-    prefix = lambda digest: F.conv(F.substring(digest, 1, PREFIX_DIGITS), 16, 10).cast("long")
+    prefix = lambda digest: F.conv(F.substring(digest, 1, PREFIX_DIGITS), 16, 10).cast("long")
     met = (expanded.withColumn("prefix", prefix("digest"))
            .join(broadcast_within(known.withColumn("prefix", prefix("rule_digest")), F.octet_length("rule_path") * 3 + 200),
                  "prefix", "left"))

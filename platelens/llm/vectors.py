@@ -73,7 +73,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, vector`` without null and zero vectors and those with null or non-finite components."""
-    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))  # noqa: E731  NaN is greater than infinity
+    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))
     return vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
 
@@ -138,7 +138,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
                                 F.explode(probe("vector")).alias("cells")).select("query_id", "query", "cells.*"))
     query_parts = max(1, -(-asked.select("query_id").distinct().count() // BLOCK_ROWS))
     parts = F.element_at(F.array(*[F.lit(max(1, -(-int(n) // BLOCK_ROWS))) for n in counts.sum(1)]), F.col("one") + 1)
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     spread = F.xxhash64("vec_id")
     left = (indexed.withColumn("part", F.pmod(spread, parts).cast("int"))
             .withColumn("query_part", every(F.lit(query_parts))))
