@@ -26,6 +26,8 @@ TREE_DEPTH = 3
 LASSO = 0.002
 # Documents from this score on are kept.
 ACCEPTED_SCORE = 0.3
+# The examples are few numbers each, and the fit passes over them hundreds of times.
+FIT_PARTITIONS = 2
 
 Rule = tuple[tuple[int, str, float], ...]
 
@@ -120,7 +122,7 @@ def fit_rules(examples: DataFrame) -> RuleEnsemble:
         return RuleEnsemble(0.0, {})
     fired = F.array(*[holds(r, F.col("statistics")).cast("double") for r in rules])
     lasso = LogisticRegression(featuresCol="x", elasticNetParam=1.0, regParam=LASSO, standardization=False, maxIter=60)
-    model = lasso.fit(materialize(examples.select("label", fired.alias("fired")))
+    model = lasso.fit(materialize(examples.select("label", fired.alias("fired"))).coalesce(FIT_PARTITIONS)
                       .select("label", array_to_vector("fired").alias("x")))
     weights = {r: float(w) for r, w in zip(rules, model.coefficients.toArray(), strict=True) if abs(w) > 1e-6}
     return RuleEnsemble(float(model.intercept), weights)
@@ -142,7 +144,7 @@ def quality_model(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_T
     texts = documents.select("doc_id", "text")
     examples = (texts.join(F.broadcast(chosen), "doc_id")  # at most max_rows ids
                 .select("label", text_statistics(F.col("text")).alias("statistics")))
-    return fit_rules(materialize(examples))
+    return fit_rules(materialize(examples).coalesce(FIT_PARTITIONS))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
