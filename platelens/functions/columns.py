@@ -23,6 +23,11 @@ def qcol(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def plate_row(well: Column) -> Column:
     """Plate row of a well id: its first character, case kept."""
     return F.substring(well, 1, 1)

@@ -34,7 +34,7 @@ def mixture_threshold(group: pd.DataFrame) -> pd.DataFrame:
     sd = np.array([spread / 2, spread / 2])
     pi = np.array([0.5, 0.5])
     floor = max(spread * 1e-3, 1e-6)
-    for _ in range(200):
+    while True:
         dens = np.stack([pi[k] / (sd[k] * math.sqrt(2 * math.pi)) * np.exp(-0.5 * ((x - mu[k]) / sd[k]) ** 2)
                          for k in range(2)])
         dens_sum = dens.sum(axis=0)
@@ -46,7 +46,7 @@ def mixture_threshold(group: pd.DataFrame) -> pd.DataFrame:
         new_mu = (resp * x).sum(axis=1) / nk
         new_sd = np.sqrt(np.maximum((resp * (x - new_mu[:, None]) ** 2).sum(axis=1) / nk, floor ** 2))
         new_pi = nk / total
-        done = np.allclose(new_mu, mu, atol=1e-9) and np.allclose(new_sd, sd, atol=1e-9)
+        done = all(np.allclose(new, old, atol=1e-9, equal_nan=True) for new, old in ((new_mu, mu), (new_sd, sd)))
         mu, sd, pi = new_mu, new_sd, new_pi
         if done:
             break

@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platelens.functions.columns import utc_date
+
 DEFAULT_QUOTA_GB = 5.0
 BYTES_PER_GB = 10 ** 9
 DEFAULT_RETIRE_BEFORE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
-
 def dedupe_files(stored_files: DataFrame) -> DataFrame:
     """Every stored file mapped to the lowest file id with the same content hash, across owners."""
     canonical = stored_files.groupBy("sha256").agg(F.min("file_id").alias("canonical_file_id"))
@@ -78,7 +79,7 @@ def catalog_integrity(job_files: DataFrame, jobs: DataFrame, stored_files: DataF
 
 
 def _month(ts) -> "F.Column":
-    return F.trunc(F.to_date(ts), "month")
+    return F.trunc(utc_date(ts), "month")
 
 
 def owner_activity_monthly(jobs: DataFrame, job_files: DataFrame) -> DataFrame:

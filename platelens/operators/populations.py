@@ -115,17 +115,16 @@ def cell_pca_embedding(cell_data: DataFrame, k: int = 2) -> DataFrame:
     return scored.select("file_id", "line_no", "well", *coords)
 
 
-def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, iterations: int = 8, seed: int = 7,
-                         tolerance: float = 1e-4) -> DataFrame:
+def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, seed: int = 7, tolerance: float = 1e-18) -> DataFrame:
     """Each cell's k-means cluster within its file on standardised channels, with the cluster's centre.
 
     Lloyd's algorithm runs as Spark passes. Centres are one wide row per file
     (``k`` times channels columns), so the distance to every centre and the
     nearest one are plain arithmetic columns in generated code. Every round
     averages the assigned cells per cluster; the small centre table is
-    written each round so the plan does not grow. Rounds stop early when no
-    centre moves by more than ``tolerance`` (squared distance), the one number
-    per round that reaches the driver. Start centres are the ``k`` cells with
+    written each round so the plan does not grow. A file leaves the rounds when
+    none of its centres moves by more than ``tolerance`` (squared distance, just
+    above rounding errors), so its cells have settled. Start centres are the ``k`` cells with
     the smallest hash keys per file. ``centre`` is the cluster's mean in
     original units.
     """
@@ -163,26 +162,24 @@ def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, iterations: int = 8,
             choice = F.when(dists[j] == nearest, F.lit(j)).otherwise(choice)
         return joined.withColumn("cluster", choice)
 
-    centres = materialize(wide(starts))
-    for _ in range(iterations):
-        moved = assign(z, centres).groupBy("file_id", "cluster").agg(*[F.avg(x).alias(x) for x in xs])
+    centres = materialize(wide(starts).withColumn("_shift", F.lit(float("inf"))))
+    while not (moving := centres.where(F.col("_shift") > tolerance)).isEmpty():
+        moved = assign(z, moving.drop("_shift")).groupBy("file_id", "cluster").agg(*[F.avg(x).alias(x) for x in xs])
         updated = wide(moved)
-        keep = [F.coalesce(updated[f"_c{j}_{i}"], centres[f"_c{j}_{i}"]).alias(f"_c{j}_{i}")
-                for j in range(k) for i in range(m)]
-        updated = materialize(centres.join(updated, "file_id", "left").select(centres["file_id"], *keep))
+        names = [f"_c{j}_{i}" for j in range(k) for i in range(m)]
         shift = F.lit(0.0)
-        for j in range(k):
-            for i in range(m):
-                diff = F.coalesce(updated[f"_c{j}_{i}"] - centres[f"_c{j}_{i}"], F.lit(0.0))
-                shift = shift + diff * diff
-        moved_most = updated.join(centres, "file_id").select(F.max(shift).alias("s")).first().s
-        centres = updated
-        if moved_most is None or moved_most <= tolerance:
-            break
+        for name in names:
+            diff = F.coalesce(updated[name] - centres[name], F.lit(0.0))
+            shift = shift + diff * diff
+        centres = materialize(centres.join(updated, "file_id", "left").select(
+            centres["file_id"], *[F.coalesce(updated[name], centres[name]).alias(name) for name in names],
+            shift.alias("_shift")))
+    centres = centres.drop("_shift")
     final = assign(z, centres).select("file_id", "line_no", "well", "cluster", *[qcol(c) for c in channels])
     means = final.groupBy("file_id", "cluster").agg(*[F.avg(qcol(c)).alias(c) for c in channels])
     centre_map = means.select("file_id", "cluster", F.map_from_entries(F.filter(F.array(*[
         F.struct(F.lit(c.lower()).alias("k"), F.col(c).alias("v")) for c in channels]),
         lambda e: e["v"].isNotNull())).alias("centre"))
-    return final.select("file_id", "line_no", "well", "cluster").join(centre_map, ["file_id", "cluster"]).select(
+    return final.select("file_id", "line_no", "well", "cluster").join(
+        small_table(centre_map), ["file_id", "cluster"]).select(
         "file_id", "line_no", "well", "cluster", "centre")

@@ -91,10 +91,6 @@ WELL_SUMMARY_SQL = "WITH " + _LINK_THRESHOLDS + """
 SELECT link_id, plate_row, plate_col, n_cells, n_positive, pct_positive FROM summary
 """
 
-PERCENT_POSITIVE_SQL = "WITH " + _LINK_THRESHOLDS + """
-SELECT link_id, plate_row, plate_col, pct_positive FROM summary
-"""
-
 RESOLVE_THRESHOLDS_SQL = "WITH " + _LINK_THRESHOLDS + """
 SELECT link_id, CAST(position AS INTEGER) AS position, channel, threshold, defaulted FROM thr
 """
@@ -165,3 +161,9 @@ FROM r JOIN m ON m.file_id = r.file_id
 """
 
 STREAM_WELL_COUNTS_SQL = WELL_COUNTS_SQL
+
+PERCENT_POSITIVE_SQL = "WITH " + _LINK_THRESHOLDS + f"""
+SELECT jf.link_id, g.plate_row, g.plate_col, coalesce(s.pct_positive, 0.0) AS pct_positive
+FROM job_files jf JOIN ({DENSE_GRID_SQL}) g USING (file_id)
+LEFT JOIN summary s ON s.link_id = jf.link_id AND s.plate_row = g.plate_row AND s.plate_col = g.plate_col
+"""

@@ -7,7 +7,6 @@ by link, so a file linked by several jobs is profiled once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platelens.operators.cells import site_count
 from platelens.operators.gating import well_summary
@@ -18,15 +17,15 @@ def analyse_experiments(spark: SparkSession, job_files: DataFrame, stored_files:
                         out_dir: str) -> DataFrame:
     """Write ``well_summary``, ``channel_histogram`` and ``site_count`` per link below ``out_dir``; return the summaries.
 
-    Only links with a stored file and cell rows appear in any output. The
+    Only links with a stored file and cell rows appear in any output; histograms
+    and site counts also cover links whose thresholds cannot be applied. The
     returned rows are read back from the written table.
     """
     summary = well_summary(job_files, stored_files, cell_data)
     summary.repartition("link_id").sortWithinPartitions("link_id", "plate_row", "plate_col") \
         .write.mode("errorifexists").parquet(f"{out_dir}/well_summary")
     written = spark.read.parquet(f"{out_dir}/well_summary")
-    links = (job_files.select("link_id", "file_id").join(stored_files.select("file_id"), "file_id", "left_semi")
-             .join(written.select("link_id").distinct(), "link_id", "left_semi"))
+    links = (job_files.select("link_id", "file_id").join(stored_files.select("file_id"), "file_id", "left_semi"))
     (links.join(channel_histogram(cell_data), "file_id")
      .select("link_id", "file_id", "channel", "max_value", "bin", "n")
      .write.mode("errorifexists").parquet(f"{out_dir}/channel_histogram"))
@@ -34,15 +33,3 @@ def analyse_experiments(spark: SparkSession, job_files: DataFrame, stored_files:
      .write.mode("errorifexists").parquet(f"{out_dir}/site_count"))
     return written.select("link_id", "plate_row", "plate_col", "n_cells", "n_positive", "pct_positive")
 
-
-def written_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The three tables written by ``analyse_experiments``."""
-    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in ("well_summary", "channel_histogram", "site_count")}
-
-
-def summary_columns() -> list[str]:
-    return ["link_id", "plate_row", "plate_col", "n_cells", "n_positive", "pct_positive"]
-
-
-def as_summary(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in summary_columns()])

@@ -8,8 +8,8 @@ New ids are deterministic, so a rerun computes the same rows and its
 anti-joins against the store write nothing new: a new file is the highest
 stored file id plus the first upload id with that content, a job the highest
 job id plus its batch id, a link the highest link id plus its upload id, and
-a new layout the highest layout id plus its batch id. Cell rows are written
-first and the catalog rows (files, layouts, jobs, links) after them.
+a new layout the highest layout id plus its batch id. Contents and layouts
+that an earlier run has stored are used again. Cell rows are written first and the catalog rows (files, layouts, jobs, links) after them.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelens.functions.columns import is_decimal
+from platelens.functions.columns import CELL_KEYS, is_decimal
 from platelens.operators.catalog import storage_usage
 from platelens.operators.layouts import dedupe_layouts
 from platelens.operators.uploads import new_bytes_per_batch, read_cells, upload_sizes, validate_rows
 from platelens.sources import storage
 
-# Channel columns of the stored cell table.
+# Channel columns that the stored cell table always has; channels of other names are added as they come.
 CELL_CHANNELS = ("dapi", "nanog", "gata6", "pax6", "ki67", "edu")
 VERDICT_COLUMNS = ["upload_id", "batch_id", "sha256", "duplicate_of", "accepted", "reason"]
 
@@ -78,6 +78,13 @@ def _max_id(df: DataFrame, column: str) -> "F.Column":
     return F.coalesce(df.select(F.max(column)).scalar(), F.lit(0)).cast("long")
 
 
+def _stored(spark: SparkSession, path: str, like: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the stored table at ``path``; without one, no rows of the type of ``like``."""
+    if storage.exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path).select(columns)
+    return like.select(columns).limit(0)
+
+
 def _stored_thresholds(items, channels) -> "F.Column":
     """Threshold text to store: the typed items joined by ';', or one 0 per channel if any item is blank or not a number."""
     bad = (F.size(items) == 0) | F.exists(items, lambda x: ~F.coalesce(is_decimal(x), F.lit(False)))
@@ -128,15 +135,23 @@ def ingest_experiments(spark: SparkSession, uploads: DataFrame, upload_lines: Da
         F.lit(None).cast("long").alias("size_bytes"), "sha256",
         F.transform(F.col("_f.channels"), F.upper).alias("channels"), F.col("_f.received_at").alias("stored_at"),
         F.col("_f.upload_id").alias("_source"))
+    earlier = (_stored(spark, f"{store_dir}/stored_files", stored_files, ["sha256", "file_id"])
+               .groupBy("sha256").agg(F.min("file_id").alias("_earlier")))
+    files = (files.join(earlier, "sha256", "left").withColumn("file_id", F.coalesce("_earlier", "file_id"))
+             .drop("_earlier"))
     sizes = all_sizes.select("upload_id", F.col("size_bytes").alias("_size"))
     files = (files.join(sizes, files["_source"] == sizes["upload_id"])
              .withColumn("size_bytes", F.col("_size")).drop("_size", "upload_id"))
 
     # Cell rows of each new file, from its defining upload, one column per stored channel.
     by_name = F.map_from_arrays(F.transform("channels", F.lower), F.col("values"))
+    # Names only, a few per kind of assay. A channel called like a key column gets a suffix.
+    named = headers.select(F.explode(F.transform("channels", F.lower)).alias("c")).distinct().collect()
+    channels = [*channels, *sorted({r["c"] for r in named} - set(channels))]
     cells = (parsed.join(files.select("file_id", F.col("_source").alias("upload_id")), "upload_id")
              .select("file_id", "line_no", "well", "site", "cell",
-                     *[F.try_element_at(by_name, F.lit(c)).alias(c) for c in channels]))
+                     *[F.try_element_at(by_name, F.lit(c)).alias(f"{c}_channel" if c in CELL_KEYS else c)
+                       for c in channels]))
 
     # Jobs, layouts and links per accepted batch.
     first = accepted.groupBy("batch_id").agg(
@@ -150,7 +165,9 @@ def ingest_experiments(spark: SparkSession, uploads: DataFrame, upload_lines: Da
                          F.col("_u.layout_public").alias("layout_public"), F.col("_u.row_labels").alias("row_labels"),
                          F.col("_u.col_labels").alias("col_labels"), F.col("_u.well_labels").alias("well_labels"),
                          "created_at")
-    found = dedupe_layouts(uploads, layouts).withColumnRenamed("layout_id", "_found")
+    known = [c for c in layouts.columns if c != "created_at"]
+    found = dedupe_layouts(uploads, layouts.select(known).unionByName(
+        _stored(spark, f"{store_dir}/layouts", layouts, known))).withColumnRenamed("layout_id", "_found")
     base_layout = _max_id(layouts, "layout_id")
     with_layout = (batch.join(found, "upload_id", "left")
                    .withColumn("layout_id", F.when(F.col("row_labels").isNotNull(),
@@ -160,6 +177,13 @@ def ingest_experiments(spark: SparkSession, uploads: DataFrame, upload_lines: Da
         F.coalesce("layout_public", F.lit(False)).alias("public"), F.lit(False).alias("keep_when_unused"),
         F.size("row_labels").cast("int").alias("row_count"), F.size("col_labels").cast("int").alias("col_count"),
         "row_labels", "col_labels", "well_labels", "created_at")
+    # Equal new layouts of several batches become the first one that each owner may use.
+    wanted = (with_layout.join(new_layouts.select("layout_id", "name"), "layout_id").drop("layout_name")
+              .withColumnRenamed("name", "layout_name"))
+    shared = dedupe_layouts(wanted, new_layouts).withColumnRenamed("layout_id", "_shared")
+    with_layout = (with_layout.join(shared, "upload_id", "left")
+                   .withColumn("layout_id", F.coalesce("_shared", "layout_id")).drop("_shared"))
+    new_layouts = new_layouts.join(with_layout.select("layout_id"), "layout_id", "left_semi")
     base_job = _max_id(jobs, "job_id")
     new_jobs = with_layout.select((base_job + F.col("batch_id")).alias("job_id"), "owner_id",
                                   F.col("job_name").alias("name"), "layout_id", "created_at", "batch_id")

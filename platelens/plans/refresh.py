@@ -5,7 +5,7 @@ and ``.../state``; a snapshot counts once its ``state`` folder is complete,
 and readers take the highest complete one. Nothing is overwritten: an
 interrupted attempt leaves an incomplete folder that readers skip. ``state`` holds, per
 link, what its result depends on: file, threshold text, the stored file's
-hash and a digest of the file's cell rows.
+hash and channels, and a digest of the file's cell rows.
 
 A run compares the current state with the stored one. Links that are new or
 changed are gated and counted again (only their cells are read through the
@@ -26,7 +26,7 @@ from platelens.operators.gating import well_summary
 from platelens.sources import storage
 
 ROW_COLUMNS = ["link_id", "plate_row", "plate_col", "n_cells", "n_positive", "pct_positive"]
-STATE_COLUMNS = ["link_id", "file_id", "thresholds", "sha256", "n_rows", "rows_digest"]
+STATE_COLUMNS = ["link_id", "file_id", "thresholds", "sha256", "channels", "n_rows", "rows_sum"]
 
 
 def _complete_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
@@ -50,11 +50,11 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def link_state(job_files: DataFrame, stored_files: DataFrame, cell_data: DataFrame) -> DataFrame:
-    """What each link's summary depends on. The cell digest is an order-free XOR of row hashes per file."""
+    """What each link's summary depends on. The cell digest is the sum of row hashes per file, in any order."""
     files = cell_data.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.bit_xor(F.xxhash64(*cell_data.columns)).alias("rows_digest"))
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.xxhash64(*cell_data.columns).cast("decimal(38,0)")).alias("rows_sum"))
     return (job_files.select("link_id", "file_id", "thresholds")
-            .join(stored_files.select("file_id", "sha256"), "file_id")
+            .join(stored_files.select("file_id", "sha256", "channels"), "file_id")
             .join(files, "file_id").select(*STATE_COLUMNS))
 
 
@@ -64,12 +64,14 @@ def refresh_well_summaries(spark: SparkSession, job_files: DataFrame, stored_fil
     state = link_state(job_files, stored_files, cell_data)
     found = _complete_versions(spark, table_dir)
     version, current = (found[-1] if found else (None, None))
-    if version is None:
+    old_state = spark.read.parquet(f"{current}/state") if found else None
+    # A snapshot whose state holds other columns, from another release, is computed anew.
+    comparable = found and set(old_state.columns) == set(STATE_COLUMNS)
+    if not comparable:
         changed = state.select("link_id")
         kept_rows = None
         removed_any = False
     else:
-        old_state = spark.read.parquet(f"{current}/state")
         same = [state[c].eqNullSafe(old_state[c]) for c in STATE_COLUMNS]
         cond = same[0]
         for s in same[1:]:
@@ -79,13 +81,13 @@ def refresh_well_summaries(spark: SparkSession, job_files: DataFrame, stored_fil
         old_rows = spark.read.parquet(f"{current}/rows")
         kept_rows = old_rows.join(unchanged, "link_id", "left_semi")
         removed_any = old_state.select("link_id").join(state.select("link_id"), "link_id", "left_anti").limit(1).count() > 0
-    if version is not None and not removed_any and changed.limit(1).count() == 0:
+    if comparable and not removed_any and changed.limit(1).count() == 0:
         return spark.read.parquet(f"{current}/rows").select(*ROW_COLUMNS)
     fresh = well_summary(job_files.join(changed, "link_id", "left_semi"), stored_files, cell_data).select(*ROW_COLUMNS)
     rows = fresh if kept_rows is None else kept_rows.select(*ROW_COLUMNS).unionByName(fresh)
     target = f"{table_dir}/v={(version or 0) + 1}.{uuid.uuid4().hex[:12]}"
     (rows.repartition("link_id").sortWithinPartitions("link_id", "plate_row", "plate_col")
      .write.parquet(f"{target}/rows"))
-    written_links = spark.read.parquet(f"{target}/rows").select("link_id").distinct()
-    state.join(written_links, "link_id", "left_semi").write.parquet(f"{target}/state")
+    # Links without result rows keep their state too, or every run would compute them again.
+    state.write.parquet(f"{target}/state")
     return spark.read.parquet(f"{target}/rows").select(*ROW_COLUMNS)

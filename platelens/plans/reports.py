@@ -48,7 +48,8 @@ def experiment_report(spark: SparkSession, summary: DataFrame, job_files: DataFr
     (rows.repartition("link_id").sortWithinPartitions("link_id", "metric", "plate_row", "plate_col")
      .write.mode("errorifexists").partitionBy("link_id").parquet(out_dir))
     back = spark.read.parquet(out_dir)
-    return back.select("link_id", "file_name", "experiment_name", "site_count", "thresholds", "metric",
+    # Ids in folder names are read back as the narrowest type that holds them.
+    return back.select(F.col("link_id").cast("long").alias("link_id"), "file_name", "experiment_name", "site_count", "thresholds", "metric",
                        "plate_row", "plate_col", "value")
 
 
@@ -82,7 +83,7 @@ def comparison_report(spark: SparkSession, rows: DataFrame, out_dir: str) -> Dat
     (rows.repartition("comparison_id").sortWithinPartitions("comparison_id", "section", "link_id", "metric")
      .write.mode("errorifexists").partitionBy("comparison_id").parquet(out_dir))
     back = spark.read.parquet(out_dir)
-    return back.select("comparison_id", "section", "link_id", "file_name", "experiment_name", "site_count", "metric",
+    return back.select(F.col("comparison_id").cast("long").alias("comparison_id"), "section", "link_id", "file_name", "experiment_name", "site_count", "metric",
                        "plate_row", "plate_col", "value")
 
 
@@ -128,7 +129,8 @@ def read_matrices(spark: SparkSession, out_dir: str) -> DataFrame:
     raw = spark.read.text(out_dir).select("link_id", "metric", F.col("_metadata.file_path").alias("_path"),
                                           F.split("value", ",", -1).alias("_f"))
     files = raw.groupBy("link_id", "metric", "_path").agg(F.collect_list("_f").alias("_lines"))
-    header = F.slice(F.get(F.filter("_lines", lambda f: f[0] == "plate_row"), 0), 2, 1 << 20)
+    header = F.get(F.filter("_lines", lambda f: f[0] == "plate_row"), 0)
+    header = F.slice(header, 2, F.size(header))
     body = files.select("link_id", "metric", header.alias("_cols"),
                         F.explode(F.filter("_lines", lambda f: f[0] != "plate_row")).alias("_f"))
     cells = F.transform("_cols", lambda c, i: F.struct(c.alias("plate_col"), F.get(F.col("_f"), i + 1).alias("text")))
@@ -144,5 +146,6 @@ def export_positive_cells(spark: SparkSession, job_files: DataFrame, stored_file
     positives = (gate_cells(cell_data, gates, keep_columns=True, link_bound=job_files)
                  .where("is_positive").drop("is_positive"))
     columns = ["link_id", *cell_data.columns]
-    (positives.select(*columns).repartition("link_id").write.mode("errorifexists").partitionBy("link_id").parquet(out_dir))
-    return spark.read.parquet(out_dir).select(*columns)
+    # Rebalancing brings a link's rows together but splits a link that is too large for one task.
+    (positives.select(*columns).hint("rebalance", "link_id").write.mode("errorifexists").partitionBy("link_id").parquet(out_dir))
+    return spark.read.parquet(out_dir).select(F.col("link_id").cast("long").alias("link_id"), *columns[1:])

@@ -86,12 +86,13 @@ def well_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def percent_positive(spark: SparkSession, folder: str) -> DataFrame:
-    """Percentage positive from two count tables: the grid totals and the positive counts per link."""
+    """Percentage positive from two count tables: the grid totals of each link's file and its positive counts."""
     c = _catalog(spark, folder)
     gated = gating.gate_by_experiment(c.job_files, c.stored_files, c.cell_data)
-    summary = gating.summarize_wells(gated)
-    positives = summary.where("n_positive > 0").select("link_id", "plate_row", "plate_col", "n_positive")
-    return wells_ops.percent_positive(summary.select("link_id", "plate_row", "plate_col", "n_cells"), positives)
+    positives = (gating.summarize_wells(gated).where("n_positive > 0")
+                 .select("link_id", "plate_row", "plate_col", "n_positive"))
+    totals = c.job_files.select("link_id", "file_id").join(wells_ops.dense_grid(c.cell_data), "file_id")
+    return wells_ops.percent_positive(totals, positives)
 
 
 def rethreshold_experiments(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,4 +439,4 @@ def ingest_experiments_stream(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint, table = _stream_dirs(spark, "ingest_experiments_stream", folder)
     return stream_ingest.ingest_experiments_stream(
         spark, _table_glob(folder, "uploads"), c.uploads.schema, _table_glob(folder, "upload_lines"),
-        c.upload_lines.schema, c.stored_files, c.jobs, c.job_files, c.owners, c.layouts, checkpoint, table)
+        c.upload_lines.schema, c.stored_files, c.jobs, c.job_files, c.owners, c.layouts, checkpoint, table, complete=True)

@@ -3,13 +3,12 @@
 Both inputs are read as file streams and every micro-batch is appended to a
 staging table; offsets live in the stream checkpoints, and a re-run
 micro-batch only appends copies, which the ingest drops like any repeated
-delivery. A batch of files can be judged only when it is complete, and the
-tables carry no marker of completeness, so judging happens when the
-available input has been read: every upload not judged before is judged by
-the batch ingest over all staged rows, with quota measured against the
-usage snapshot taken when the stream first started, and its verdict is
-appended to the verdict table. Uploads judged by an earlier run are not
-judged again; side outputs are written idempotently by the ingest itself.
+delivery. When the available input has been read, the batch ingest judges and
+stores the uploads that have no verdict yet, with quota measured against the
+usage snapshot taken when the stream first started. A save request with a file
+that has no lines or a gap in its line numbers waits for a later run, unless
+the caller says that no more input will come. An upload is judged once, so
+verdicts and stored tables always agree.
 """
 
 from __future__ import annotations
@@ -17,8 +16,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platelens.functions.joins import materialize
 from platelens.operators.catalog import storage_usage
 from platelens.plans.ingest import VERDICT_COLUMNS, ingest_experiments
 from platelens.sources import storage
@@ -36,15 +37,18 @@ def _stage(spark: SparkSession, source: str, schema: StructType, checkpoint: str
 def ingest_experiments_stream(spark: SparkSession, uploads_source: str, uploads_schema: StructType,
                               lines_source: str, lines_schema: StructType, stored_files: DataFrame, jobs: DataFrame,
                               job_files: DataFrame, owners: DataFrame, layouts: DataFrame, checkpoint_dir: str,
-                              store_dir: str) -> DataFrame:
-    """Stage all available uploads and lines, judge the uploads not judged before, and return every verdict."""
+                              store_dir: str, complete: bool = False) -> DataFrame:
+    """Stage all available uploads and lines, judge the uploads not judged before, and return every verdict.
+
+    ``complete`` says that all input has arrived, so that no request waits for missing lines.
+    """
     snapshots = f"{checkpoint_dir}/usage_at_start"
-    complete = sorted(n for n in storage.child_dirs(spark, snapshots)
-                      if storage.exists(spark, f"{snapshots}/{n}/_SUCCESS"))
-    if not complete:
-        complete = [uuid.uuid4().hex]
-        storage_usage(owners, jobs, job_files, stored_files).write.parquet(f"{snapshots}/{complete[0]}")
-    usage = spark.read.parquet(f"{snapshots}/{complete[0]}")
+    taken = sorted(n for n in storage.child_dirs(spark, snapshots)
+                   if storage.exists(spark, f"{snapshots}/{n}/_SUCCESS"))
+    if not taken:
+        taken = [uuid.uuid4().hex]
+        storage_usage(owners, jobs, job_files, stored_files).write.parquet(f"{snapshots}/{taken[0]}")
+    usage = spark.read.parquet(f"{snapshots}/{taken[0]}")
     _stage(spark, uploads_source, uploads_schema, f"{checkpoint_dir}/uploads", f"{checkpoint_dir}/staged/uploads")
     _stage(spark, lines_source, lines_schema, f"{checkpoint_dir}/lines", f"{checkpoint_dir}/staged/lines")
     verdict_dir = f"{store_dir}/verdicts"
@@ -55,10 +59,16 @@ def ingest_experiments_stream(spark: SparkSession, uploads_source: str, uploads_
     lines = (spark.read.parquet(f"{checkpoint_dir}/staged/lines")
              if storage.exists(spark, f"{checkpoint_dir}/staged/lines")
              else spark.createDataFrame([], lines_schema))
-    judged = spark.read.parquet(verdict_dir).select("upload_id") if storage.exists(spark, f"{verdict_dir}/_SUCCESS") else None
-    verdicts = ingest_experiments(spark, uploads, lines, stored_files, jobs, job_files, owners, layouts,
-                                  f"{store_dir}/tables", usage=usage)
-    fresh = verdicts if judged is None else verdicts.join(judged, "upload_id", "left_anti")
-    if not fresh.isEmpty():
-        fresh.write.mode("append").parquet(verdict_dir)
+    if storage.exists(spark, f"{verdict_dir}/_SUCCESS"):
+        uploads = uploads.join(spark.read.parquet(verdict_dir).select("upload_id"), "upload_id", "left_anti")
+    if not complete:
+        whole = (lines.groupBy("upload_id").agg(F.countDistinct("line_no").alias("n"), F.max("line_no").alias("last"))
+                 .where("n = last").select("upload_id"))
+        waiting = uploads.join(whole, "upload_id", "left_anti").select("batch_id").distinct()
+        uploads = uploads.join(waiting, "batch_id", "left_anti")
+    uploads = materialize(uploads.select(uploads_schema.names))
+    if not uploads.isEmpty() or not storage.exists(spark, f"{verdict_dir}/_SUCCESS"):
+        (ingest_experiments(spark, uploads, lines.join(uploads.select("upload_id").distinct(), "upload_id", "left_semi"),
+                            stored_files, jobs, job_files, owners, layouts, f"{store_dir}/tables", usage=usage)
+         .write.mode("append").parquet(verdict_dir))
     return spark.read.parquet(verdict_dir).select(*VERDICT_COLUMNS)

@@ -50,6 +50,52 @@ def test_ingest_rerun_stores_nothing_new(spark, data_root, scratch_dir):
         assert links.where(F.col("file_id").isNull()).count() == 0
 
 
+def save_request(upload_id, batch_id, owner_id=1, header="Well,Site,Cell,OCT4", layout="grid"):
+    """A made-up upload of one plate with two wells, and its lines."""
+    upload = {"upload_id": upload_id, "batch_id": batch_id, "owner_id": owner_id, "file_name": "a.csv", "layout_name": layout,
+              "thresholds": ["5"], "row_labels": ["x"], "col_labels": ["1", "2"], "well_labels": ["p", "n"],
+              "layout_public": False}
+    lines = [header, "A1,1,1,7.5", "A2,1,1,2"]
+    return upload, [(upload_id, i + 1, text, "\n") for i, text in enumerate(lines)]
+
+
+def test_ingest_keeps_new_channels_and_reuses_contents_and_layouts(spark, data_root, scratch_dir):
+    t = tables(spark, data_root, "sf0.001")
+    names = t["uploads"].schema.names
+
+    def ingest_all(*requests):
+        uploads = spark.createDataFrame([tuple(u.get(n) for n in names) for u, _ in requests], t["uploads"].schema)
+        lines = spark.createDataFrame([x for _, rows in requests for x in rows], t["upload_lines"].schema)
+        return ingest.ingest_experiments(spark, uploads, lines, *[t[k].limit(0) for k in (
+            "stored_files", "jobs", "job_files", "owners", "layouts")], scratch_dir)
+
+    verdicts = ingest_all(save_request(10, 10), save_request(11, 11), save_request(12, 12, owner_id=2))
+    assert verdicts.where("accepted").count() == 3
+    ingest_all(save_request(5, 5), save_request(6, 6, header="Well,Site,Cell,SOX2"))
+    read = lambda name: spark.read.option("mergeSchema", True).parquet(f"{scratch_dir}/{name}")
+    assert sorted(r.oct4 for r in read("cell_data").where("file_id = 10").collect()) == [2.0, 7.5]
+    assert sorted(r.sox2 for r in read("cell_data").where("file_id = 6").collect()) == [2.0, 7.5]
+    assert {r.link_id: r.file_id for r in read("job_files").collect()} == {10: 10, 11: 10, 12: 10, 5: 10, 6: 6}
+    # The second owner may not use the first one's private layout.
+    assert {r.job_id: r.layout_id for r in read("jobs").collect()} == {10: 10, 11: 10, 12: 12, 5: 10, 6: 10}
+    assert sorted(r.layout_id for r in read("layouts").collect()) == [10, 12]
+
+
+def test_refresh_notices_redelivered_changes_and_rests_otherwise(spark, data_root, scratch_dir):
+    t = tables(spark, data_root, "sf0.001")
+    links = t["job_files"].withColumn("thresholds", F.when(F.col("link_id") % 2 == 0, F.lit("1;" * 40 + "1"))
+                                      .otherwise(F.col("thresholds")))
+    file_id = links.where("link_id % 2 = 1").join(t["cell_data"], "file_id").first().file_id
+    old = t["cell_data"].where(F.col("file_id") == file_id)
+    table = f"{scratch_dir}/summaries"
+    refresh.refresh_well_summaries(spark, links, t["stored_files"], old.unionByName(old), table)
+    refresh.refresh_well_summaries(spark, links, t["stored_files"], old.unionByName(old), table)
+    assert latest_version(spark, table) == 1
+    moved = old.withColumn("well", F.lit("Z99"))
+    rows = refresh.refresh_well_summaries(spark, links, t["stored_files"], moved.unionByName(moved), table)
+    assert {r.plate_row for r in rows.collect()} == {"Z"}
+
+
 def test_exported_matrices_read_back_equal(spark, data_root, scratch_dir):
     t = tables(spark, data_root, "sf0.001")
     summary = gating.well_summary(t["job_files"], t["stored_files"], t["cell_data"])

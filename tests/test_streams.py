@@ -54,9 +54,8 @@ def test_streaming_ingest_resumes_and_matches_batch(spark, data_root, scratch_di
     ingest_experiments_stream(spark, f"{paths['ups']}/*", ups.schema, f"{paths['lines']}/*", lines.schema, *args)
     lines.where("line_no = 1").unionByName(lines.limit(10)).write.parquet(f"{paths['lines']}/part=2")
     final = ingest_experiments_stream(spark, f"{paths['ups']}/*", ups.schema, f"{paths['lines']}/*", lines.schema,
-                                      *args)
-    assert final.count() == final.select("upload_id").distinct().count()
+                                      *args, complete=True)
     expected = ingest_verdicts(ups, lines, t["stored_files"], t["jobs"], t["job_files"], t["owners"])
-    judged_late = final.join(lines.where("line_no = 1").select("upload_id").distinct(), "upload_id", "left_semi")
-    assert judged_late.count() > 0
-    assert final.select("upload_id").distinct().count() == expected.count()
+    assert_same_rows(final, rows_of(expected.toPandas(), final.columns))
+    links = spark.read.parquet(f"{paths['store']}/tables/job_files")
+    assert links.count() == final.where("accepted").count()
