@@ -91,3 +91,20 @@ def principal_axes(group: pd.DataFrame) -> pd.DataFrame:
         rows.append({"file_id": row["file_id"], "component": i + 1, "channels": names,
                      "loadings": [float(x) for x in v], "explained": float(max(values[i], 0.0) / total)})
     return pd.DataFrame(rows, columns=["file_id", "component", "channels", "loadings", "explained"])
+
+
+def settled_centres(cells: pd.DataFrame, columns: list[str], k: int) -> pd.DataFrame:
+    """K-means centres of one file's sampled cells, started from the ``k`` cells with the smallest ``_key``."""
+    x = cells.sort_values(["_key", "line_no"])[columns].to_numpy(dtype=float)
+    centres, before = x[:k].copy(), None
+    while True:
+        nearest = np.stack([((x - c) ** 2).sum(axis=1) for c in centres]).argmin(axis=0)
+        if before is not None and (nearest == before).all():
+            break
+        before = nearest
+        for j in np.unique(nearest):
+            centres[j] = x[nearest == j].mean(axis=0)
+    out = pd.DataFrame(centres, columns=columns)
+    out.insert(0, "cluster", np.arange(len(centres), dtype=np.int32))
+    out.insert(0, "file_id", cells["file_id"].iloc[0])
+    return out

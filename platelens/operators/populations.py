@@ -10,7 +10,7 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platelens.functions import fits
@@ -115,6 +115,10 @@ def cell_pca_embedding(cell_data: DataFrame, k: int = 2) -> DataFrame:
     return scored.select("file_id", "line_no", "well", *coords)
 
 
+# Cells per file whose clusters the start centres come from.
+START_CELLS = 10_000
+
+
 def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, seed: int = 7, tolerance: float = 1e-18) -> DataFrame:
     """Each cell's k-means cluster within its file on standardised channels, with the cluster's centre.
 
@@ -124,8 +128,9 @@ def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, seed: int = 7, tolera
     averages the assigned cells per cluster; the small centre table is
     written each round so the plan does not grow. A file leaves the rounds when
     none of its centres moves by more than ``tolerance`` (squared distance, just
-    above rounding errors), so its cells have settled. Start centres are the ``k`` cells with
-    the smallest hash keys per file. ``centre`` is the cluster's mean in
+    above rounding errors), so its cells have settled. Start centres are
+    those that a sample of at most ``START_CELLS`` cells per file settles on, so
+    that few passes over all cells remain. ``centre`` is the cluster's mean in
     original units.
     """
     channels = channel_columns(cell_data)
@@ -138,9 +143,10 @@ def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, seed: int = 7, tolera
                     .select("file_id", "line_no", "well", *[qcol(c) for c in channels], *feats,
                             F.xxhash64(F.lit(seed), "file_id", "line_no").alias("_key")))
     xs = [f"_x{i}" for i in range(m)]
-    starts = (sample_cells_per_well(z.withColumn("well", F.lit("")), k=k, seed=seed, lines_distinct=True)
-              .withColumn("cluster", F.row_number().over(Window.partitionBy("file_id").orderBy("_key", "line_no")) - 1)
-              .select("file_id", "cluster", *xs))
+    starts = (sample_cells_per_well(z.withColumn("well", F.lit("")), k=START_CELLS, seed=seed, lines_distinct=True)
+              .select("file_id", "_key", "line_no", *xs).groupBy("file_id")
+              .applyInPandas(lambda cells: fits.settled_centres(cells, xs, k),
+                             ", ".join(["file_id long", "cluster int", *[f"{x} double" for x in xs]])))
 
     def wide(long: DataFrame) -> DataFrame:
         """Centres per file as columns ``_c<j>_<i>`` (null for an empty cluster)."""
