@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a narrow key table (ids and a few numbers) that are safe to broadcast.
 BROADCAST_MAX_ROWS = 500_000
+# Parts that a group's rows are dealt to when its table is too large to broadcast.
+SALTS = 32
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
@@ -33,6 +36,21 @@ def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return broadcast_if_small(materialize(df), max_rows)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``rows`` to ``groups``, which has one row per value of ``keys``, without bringing a group together.
+
+    The group table is written and broadcast if its checked size allows. Above
+    that it is repeated for every salt and joined on key and salt, so a group
+    with a large share of all rows is dealt to several tasks.
+    """
+    groups, keys = materialize(groups), list(keys)
+    if groups.limit(max_rows + 1).count() <= max_rows:
+        return rows.join(F.broadcast(groups), keys)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(SALTS)).cast("int")
+    salted = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("_salt", salt).join(salted, [*keys, "_salt"]).drop("_salt")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a small table that several branches of one plan read, so it is computed once.
 

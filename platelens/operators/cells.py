@@ -17,14 +17,17 @@ from platelens.functions.joins import materialize
 
 # Repeated line keys up to which their rows are set apart with a broadcast instead of a full exchange.
 REPEATED_KEYS_MAX = 2_000_000
+# Columns up to which exchanging the rows costs hardly more than exchanging their keys.
+NARROW_COLUMNS = 4
 
 
 def distinct_cells(cell_data: DataFrame) -> DataFrame:
     """One row per measured line ``(file_id, line_no)``.
 
     Rows sharing a line key are identical copies, so one copy per key is kept.
-    Exchanging whole cell rows to find the copies would be the widest shuffle
-    of every job, so the repeated keys are found first with a count per key,
+    A selection of few columns goes through one hash de-duplication, which
+    reads the table once. For wide rows, exchanging all of them to find the copies would be the widest shuffle
+    of the job, so the repeated keys are found first with a count per key,
     which exchanges only the two key columns after map-side combining. When
     that key table is written and its checked size allows a broadcast, rows
     of keys that occur once pass straight through with no exchange, and only
@@ -35,7 +38,7 @@ def distinct_cells(cell_data: DataFrame) -> DataFrame:
     if "file_id" not in cell_data.columns or "line_no" not in cell_data.columns:
         raise ValueError("distinct_cells needs the line key columns file_id and line_no")
     spark = cell_data.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
+    if len(cell_data.columns) <= NARROW_COLUMNS or not spark.sparkContext.getCheckpointDir():
         return cell_data.distinct()
     repeated = materialize(cell_data.groupBy("file_id", "line_no").count().where("count > 1")
                            .select("file_id", "line_no"))

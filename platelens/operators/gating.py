@@ -127,14 +127,17 @@ def gate_cells(cell_data: DataFrame, gates: DataFrame, keep_columns: bool = Fals
     """Each link's cells (once per line) with ``is_positive`` under that link's gate.
 
     With ``keep_columns`` every cell column is kept, else only the keys and
-    the well. The gate table is broadcast when its size, or that of
+    the well; the cells are then gated before repeated lines are dropped, so
+    that no measurement is exchanged and the table is read once. The gate table is broadcast when its size, or that of
     ``link_bound`` (a table with at least as many rows), is within bounds.
     """
     channels = channel_columns(cell_data)
     kept = cell_data.columns if keep_columns else ["file_id", "line_no", "well"]
-    cells = distinct_cells(cell_data.select(*{c: qcol(c) for c in [*kept, *channels]}.values()))
-    return (cells.join(broadcast_if_small(gates, bound=link_bound), "file_id")
-            .select("link_id", *[qcol(c) for c in kept], is_positive(channels).alias("is_positive")))
+    cells = cell_data.select(*{c: qcol(c) for c in [*kept, *channels]}.values())
+    gated = ((distinct_cells(cells) if keep_columns else cells)
+             .join(broadcast_if_small(gates, bound=link_bound), "file_id")
+             .select("link_id", *[qcol(c) for c in kept], is_positive(channels).alias("is_positive")))
+    return gated if keep_columns else gated.distinct()
 
 
 def gate_by_experiment(job_files: DataFrame, stored_files: DataFrame, cell_data: DataFrame,
@@ -160,9 +163,9 @@ def well_summary(job_files: DataFrame, stored_files: DataFrame, cell_data: DataF
                  link_bound: DataFrame | None = None) -> DataFrame:
     """Per job file and grid well: cells, positive cells and percentage positive under stored thresholds.
 
-    Plan: one scan of the cell table, a de-duplicating exchange on the line
-    key, a join to the small per-link gate table, a partial count per link
-    and well before the second exchange, then the grid per link.
+    Plan: one scan of the cell table, a join to the small per-link gate table,
+    a de-duplicating exchange of keys, well and verdict, a partial count per
+    link and well before the second exchange, then the grid per link.
     """
     return summarize_wells(gate_by_experiment(job_files, stored_files, cell_data, link_bound))
 

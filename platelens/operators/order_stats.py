@@ -12,6 +12,9 @@ one well or file holds a large share of all cells. Instead:
 3. Values inside the band are counted per distinct value (again partially
    aggregated), and a running sum over the few distinct band values finds the
    value at each wanted rank.
+
+The bounds reach the values by broadcast, or by a salted join if there are very
+many groups, so no step brings a large group's values into one task.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platelens.functions.joins import join_groups
+
 RankFn = Callable[[Column], Column]
 
 
@@ -43,7 +48,7 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str, quantile: f
     wanted = [fn(F.col("n")) for fn in ranks.values()]
     lowest = F.least(*wanted) if len(wanted) > 1 else wanted[0]
     highest = F.greatest(*wanted) if len(wanted) > 1 else wanted[0]
-    check = (values.join(sketch, keys)
+    check = (join_groups(values, sketch, keys)
              .groupBy(*keys, "n", "_lo", "_hi")
              .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
                   F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_inside")))
@@ -53,7 +58,7 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str, quantile: f
         F.when(covered, F.col("_lo")).alias("_lo"),
         F.when(covered, F.col("_hi")).alias("_hi"),
         F.when(covered, F.col("_below")).otherwise(F.lit(0)).alias("_below"))
-    in_band = (values.join(bounds, keys)
+    in_band = (join_groups(values, bounds, keys)
                .where((F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
                       & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))))
                .groupBy(*keys, "n", "_below", "_v").agg(F.count(F.lit(1)).alias("_c")))

@@ -6,6 +6,8 @@ plate size and windows per link are safe.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,66 @@ def heatmap_cells(summary: DataFrame, decimals: int = 1) -> DataFrame:
         F.when(F.col("metric") == "pct_positive", F.lit(100.0)).otherwise(F.max("value").over(per_plate)).alias("color_max"))
 
 
+def heatmap_figures(annotated: DataFrame, compared: DataFrame) -> DataFrame:
+    """All that is needed to draw the heatmaps of job files and comparisons, one row per figure and well.
+
+    ``annotated`` holds labelled well summaries, ``compared`` the labelled
+    replicate statistics. Values are rounded for display, zeros are not shown,
+    percentages and their means are coloured from 0 to 100 and other figures
+    up to their largest value. The hover text names the well by its labels, or
+    by its plate axes without a layout.
+    """
+    def figures(wells: DataFrame, subject: str, key: str, titles: dict[str, str]) -> DataFrame:
+        metrics = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(t).alias("title"),
+                                               F.col(m).cast("double").alias("v")) for m, t in titles.items()]))
+        return wells.select(
+            F.lit(subject).alias("subject"), F.col(key).alias("subject_id"), "plate_row", "plate_col",
+            F.coalesce("row_label", "plate_row").alias("row_label"), F.coalesce("col_label", "plate_col").alias("col_label"),
+            F.coalesce("well_label", F.concat_ws("_", "plate_row", "plate_col")).alias("well_label"), metrics.alias("_m"))
+
+    wells = figures(annotated, "job_file", "link_id",
+                    {"n_cells": "Count", "n_positive": "Count", "pct_positive": "Percent"}).unionByName(
+        figures(compared, "comparison", "comparison_id", {"mean_pct": "Mean percentage", "sd_pct": "Std"}))
+    value = F.col("value")
+    text = (F.when(value.isNull(), "nan").when(F.col("_m.title") == "Count", value.cast("long").cast("string"))
+            .otherwise(F.format_string("%.1f", value)))
+    hover = F.concat(F.lit("Row: "), "row_label", F.lit("<br>Col: "), "col_label", F.lit("<br>Cell: "), "well_label",
+                     F.lit("<br>"), "_m.title", F.lit(": "), text)
+    figure = Window.partitionBy("subject", "subject_id", "_m.metric")
+    return wells.withColumn("value", round_half_even(F.col("_m.v"), 1)).select(
+        "subject", "subject_id", "_m.metric", "plate_row", "plate_col", "row_label", "col_label", "value",
+        F.when(value != 0, value).alias("shown"),
+        F.when(F.col("_m.metric").isin("pct_positive", "mean_pct"), 100.0).otherwise(F.max(value).over(figure)).alias("color_max"),
+        hover.alias("hover_text"))
+
+
+def plate_position_scores(summary: DataFrame) -> DataFrame:
+    """Percent positive of every well without its row and column effects, and a robust score of what remains.
+
+    Median polish takes the median of each plate row, then of each plate
+    column, off the grid until a round lowers the sum of absolute values by
+    less than 1%. Each task holds one plate, whose size is bounded. The score
+    divides by the scaled median of absolute residuals and is null if that is 0.
+    """
+    def polish(plate: pd.DataFrame) -> pd.DataFrame:
+        grid = plate.pivot(index="plate_row", columns="plate_col", values="pct_positive")
+        left = grid.to_numpy(dtype=float, copy=True)
+        before, after = np.inf, np.abs(left).sum()
+        while after > 0 and before - after >= 0.01 * before or np.isinf(before):
+            before = after
+            left -= np.median(left, axis=1, keepdims=True)
+            left -= np.median(left, axis=0, keepdims=True)
+            after = np.abs(left).sum()
+        left[np.abs(left) <= 1e-9] = 0.0
+        scale = ROBUST_SCALE * np.median(np.abs(left))
+        residual = left[grid.index.get_indexer(plate["plate_row"]), grid.columns.get_indexer(plate["plate_col"])]
+        return plate.assign(residual=residual, score=residual / scale if scale else None)
+
+    return (summary.select("link_id", "plate_row", "plate_col", "pct_positive").groupBy("link_id")
+            .applyInPandas(polish, "link_id long, plate_row string, plate_col string, pct_positive double, "
+                                   "residual double, score double"))
+
+
 def well_summary_rollup(summary: DataFrame) -> DataFrame:
     """Totals per link and plate row, per link and plate column, and per plate, with a pooled percentage."""
     rolled = summary.groupingSets(

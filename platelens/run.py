@@ -228,6 +228,11 @@ def sigma_clipped_replicate_mean(spark: SparkSession, folder: str) -> DataFrame:
                                                    _summary_of(c))
 
 
+def comparison_member_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return replicates.comparison_member_outliers(c.comparison_requests, c.jobs, c.job_files, _profile(c), _summary_of(c))
+
+
 def replicate_correlation(spark: SparkSession, folder: str) -> DataFrame:
     c = _catalog(spark, folder)
     return replicates.replicate_correlation(c.comparison_requests, c.jobs, c.job_files, _profile(c), _summary_of(c))
@@ -239,6 +244,14 @@ def heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
     return quality.heatmap_cells(well_summary(spark, folder))
 
 
+def heatmap_figures(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.heatmap_figures(annotate_wells(spark, folder), compare_experiments(spark, folder))
+
+
+def plate_position_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.plate_position_scores(well_summary(spark, folder))
+
+
 def well_summary_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return quality.well_summary_rollup(well_summary(spark, folder))
 

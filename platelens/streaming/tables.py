@@ -1,10 +1,9 @@
-"""Versioned result tables written from streaming micro-batches.
+"""Result tables kept current by streaming micro-batches.
 
-Each micro-batch writes a complete new version ``<table>/v=<batch id>.<attempt>``:
-the previous complete version with the updated keys replaced. A batch that is
-re-run after a failure has the same id and input, so any complete attempt of
-it holds the same rows and the table is exactly-once; nothing is overwritten
-or deleted. Readers take a complete attempt of the highest batch id.
+Each micro-batch appends only its updated rows, as ``<table>/v=<batch id>.<attempt>``,
+and readers take the newest row of every key. A batch that is re-run after a
+failure has the same id and input, so any complete attempt of it holds the
+same rows and the table is exactly-once; nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -13,12 +12,13 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platelens.sources import storage
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    """Complete versions as ``(batch id, folder)``, oldest first."""
+def updates(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Complete updates as ``(batch id, folder)``, oldest first."""
     found = []
     for name in storage.child_dirs(spark, table_dir):
         number = name[2:].split(".", 1)[0]
@@ -27,18 +27,19 @@ def versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    v = versions(spark, table_dir)
-    return spark.read.parquet(v[-1][1]) if v else None
+def append_update(table_dir: str, batch_id: int, rows: DataFrame) -> None:
+    """Write the rows that micro-batch ``batch_id`` has updated, one per key."""
+    rows.write.parquet(f"{table_dir}/v={batch_id}.{uuid.uuid4().hex[:12]}")
 
 
-def merge_version(spark: SparkSession, table_dir: str, batch_id: int, updates: DataFrame, keys: Sequence[str]) -> str:
-    """Write version ``batch_id``: the latest earlier version with rows of updated keys replaced."""
-    earlier = [folder for number, folder in versions(spark, table_dir) if number < batch_id]
-    rows = updates
-    if earlier:
-        previous = spark.read.parquet(earlier[-1])
-        rows = previous.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    target = f"{table_dir}/v={batch_id}.{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(target)
-    return target
+def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame | None:
+    """The newest row of every key, or nothing before the first update."""
+    folders = dict(updates(spark, table_dir))  # one complete attempt per batch
+    if not folders:
+        return None
+    rows = spark.read.parquet(*folders.values())
+    batch = F.regexp_extract("_metadata.file_path", r"/v=([0-9]+)\.[0-9a-f]+/[^/]*$", 1).cast("long")
+    others = [c for c in rows.columns if c not in keys]
+    return (rows.select("*", batch.alias("_batch")).groupBy(*keys)
+            .agg(F.max_by(F.struct(*others), "_batch").alias("_newest"))
+            .select(*keys, "_newest.*").select(*rows.columns))

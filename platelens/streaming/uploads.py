@@ -7,8 +7,8 @@ kind, whether it fits the row grammar apart from the channel count, and its
 field count) and aggregates per upload and feature with a count and the
 lowest line number. That state is small per upload whatever the file size.
 After each micro-batch the verdicts of the uploads it touched are recomputed
-from the aggregate table and merged into the verdict table; both are
-versioned tables written once per micro-batch.
+from the aggregate table and appended to the verdict table; readers take the
+newest row of every key from both.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def verdicts_from_features(features: DataFrame) -> DataFrame:
 
 def validate_uploads_stream(spark: SparkSession, uploads_source: str, uploads_schema: StructType,
                             lines_source: str, lines_schema: StructType, checkpoint_dir: str, table_dir: str,
-                            state_store: str | None = None) -> DataFrame:
+                            state_store: str | None = "rocksdb") -> DataFrame:
     """Process all available upload records and lines; return the verdict table after the run."""
     use_state_store(spark, state_store)
     records = (spark.readStream.schema(uploads_schema).parquet(uploads_source)
@@ -74,16 +74,16 @@ def validate_uploads_stream(spark: SparkSession, uploads_source: str, uploads_sc
     features_dir, verdict_dir = f"{table_dir}/features", f"{table_dir}/verdicts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        written = tables.merge_version(spark, features_dir, batch_id, batch, FEATURE_KEYS)
+        tables.append_update(features_dir, batch_id, batch)
         touched = batch.select("upload_id").distinct()
-        current = spark.read.parquet(written)
+        current = tables.read_latest(spark, features_dir, FEATURE_KEYS)
         fresh = verdicts_from_features(current.join(touched, "upload_id", "left_semi"))
-        tables.merge_version(spark, verdict_dir, batch_id, fresh, ["upload_id"])
+        tables.append_update(verdict_dir, batch_id, fresh)
 
     query = (features.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
              .foreachBatch(merge).trigger(availableNow=True).start())
     query.awaitTermination()
-    result = tables.read_latest(spark, verdict_dir)
+    result = tables.read_latest(spark, verdict_dir, ["upload_id"])
     if result is None:
         return spark.createDataFrame([], ", ".join(
             ["upload_id long", "valid boolean", "n_data_lines long", "n_bad_lines long", "first_bad_line long"]))

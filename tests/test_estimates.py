@@ -112,10 +112,33 @@ def test_sigma_clipping_matches_loop(spark):
         req = spark.createDataFrame(requests, "comparison_id long, position int, job_id long")
         pct_df = spark.createDataFrame(pct, "link_id long, plate_row string, plate_col string, pct_positive double")
         profile = wells.plate_profile(cells(spark, cell_rows))
-        out = replicates.sigma_clipped_replicate_mean(
-            req, jobs, job_files, profile, lambda l: pct_df.join(l.select("link_id"), "link_id", "left_semi")).first()
+        summary_of = lambda l: pct_df.join(l.select("link_id"), "link_id", "left_semi")
+        out = replicates.sigma_clipped_replicate_mean(req, jobs, job_files, profile, summary_of).first()
         n_kept, rounds, mean = brute_clip(values)
         assert (out.n_kept, out.rounds) == (n_kept, rounds) and math.isclose(out.clipped_mean, mean)
+        members = replicates.comparison_member_outliers(req, jobs, job_files, profile, summary_of).collect()
+        assert len(members) == len(values) and {r.n_wells for r in members} == {1}
+        assert sum(r.n_dropped for r in members) == len(values) - n_kept
+        if values[-1] == 50.0:
+            assert [r.link_id for r in members if r.n_dropped] == [100 + len(values) - 1]
+
+
+def test_join_of_many_groups_deals_one_group_to_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from platelens.functions.joins import join_groups
+    rows = spark.range(0, 10_000, 1, 4).select((F.col("id") % 100 == 0).cast("int").alias("g"), "id")
+    groups = spark.createDataFrame([(0, "most"), (1, "few")], "g int, name string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = join_groups(rows, groups, ["g"], max_rows=1)
+        assert salted.where("name = 'most'").select(F.spark_partition_id()).distinct().count() > 1
+        assert salted.columns == ["g", "id", "name"]
+        assert sorted(salted.collect()) == sorted(join_groups(rows, groups, ["g"]).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_exact_median_on_skewed_group(spark):

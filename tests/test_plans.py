@@ -3,6 +3,9 @@
 import re
 
 from platelens import run
+from platelens.functions import joins
+from platelens.functions.joins import materialize
+from platelens.operators import replicates
 
 
 def executed_plan(df) -> str:
@@ -15,15 +18,23 @@ def cell_scans(plan: str) -> int:
 
 
 def test_well_summary_reads_cells_without_python(spark, data_root):
-    # Lines that occur once stream through a broadcast anti-join; rows of repeated keys are read apart.
     plan = executed_plan(run.well_summary(spark, str(data_root / "sf0.001")))
-    assert cell_scans(plan) <= 2
+    assert cell_scans(plan) == 1
     assert not re.search("EvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
 
 
-def test_comparison_reads_cells_once_for_all_branches(spark, data_root):
+def test_comparison_reads_cells_at_most_twice(spark, data_root, monkeypatch):
+    written = []
+
+    def count_then_write(df):
+        written.append(cell_scans(df._jdf.queryExecution().executedPlan().toString()))
+        return materialize(df)
+
+    for module in (run, replicates, joins):
+        monkeypatch.setattr(module, "materialize", count_then_write)
+    # Reads made while the plan is built count as well.
     plan = executed_plan(run.compare_experiments(spark, str(data_root / "sf0.001")))
-    assert cell_scans(plan) <= 2
+    assert written and sum(written) + cell_scans(plan) <= 2
 
 
 def test_threshold_gate_pushes_filters_to_scan(spark, data_root):
