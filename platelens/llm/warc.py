@@ -79,28 +79,37 @@ def _header(lines: bytes) -> dict[str, str]:
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict[str, str], bytes, bytes]]:
-    """Put records together again from pieces split at ``BREAK``: archive, header, header bytes and block."""
-    archive, head, parts, size, missing = None, None, [], 0, 0
+    """Put records together again from pieces split at ``BREAK``: archive, header, header bytes and block.
+
+    A block is as long as its Content-Length says, wherever the pieces were split; what follows its separator
+    begins the next record.
+    """
+    archive, head, parts, size, whole = None, None, [], 0, 0
     gap = BREAK.encode()
     for batch in batches:
         for file, piece in zip(batch.column("archive").to_pylist(), batch.column("piece").to_pylist(), strict=True):
             if file != archive:
                 if head is not None:
                     raise ValueError(f"{archive} ends inside a record")
-                archive = file
-            if head is None:
-                if piece.strip():
-                    head, parts, size = piece.lstrip(), [], -len(gap)
+                archive, parts, size = file, [], 0
+            parts += piece, gap
+            size += len(piece) + len(gap)
+            while head is None or size >= whole:
+                data = b"".join(parts)
+                if head is None:
+                    head, _, rest = data.lstrip().partition(gap)
+                    if not head:
+                        head, parts, size = None, [], 0
+                        break
                     fields = _header(head)
-                    missing = int(fields["content-length"])
-                continue
-            parts.append(piece)
-            size += len(gap) + len(piece)
-            if size > missing:
-                raise ValueError(f"{archive} has a record longer than its Content-Length")
-            if size == missing:
-                yield archive, fields, head, gap.join(parts)
-                head = None
+                    whole = int(fields["content-length"]) + len(gap)
+                else:
+                    block, rest = data[:whole - len(gap)], data[whole:]
+                    if data[len(block):whole] != gap:
+                        raise ValueError(f"{archive} has a record longer than its Content-Length")
+                    yield archive, fields, head, block
+                    head = None
+                parts, size = [rest], len(rest)
     if head is not None:
         raise ValueError(f"{archive} ends inside a record")
 

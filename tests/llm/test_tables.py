@@ -1,8 +1,11 @@
 """Operators on conversations, URLs, vectors, archives and whole corpora."""
 
+import gzip
+import os
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from platelens.llm.chat import ChatTemplate, format_conversations, read_back
@@ -78,7 +81,8 @@ def test_neighbours_are_exact_and_found(spark):
 
 
 def test_archives_keep_every_payload(spark, scratch_dir):
-    html = ["<p>é</p>", "", None, "a\r\n\r\nb", "\r\n\r\n", "WARC/1.1\r\nContent-Length: 5\r\n\r\n", "x\0" * 30_000, "<p>é</p>"]
+    html = ["<p>é</p>", "", None, "a\r\n\r\nb", "\r\n\r\n", "WARC/1.1\r\nContent-Length: 5\r\n\r\n", "x\0" * 30_000, "<p>é</p>",
+            "one\r\n", "three\r\n\r\n\r\n", "half\r", "\r\n"]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a/{i}\r\nX: y", h) for i, h in enumerate(html)],
                                   "page_id long, url string, html string")
     archive_pages(pages.repartition(3), f"{scratch_dir}/whole")
@@ -86,13 +90,31 @@ def test_archives_keep_every_payload(spark, scratch_dir):
     number = lambda record_id: int(record_id.strip("<>").rpartition(":")[2])
     records = {number(r.record_id): r for r in read_archives(spark, f"{scratch_dir}/records/archives").collect()}
     assert {i: (r.record_type, r.refers_to and number(r.refers_to)) for i, r in records.items()} == {
-        i: {2: ("revisit", 1), 7: ("revisit", 0)}.get(i, ("response", None)) for i in range(8)}
+        i: {2: ("revisit", 1), 7: ("revisit", 0)}.get(i, ("response", None)) for i in range(len(html))}
     assert all(r.payload_bytes == len((html[i] or "").encode()) for i, r in records.items())
     assert all(bytes(r.payload).decode() == html[i] for i, r in records.items() if r.record_type == "response")
     one = fetch_records(spark, f"{scratch_dir}/records", index.where("record_id like '%:6>'")).collect()
     assert [bytes(r.payload).decode() for r in one] == [html[6]]
 
 
+def test_archives_are_cut_by_content_length(spark, scratch_dir):
+    # Made up for the test: an archive as other programs write it, with a block that ends in one line break.
+    record = lambda kind, block, length: (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{kind}>\r\n"
+                                          f"Content-Length: {length}\r\n\r\n{block}\r\n\r\n").encode()
+    info, page = "software: x\r\nformat: WARC\r\n", "HTTP/1.1 200 OK\r\n\r\n<p>\r\n"
+    for name, length in (("whole", len(page)), ("short", len(page) - 1), ("long", len(page) + 1)):
+        os.mkdir(f"{scratch_dir}/{name}")
+        with gzip.open(f"{scratch_dir}/{name}/a.warc.gz", "wb") as file:
+            file.write(record("warcinfo", info, len(info)) + record("response", page, length))
+    index = normalise_archives(spark, f"{scratch_dir}/whole", f"{scratch_dir}/records")
+    assert [r.record_type for r in index.orderBy("record_no").collect()] == ["warcinfo", "response"]
+    records = {r.record_type: r for r in read_archives(spark, f"{scratch_dir}/records/archives").collect()}
+    assert bytes(records["response"].payload) == b"<p>\r\n"
+    for name in ("short", "long"):
+        with pytest.raises(Exception, match="a.warc.gz (has a record longer|ends inside a record)"):
+            read_archives(spark, f"{scratch_dir}/{name}").collect()
+
+
 def test_mix_keeps_all_documents_and_the_repeat_limit(spark):
     rows = [(i, "big", "w " * 50) for i in range(3000)] + [(5000 + i, "small", "w " * 50) for i in range(300)]
     rows += [(9000, "small", None), (9001, "small", "")] + [(9100 + i, None, "w " * 50) for i in range(300)]
