@@ -1,4 +1,4 @@
-"""Find licence notices: a trained paragraph classifier proposes a family, its templates confirm it."""
+"""Find licence notices: around each licence's name, a trained classifier judges the words and templates confirm them."""
 
 from __future__ import annotations
 
@@ -30,26 +30,39 @@ TEMPLATES = {
     "gpl": ["This work is licensed under the GNU General Public License, version 3",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
             "by the Free Software Foundation"],
-    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3"],
+    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+             "published by the Free Software Foundation"],
     "mit": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 UNKNOWN = "unknown"
-# Every template has one of these, so a paragraph without any cannot be confirmed.
+# Words that a notice of each family is looked for around. Where several fit, the first counts.
+NAMES = {
+    "apache": "apache", "bsd": "bsd|redistribution",
+    "cc-by-nc": "(?:cc|creative commons|attribution)(?: by| attribution)* (?:nc|non ?commercial)",
+    "cc-by-sa": "(?:cc|creative commons|attribution)(?: by| attribution)* (?:sa|share ?alike)",
+    "cc-by": "(?:cc|creative commons|attribution)(?: by| attribution)*",
+    "lgpl": "(?:gnu )?(?:lesser|library) general(?: public)?", "gpl": "gnu(?: general)?(?: public)?|general public",
+    "mit": "mit|granted", "mpl": "mozilla",
+}
+# Every template has one of these, so a text without any has no notice.
 CUES = (b"licen", b"redistribution", b"permission")
 FEATURES = 2048
 # Ordinary paragraphs that the unknown class is learned from.
 SAMPLE_DOCUMENTS = 500
 VARIANTS = 40
-# Paragraphs longer than this are looked at in overlapping stretches.
-STRETCH_WORDS = 80
+# How far from its name the words of a notice may stand.
+REACH_WORDS = 40
 # Share of a template's words that must occur, and of known notices that may fall below the probability chosen.
 TEMPLATE_OVERLAP = 0.8
 MISSED_NOTICES = 0.01
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+# Over words joined by single spaces, with one group per family.
+NAME = re.compile(f"(?<![^ ])(?:{'|'.join(f'({name})' for name in NAMES.values())})(?![^ ])".encode())
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -117,20 +130,49 @@ class LicenceModel:
     def _like_any(self, words: list[bytes]) -> bool:
         return any(self.overlap(words, name) >= TEMPLATE_OVERLAP for name in self.templates)
 
-    def classify(self, paragraph: bytes) -> tuple[str, float] | None:
-        """Family and probability of a licence notice, or None."""
-        words, best = words_of(paragraph), None
-        for start in range(0, max(1, len(words) - STRETCH_WORDS // 2), STRETCH_WORDS // 2):
-            part = words[start:start + STRETCH_WORDS]
-            at = features(part)
-            chance = self._softmax(self.weights[at].sum(0) / np.sqrt(max(1, len(at))) + self.bias)
-            top = int(chance[:-1].argmax())
-            name = self.names[top]
-            if chance[top] >= self.least and self.overlap(part, name) >= TEMPLATE_OVERLAP and (
-                    best is None or chance[top] > best[1]):
-                best = name, float(chance[top])
+    def _chance(self, words: list[bytes], name: str) -> float:
+        at = features(words)
+        chance = self._softmax(self.weights[at].sum(0) / np.sqrt(max(1, len(at))) + self.bias)
+        return float(chance[self.names.index(name)])
+
+    def judge(self, words: list[bytes], start: int, end: int, name: str) -> float:
+        """Probability of a notice around the name at ``words[start:end]``, 0 if no template confirms it.
+
+        Of the stretches that hold enough of a template's words, the likeliest counts.
+        """
+        best = 0.0
+        for template in self.templates[name]:
+            wanted, nearest = set(template), {}
+            for i, word in enumerate(words):
+                far = max(start - i, i - end + 1, 0)
+                if word in wanted and (word not in nearest or far < nearest[word][0]):
+                    nearest[word] = far, i
+            if sum(w in nearest for w in template) < TEMPLATE_OVERLAP * len(template):
+                continue
+            first, last, held = start, end, 0
+            for word, (_, i) in sorted(nearest.items(), key=lambda item: item[1]):
+                first, last, held = min(first, i), max(last, i + 1), held + template.count(word)
+                if held >= TEMPLATE_OVERLAP * len(template):
+                    best = max(best, self._chance(words[first:last], name))
         return best
 
+    def notices(self, text: bytes) -> list[tuple[int, str, float]]:
+        """Line, family and probability of every licence notice; the line is the one with the licence's name."""
+        words, lines = [], []
+        for i, line in enumerate(text.split(b"\n")):
+            found = words_of(line)
+            words += found
+            lines += [i] * len(found)
+        joined, best, at, seen = b" ".join(words), {}, 0, 0
+        for match in NAME.finditer(joined):
+            at, seen = at + joined.count(b" ", seen, match.start()), match.start()
+            end, low = at + match[0].count(b" ") + 1, max(0, at - REACH_WORDS)
+            name = list(NAMES)[match.lastindex - 1]
+            chance = self.judge(words[low:end + REACH_WORDS], at - low, end - low, name)
+            if chance >= self.least:
+                best[lines[at], name] = max(chance, best.get((lines[at], name), 0.0))
+        return [(line, name, chance) for (line, name), chance in best.items()]
+
 
 def fit_licence_model(documents: DataFrame) -> LicenceModel:
     """Learn what ordinary paragraphs look like from at most ``SAMPLE_DOCUMENTS`` documents."""
@@ -140,7 +182,10 @@ def fit_licence_model(documents: DataFrame) -> LicenceModel:
 
 
 def licence_notices(text: Column, model: LicenceModel) -> Column:
-    """``paragraph, family, probability`` of every licence notice in a text; paragraphs are its lines, from 0."""
+    """``paragraph, family, probability`` of every licence notice in a text.
+
+    Notices may run over several lines; ``paragraph`` is the line, from 0, in which the licence is named.
+    """
     kind = StructType([StructField("paragraph", IntegerType()), StructField("family", StringType()),
                        StructField("probability", DoubleType())])
 
@@ -148,13 +193,9 @@ def licence_notices(text: Column, model: LicenceModel) -> Column:
     def find(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.cast(pa.binary()).to_pylist():
-            found, low = [], (text or b"").lower()
-            if any(cue in low for cue in CUES):
-                for i, line in enumerate(low.split(b"\n")):
-                    hit = model.classify(line) if any(cue in line for cue in CUES) else None
-                    if hit:
-                        found.append({"paragraph": i, "family": hit[0], "probability": hit[1]})
-            out.append(found)
+            low = (text or b"").lower()
+            found = model.notices(low) if any(cue in low for cue in CUES) else []
+            out.append([{"paragraph": i, "family": name, "probability": chance} for i, name, chance in found])
         return pa.array(out, pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()),
                                                  ("probability", pa.float64())])))
 

@@ -138,3 +138,22 @@ def test_licence_notices_are_told_from_other_paragraphs(spark):
     assert {i: x for i, x in found.items() if x} == {0: ["mit"], 1: ["apache"], 2: ["cc-by-nc"]}
     assert len(found) == len(texts)
 
+
+
+def test_licence_notices_may_run_over_several_lines(spark):
+    rng = random.Random(4)
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+               'of this software and associated documentation files (the "Software"), to deal',
+        "bsd": "Redistribution and use in source and binary forms, with or without\n"
+               "modification, are permitted provided that the following conditions are met:",
+        "gpl": "# This program is free software: you can redistribute it and/or modify\n"
+               "# it under the terms of the GNU General Public License as published by\n"
+               "# the Free Software Foundation, either version 3 of the License, or",
+        "lgpl": "modify it under the terms of the GNU Lesser General Public\n"
+                "License as published by the Free Software Foundation; you can redistribute it and/or",
+    }
+    docs = spark.createDataFrame([(name, f"{sentence(rng, 40)}\n\n{text}\n\n{sentence(rng, 20)}")
+                                  for name, text in notices.items()], "doc_id string, text string")
+    found = {r.doc_id: (r.licences, [n.paragraph for n in r.notices]) for r in scan_licences(docs).collect()}
+    assert found == {"mit": (["mit"], [2]), "bsd": (["bsd"], [2]), "gpl": (["gpl"], [3]), "lgpl": (["lgpl"], [2])}
