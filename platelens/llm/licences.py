@@ -27,13 +27,14 @@ TEMPLATES = {
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3",
+    "gpl": ["Licensed under the GNU General Public License, version 3",
+            "This work is licensed under the GNU General Public License, version 3",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
             "by the Free Software Foundation"],
     "lgpl": ["Licensed under the GNU Lesser General Public License, version 3",
              "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
              "published by the Free Software Foundation"],
-    "mit": ["Released under the MIT License",
+    "mit": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
@@ -61,12 +62,14 @@ TEMPLATE_OVERLAP = 0.8
 MISSED_NOTICES = 0.01
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-# Over words joined by single spaces, with one group per family.
-NAME = re.compile(f"(?<![^ ])(?:{'|'.join(f'({name})' for name in NAMES.values())})(?![^ ])".encode())
+PLURAL = re.compile(rb"\blicen[cs]es?\b")
+# Over words joined by single spaces, with one group per family and one for what belongs to the name.
+NAME = re.compile((f"(?<![^ ])(?:{'|'.join(f'({name})' for name in NAMES.values())})"
+                   "((?: (?:public|software|style|license|version|v|international|v?[0-9]+))*)(?![^ ])").encode())
 
 
 def words_of(text: bytes) -> list[bytes]:
-    return WORD.findall(text.lower())
+    return WORD.findall(PLURAL.sub(b"license", text.lower()))
 
 
 def features(words: list[bytes]) -> np.ndarray:
@@ -163,14 +166,23 @@ class LicenceModel:
             found = words_of(line)
             words += found
             lines += [i] * len(found)
-        joined, best, at, seen = b" ".join(words), {}, 0, 0
+        joined, names, at, seen = b" ".join(words), [], 0, 0
+        named = [False] * len(words)
         for match in NAME.finditer(joined):
             at, seen = at + joined.count(b" ", seen, match.start()), match.start()
-            end, low = at + match[0].count(b" ") + 1, max(0, at - REACH_WORDS)
-            name = list(NAMES)[match.lastindex - 1]
-            chance = self.judge(words[low:end + REACH_WORDS], at - low, end - low, name)
+            end = at + match[0].count(b" ") + 1
+            names.append((at, end, next(name for name, group in zip(NAMES, match.groups(), strict=False) if group)))
+            # "The A and B licenses" share that word.
+            named[at:end] = [word != b"license" for word in words[at:end]]
+        best = {}
+        for start, end, name in names:
+            # One sentence may offer several licences: each is judged without the others' names.
+            own = [i for i in range(max(0, start - REACH_WORDS), min(len(words), end + REACH_WORDS))
+                   if start <= i < end or not named[i]]
+            at = own.index(start)
+            chance = self.judge([words[i] for i in own], at, at + end - start, name)
             if chance >= self.least:
-                best[lines[at], name] = max(chance, best.get((lines[at], name), 0.0))
+                best[lines[start], name] = max(chance, best.get((lines[start], name), 0.0))
         return [(line, name, chance) for (line, name), chance in best.items()]
 
 

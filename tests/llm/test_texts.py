@@ -157,3 +157,20 @@ def test_licence_notices_may_run_over_several_lines(spark):
                                   for name, text in notices.items()], "doc_id string, text string")
     found = {r.doc_id: (r.licences, [n.paragraph for n in r.notices]) for r in scan_licences(docs).collect()}
     assert found == {"mit": (["mit"], [2]), "bsd": (["bsd"], [2]), "gpl": (["gpl"], [3]), "lgpl": (["lgpl"], [2])}
+
+
+def test_every_licence_of_a_line_is_named(spark):
+    rng = random.Random(4)
+    far = sentence(rng, 150)
+    texts = {
+        "Licensed under the Apache License, Version 2.0 or the MIT License, at your option.": ["apache", "mit"],
+        "Licensed under the MIT and Apache 2.0 licenses.": ["apache", "mit"],
+        "Released under the MIT License or the GNU General Public License, version 3.": ["gpl", "mit"],
+        f"{far} Released under the MIT License. {far} Licensed under CC BY-NC 4.0. {far}": ["cc-by-nc", "mit"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
+        "Licensed under the GNU Lesser General Public License, version 3": ["lgpl"],
+    }
+    docs = spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")
+    found = scan_licences(docs).collect()
+    assert {r.doc_id: r.licences for r in found} == texts
+    assert all({n.paragraph for n in r.notices} == {0} for r in found)
