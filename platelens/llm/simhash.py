@@ -220,16 +220,26 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(documents: DataFrame, max_bits: int = MAX_DIFFERING_BITS) -> DataFrame:
     """``documents`` with only the smallest id of each near-duplicate component; all columns are kept.
 
-    Rows repeated under one id count as one document, of which one row stays.
-    Rows without an id cannot be named as copies and all stay.
+    Rows repeated under one id count as one document, of which one row stays,
+    if their texts are near duplicates; other texts under the same id are
+    documents of their own. Rows without an id cannot be named as copies and
+    all stay.
     """
-    groups = materialize(near_duplicates(documents, max_bits=max_bits).where("doc_id is not null"))
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = materialize(groups.join(copies, "doc_id", "left_anti").groupBy("doc_id").count().where("count > 1")
-                           .select("doc_id"))
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    groups = materialize(near_duplicates(documents.select(key.alias("key"), "text"), "key", max_bits=max_bits)
+                         .where("doc_id is not null"))
+    named = groups.select(F.col("doc_id.doc_id").alias("id"), "doc_id.digest",
+                          (F.col("doc_id") != F.col("component_id")).alias("copy"))
+    copies = named.where("copy").select("id", "digest").distinct()
+    repeated = materialize(named.where("not copy").groupBy("id", "digest").count().where("count > 1")
+                           .select("id", "digest"))
+
+    def matched(keys: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_within(keys, 16)
+        same = (documents["doc_id"] == keys["id"]) & (F.xxhash64(documents["text"]) == keys["digest"])
+        return documents.join(keys, same, how)
+
     if repeated.isEmpty():
-        return documents.join(broadcast_within(materialize(copies), 8), "doc_id", "left_anti")
-    left_out = broadcast_within(materialize(copies.unionByName(repeated)), 8)
-    return documents.join(left_out, "doc_id", "left_anti").select(documents.columns).unionByName(
-        documents.join(broadcast_within(repeated, 8), "doc_id", "left_semi").select(documents.columns)
-        .dropDuplicates(["doc_id"]))
+        return matched(materialize(copies), "left_anti")
+    return matched(materialize(copies.unionByName(repeated)), "left_anti").unionByName(
+        matched(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

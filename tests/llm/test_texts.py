@@ -4,6 +4,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from platelens.llm.decontaminate import benchmark_hits, is_contaminated
@@ -50,6 +51,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_other_texts_under_one_id_are_kept(spark):
+    rng = random.Random(2)
+    a, b, c, d = (sentence(rng, 200) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (4, d), (None, a), (5, None), (5, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [
+        (1, a), (2, b), (3, c), (3, d), (None, a), (5, None)])
+
+
 def plain_hits(text: str | None, items: dict[int, str]) -> tuple[int, int, list[str]]:
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, named = cut(text), set(), set()
