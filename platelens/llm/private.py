@@ -2,7 +2,7 @@
 
 Patterns propose candidates. Simple labelers vote on each: does its format
 check out, do telling words stand before it, does it stand alone, is its shape
-usual, is it varied enough. Expectation-maximisation over the counts of all
+usual, is it varied enough, is it in a list of known values. Expectation-maximisation over the counts of all
 vote patterns estimates how reliable each labeler is for each kind, and a
 logistic regression learns from the outcome. Spans whose format checks out are
 always kept; the classifier decides about the rest.
@@ -37,8 +37,28 @@ CUES = {
     "email": "mail|contact|write", "ip": r"\bip\b|host|server|address", "card": "card|visa|credit|pay",
     "phone": "phone|tel|call|mobile|fax", "secret": "token|secret|passw|key",
 }
+# Domains of countries and the usual general ones.
+DOMAINS = """
+ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg
+ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi
+gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw
+ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng
+ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn
+so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws
+ye yt za zm zw com org net edu gov mil int info biz name pro aero coop museum jobs mobi travel tel cat asia post app dev
+cloud online site shop store tech blog page xyz club email
+""".split()
+# Known values, by kind: domains, card issuers, country calling codes and how well-known services begin their keys.
+KNOWN = {
+    "email": rf"(?i)\.(?:{'|'.join(DOMAINS)})$",
+    "card": r"^(?:4|5[0-8]|2(?:22[1-9]|2[3-9][0-9]|[3-6][0-9]{2}|7[01][0-9]|720|20[0-4])|3(?:0[0-59]|[4-9])|6)",
+    "phone": r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|21[1-368]|2[2-4][0-9]|25[0-8]|26[0-9]|29[01789]"
+             r"|35[0-9]|37[0-8]|38[0-35-79]|42[013]|50[0-9]|59[0-9]|67[02-9]|68[0-35-9]|69[0-2]|80[08]|85[02356]|87[08]"
+             r"|88[0-368]|96[0-8]|97[0-79]|99[2-68])",
+    "secret": r"[=:]\x20?[\x22']?(?:AKIA|ASIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|sk[-_]|xox[abp]-)",
+}
 CONTEXT_CHARS = 30
-LABELERS = ("format", "cue", "alone", "shape", "varied")
+LABELERS = ("format", "cue", "alone", "shape", "varied", "known")
 ROUNDS = 50
 SPANS = "array<struct<kind:string,start:int,end:int,votes:array<int>>>"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -67,6 +87,14 @@ def _checks_out(kind: str, text: Column) -> Column:
     }[kind]
 
 
+def _known(kind: str, value: Column) -> Column:
+    """The vote of the lists. Few services mark their keys, so that one not listed says nothing."""
+    if kind not in KNOWN:
+        return F.lit(0)
+    value = F.regexp_replace(value, "[^0-9]", "") if kind in ("card", "phone") else value
+    return F.when(value.rlike(KNOWN[kind]), 1).otherwise(0 if kind == "secret" else -1)
+
+
 def _votes(kind: str, value: Column, before: Column, after: Column) -> Column:
     """Each labeler's vote on a match between two texts: 1 for, -1 against, 0 without an opinion."""
     before = F.right(before, F.lit(CONTEXT_CHARS))
@@ -79,7 +107,8 @@ def _votes(kind: str, value: Column, before: Column, after: Column) -> Column:
     alone = ~before.rlike(r"[\p{L}\p{N}]$") & ~after.rlike(r"^[\p{L}\p{N}]")
     varied = F.size(F.array_distinct(F.split(value, ""))) > 4
     said = F.lower(value if kind == "secret" else before).rlike(CUES[kind])
-    return F.array(vote(_checks_out(kind, value)), vote(said, 0), vote(alone), vote(usual), vote(varied))
+    return F.array(vote(_checks_out(kind, value)), vote(said, 0), vote(alone), vote(usual), vote(varied),
+                   _known(kind, value))
 
 
 def _candidates_of(kind: str, text: Column) -> Column:
@@ -158,7 +187,7 @@ def fit_classifier(counts: dict[tuple[str, tuple[int, ...]], int]) -> SpanClassi
     bias, weights = 0.0, [[0.0, 0.0, 0.0] for _ in LABELERS]
     # The format labeler's own cases, so that a corpus without failures still teaches what one means.
     rows = [(votes, real[kind, votes], 1 + math.log(n)) for (kind, votes), n in counts.items()]
-    rows += [((sign, 0, 1, 1, 1), float(sign > 0), 1.0) for sign in (1, -1)]
+    rows += [((sign, 0, 1, 1, 1, 0), float(sign > 0), 1.0) for sign in (1, -1)]
     whole = sum(weight for *_, weight in rows)
     for _ in range(2000):
         step, steps = 0.0, [[0.0, 0.0, 0.0] for _ in LABELERS]

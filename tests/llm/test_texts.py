@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platelens.llm.decontaminate import benchmark_hits, is_contaminated
 from platelens.llm.licences import fit_licence_model, scan_licences
-from platelens.llm.private import find_private, mask_private
+from platelens.llm.private import LABELERS, candidates, find_private, mask_private
 from platelens.llm.quality import quality_model
 from platelens.llm.simhash import keep_one_of_each, near_duplicates
 
@@ -120,6 +120,16 @@ def test_private_data_has_every_exact_format(spark):
     assert mask_private(docs.limit(0)).count() == 0
 
 
+def test_lists_of_known_values_vote(spark):
+    # Made up for the test: no real person, number or credential.
+    texts = {"a@b.com": 1, "a@b.de": 1, "a@b.nosuch": -1, "4111 1111 1111 1111": 1, "1111 1111 1111 1117": -1,
+             "+49 30 1234567": 1, "+999 30 1234567": -1, "10.0.0.1": 0, "token=ghp_Zx81Zx81Zx81": 1, "token=Zx81Zx81Zx81": 0}
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    at = LABELERS.index("known")
+    got = {r.text: r.spans[0].votes[at] for r in docs.select("text", candidates(F.col("text")).alias("spans")).collect()}
+    assert got == texts
+
+
 def test_quality_is_learned_for_documents_not_seen(spark):
     rng = random.Random(3)
     good = [f"{sentence(rng, rng.randrange(20, 200)).capitalize()}." for _ in range(300)]
