@@ -4,12 +4,13 @@ A batch is one save request. Verdicts are computed first for all uploads,
 written once, and the side outputs are derived from that written table, so
 the uploads are hashed and parsed once per run.
 
-New ids are deterministic, so a rerun computes the same rows and its
-anti-joins against the store write nothing new: a new file is the highest
-stored file id plus the first upload id with that content, a job the highest
-job id plus its batch id, a link the highest link id plus its upload id, and
-a new layout the highest layout id plus its batch id. Contents and layouts
-that an earlier run has stored are used again. Cell rows are written first and the catalog rows (files, layouts, jobs, links) after them.
+The store keeps a map from content hash, save request and upload to the ids
+handed out for them. It is written before any table, so a run that was cut
+short or is repeated finds the same ids, and its anti-joins against the store
+write nothing new, however the catalog has grown in between. Contents and
+layouts that an earlier run has stored are used again. Cell rows are written
+first and the catalog rows (files, layouts, jobs, links) after them. One run at
+a time may write to a store.
 """
 
 from __future__ import annotations
@@ -73,9 +74,30 @@ def ingest_verdicts(uploads: DataFrame, upload_lines: DataFrame, stored_files: D
                          reason.alias("reason"))
 
 
-def _max_id(df: DataFrame, column: str) -> "F.Column":
-    """The table's highest id as a scalar subquery (0 for an empty table)."""
-    return F.coalesce(df.select(F.max(column)).scalar(), F.lit(0)).cast("long")
+def hand_out_ids(spark: SparkSession, wanted: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
+    """Give every ``kind, key`` of ``wanted`` an id for good and return the map kept at ``path``: ``kind, key, id``.
+
+    Keys that the map holds keep their id. A new one gets its ``number`` (a
+    positive one, unique per kind) on top of the highest id of its kind in the map and in
+    ``catalog`` (``kind, id``), so ids are never given twice and no table has to
+    be numbered in one task.
+    """
+    known = None
+    if storage.exists(spark, f"{path}/_SUCCESS"):
+        known = spark.read.parquet(path)
+        wanted = wanted.join(known, ["kind", "key"], "left_anti")
+        catalog = catalog.unionByName(known.select("kind", "id"))
+    highest = catalog.groupBy("kind").agg(F.max("id").alias("_highest"))  # one row per kind
+    new = wanted.join(F.broadcast(highest), "kind", "left").select(
+        "kind", "key", (F.coalesce("_highest", F.lit(0)) + F.col("number")).cast("long").alias("id"))
+    if known is None or not wanted.isEmpty():
+        new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _ids(handed_out: DataFrame, kind: str, key: str, key_type: str, name: str) -> DataFrame:
+    """The ids of one kind as columns ``key`` and ``name``."""
+    return handed_out.where(F.col("kind") == kind).select(F.col("key").cast(key_type).alias(key), F.col("id").alias(name))
 
 
 def _stored(spark: SparkSession, path: str, like: DataFrame, columns: list[str]) -> DataFrame:
@@ -127,18 +149,29 @@ def ingest_experiments(spark: SparkSession, uploads: DataFrame, upload_lines: Da
     # Files: one per new content hash, defined by the first upload carrying it.
     new_files = (accepted.where(F.col("duplicate_of").isNull())
                  .groupBy("sha256").agg(F.min(F.struct("upload_id", "owner_id", "received_at", "channels")).alias("_f")))
-    base_file = _max_id(stored_files, "file_id")
-    files = new_files.select(
-        (base_file + F.col("_f.upload_id")).alias("file_id"), F.col("_f.owner_id").alias("owner_id"),
+
+    def wanted(kind: str, key: str, number: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("key"), F.col(number).alias("number"))
+
+    def taken(kind: str, key: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), F.col(key).cast("long").alias("id"))
+
+    requests = accepted.select("batch_id").distinct()
+    handed_out = hand_out_ids(
+        spark,
+        wanted("file", "sha256", "_f.upload_id", new_files).unionByName(wanted("link", "upload_id", "upload_id", accepted))
+        .unionByName(wanted("job", "batch_id", "batch_id", requests))
+        .unionByName(wanted("layout", "batch_id", "batch_id", requests)),
+        taken("file", "file_id", stored_files).unionByName(taken("link", "link_id", job_files))
+        .unionByName(taken("job", "job_id", jobs)).unionByName(taken("layout", "layout_id", layouts)),
+        f"{store_dir}/ids")
+    files = new_files.join(_ids(handed_out, "file", "sha256", "string", "file_id"), "sha256").select(
+        "file_id", F.col("_f.owner_id").alias("owner_id"),
         F.concat(F.lit("uploads/"), F.col("_f.owner_id").cast("string"), F.lit("/"), F.substring("sha256", 1, 16),
                  F.lit(".csv")).alias("path"),
         F.lit(None).cast("long").alias("size_bytes"), "sha256",
         F.transform(F.col("_f.channels"), F.upper).alias("channels"), F.col("_f.received_at").alias("stored_at"),
         F.col("_f.upload_id").alias("_source"))
-    earlier = (_stored(spark, f"{store_dir}/stored_files", stored_files, ["sha256", "file_id"])
-               .groupBy("sha256").agg(F.min("file_id").alias("_earlier")))
-    files = (files.join(earlier, "sha256", "left").withColumn("file_id", F.coalesce("_earlier", "file_id"))
-             .drop("_earlier"))
     sizes = all_sizes.select("upload_id", F.col("size_bytes").alias("_size"))
     files = (files.join(sizes, files["_source"] == sizes["upload_id"])
              .withColumn("size_bytes", F.col("_size")).drop("_size", "upload_id"))
@@ -168,29 +201,28 @@ def ingest_experiments(spark: SparkSession, uploads: DataFrame, upload_lines: Da
     known = [c for c in layouts.columns if c != "created_at"]
     found = dedupe_layouts(uploads, layouts.select(known).unionByName(
         _stored(spark, f"{store_dir}/layouts", layouts, known))).withColumnRenamed("layout_id", "_found")
-    base_layout = _max_id(layouts, "layout_id")
     with_layout = (batch.join(found, "upload_id", "left")
-                   .withColumn("layout_id", F.when(F.col("row_labels").isNotNull(),
-                                                   F.coalesce("_found", base_layout + F.col("batch_id")))))
+                   .join(_ids(handed_out, "layout", "batch_id", "long", "_new"), "batch_id")
+                   .withColumn("layout_id", F.when(F.col("row_labels").isNotNull(), F.coalesce("_found", "_new")))
+                   .drop("_new"))
     new_layouts = with_layout.where(F.col("row_labels").isNotNull() & F.col("_found").isNull()).select(
         "layout_id", "owner_id", F.coalesce("layout_name", F.concat("job_name", F.lit("_annotation"))).alias("name"),
         F.coalesce("layout_public", F.lit(False)).alias("public"), F.lit(False).alias("keep_when_unused"),
         F.size("row_labels").cast("int").alias("row_count"), F.size("col_labels").cast("int").alias("col_count"),
         "row_labels", "col_labels", "well_labels", "created_at")
     # Equal new layouts of several batches become the first one that each owner may use.
-    wanted = (with_layout.join(new_layouts.select("layout_id", "name"), "layout_id").drop("layout_name")
-              .withColumnRenamed("name", "layout_name"))
-    shared = dedupe_layouts(wanted, new_layouts).withColumnRenamed("layout_id", "_shared")
+    labelled = (with_layout.join(new_layouts.select("layout_id", "name"), "layout_id").drop("layout_name")
+                .withColumnRenamed("name", "layout_name"))
+    shared = dedupe_layouts(labelled, new_layouts).withColumnRenamed("layout_id", "_shared")
     with_layout = (with_layout.join(shared, "upload_id", "left")
                    .withColumn("layout_id", F.coalesce("_shared", "layout_id")).drop("_shared"))
     new_layouts = new_layouts.join(with_layout.select("layout_id"), "layout_id", "left_semi")
-    base_job = _max_id(jobs, "job_id")
-    new_jobs = with_layout.select((base_job + F.col("batch_id")).alias("job_id"), "owner_id",
-                                  F.col("job_name").alias("name"), "layout_id", "created_at", "batch_id")
-    base_link = _max_id(job_files, "link_id")
+    new_jobs = with_layout.join(_ids(handed_out, "job", "batch_id", "long", "job_id"), "batch_id").select(
+        "job_id", "owner_id", F.col("job_name").alias("name"), "layout_id", "created_at", "batch_id")
     file_of = files.select(F.col("file_id").alias("_new_file"), "sha256")
     new_links = (accepted.join(file_of, "sha256", "left").join(new_jobs.select("job_id", "batch_id"), "batch_id")
-                 .select((base_link + F.col("upload_id")).alias("link_id"), "job_id",
+                 .join(_ids(handed_out, "link", "upload_id", "long", "link_id"), "upload_id")
+                 .select("link_id", "job_id",
                          F.coalesce("duplicate_of", "_new_file").alias("file_id"), "owner_id",
                          F.col("file_name").alias("original_file_name"),
                          _stored_thresholds(F.col("thresholds"), F.coalesce("channels", F.array().cast("array<string>")))

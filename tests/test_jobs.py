@@ -74,13 +74,47 @@ def test_ingest_keeps_new_channels_and_reuses_contents_and_layouts(spark, data_r
     ingest_all(save_request(5, 5), save_request(6, 6, header="Well,Site,Cell,SOX2"))
     read = lambda name: spark.read.option("mergeSchema", True).parquet(f"{scratch_dir}/{name}")
     assert sorted(r.oct4 for r in read("cell_data").where("file_id = 10").collect()) == [2.0, 7.5]
-    assert sorted(r.sox2 for r in read("cell_data").where("file_id = 6").collect()) == [2.0, 7.5]
-    assert {r.link_id: r.file_id for r in read("job_files").collect()} == {10: 10, 11: 10, 12: 10, 5: 10, 6: 6}
+    # New ids follow the highest ones handed out before: file 10, link and job 12.
+    assert sorted(r.sox2 for r in read("cell_data").where("file_id = 16").collect()) == [2.0, 7.5]
+    assert {r.link_id: r.file_id for r in read("job_files").collect()} == {10: 10, 11: 10, 12: 10, 17: 10, 18: 16}
     # The second owner may not use the first one's private layout.
-    assert {r.job_id: r.layout_id for r in read("jobs").collect()} == {10: 10, 11: 10, 12: 12, 5: 10, 6: 10}
+    assert {r.job_id: r.layout_id for r in read("jobs").collect()} == {10: 10, 11: 10, 12: 12, 17: 10, 18: 10}
     assert sorted(r.layout_id for r in read("layouts").collect()) == [10, 12]
 
 
+def test_ingest_ids_stay_apart_when_the_catalog_grows(spark, data_root, scratch_dir):
+    t = tables(spark, data_root, "sf0.001")
+    names = t["uploads"].schema.names
+    catalog = {k: t[k].limit(0) for k in ("stored_files", "jobs", "job_files", "owners", "layouts")}
+
+    def ingest_one(request):
+        upload, lines = request
+        uploads = spark.createDataFrame([tuple(upload.get(n) for n in names)], t["uploads"].schema)
+        return ingest.ingest_experiments(spark, uploads, spark.createDataFrame(lines, t["upload_lines"].schema),
+                                         *catalog.values(), scratch_dir)
+
+    def read(name):
+        return spark.read.option("mergeSchema", True).parquet(f"{scratch_dir}/{name}")
+
+    ingest_one(save_request(150, 150))
+    for name, key in (("stored_files", "file_id"), ("jobs", "job_id"), ("job_files", "link_id"), ("layouts", "layout_id")):
+        catalog[name] = t[name].limit(1).withColumn(key, F.lit(100).cast("long"))
+    ingest_one(save_request(50, 50, header="Well,Site,Cell,SOX2"))
+    ingest_one(save_request(150, 150))
+    links, files = read("job_files"), read("stored_files")
+    assert links.count() == links.select("link_id").distinct().count() == read("jobs").count() == 2
+    assert files.count() == files.select("file_id").distinct().count() == 2
+    owned = links.join(read("cell_data"), "file_id").groupBy("link_id").count().collect()
+    assert [r["count"] for r in owned] == [2, 2]
+    assert links.join(read("jobs"), "job_id").count() == 2
+    # Once the catalog has taken over the stored rows, sending a file again still stores nothing.
+    for name in ("stored_files", "job_files", "jobs"):
+        catalog[name] = catalog[name].unionByName(read(name).select(catalog[name].columns))
+    verdict = ingest_one(save_request(150, 150)).first()
+    assert verdict.accepted and verdict.duplicate_of == 150
+    assert read("job_files").count() == 2 and read("cell_data").count() == 4
+
+
 def test_refresh_notices_redelivered_changes_and_rests_otherwise(spark, data_root, scratch_dir):
     t = tables(spark, data_root, "sf0.001")
     links = t["job_files"].withColumn("thresholds", F.when(F.col("link_id") % 2 == 0, F.lit("1;" * 40 + "1"))
