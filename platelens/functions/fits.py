@@ -2,68 +2,191 @@
 
 This module is shipped to executors by value with the jobs that use it, so
 executors need nothing of this package installed. Each function receives one
-group whose size is bounded by design (a 400-bin histogram, or one row of
+group whose size is bounded by design (a histogram, a few numbers per dose, or one row of
 per-file moments), never raw cells.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 
+# Least standard deviation of a component of log intensities.
+LEAST_SD = 0.05
+# Rise of the mean log-likelihood per value below which the fit of two components ends.
+SETTLED = 1e-10
+# Lowest and highest slope of a dose-response curve.
+HILL = (0.5, 4.0)
 
-def mixture_threshold(group: pd.DataFrame) -> pd.DataFrame:
-    """Two-component Gaussian mixture fitted by EM to a binned distribution of log intensities.
 
-    Input columns: ``file_id``, ``channel``, ``centre`` (bin centre on the log
-    scale), ``n`` (count). The threshold is where the two weighted densities
-    cross between the component means, or the midpoint of the means when
-    they do not cross there.
+def mixture_components(group: pd.DataFrame) -> pd.DataFrame:
+    """Two normal densities fitted by expectation-maximisation to binned log intensities of one file and channel.
+
+    Input: ``file_id``, ``channel`` and per bin ``n``, ``sum``, ``squares``, ``low``
+    and ``high`` of its logs. The fit starts from the lower and the upper half of
+    the values and runs until a round raises the mean log-likelihood per value by
+    less than ``SETTLED``. Standard deviations are at least ``LEAST_SD``. With fewer than two
+    distinct logs the parameters are null. The threshold is where the weighted
+    densities cross between the means, or the middle of the means if they do not
+    cross there.
     """
-    x = group["centre"].to_numpy(dtype=float)
-    w = group["n"].to_numpy(dtype=float)
-    total = w.sum()
+    group = group.sort_values("low")
+    w, sums, squares = (group[c].to_numpy(dtype=float) for c in ("n", "sum", "squares"))
+    total, x = w.sum(), sums / w
     out = {"file_id": group["file_id"].iloc[0], "channel": group["channel"].iloc[0], "n": int(total)}
-    order = np.argsort(x)
-    x, w = x[order], w[order]
-    cum = np.cumsum(w) / total
-    mu = np.array([x[np.searchsorted(cum, 0.25)], x[np.searchsorted(cum, 0.75)]])
-    spread = math.sqrt(max(np.average((x - np.average(x, weights=w)) ** 2, weights=w), 1e-12))
-    sd = np.array([spread / 2, spread / 2])
-    pi = np.array([0.5, 0.5])
-    floor = max(spread * 1e-3, 1e-6)
+    names = ["weight_dim", "weight_bright", "mean_dim", "mean_bright", "sd_dim", "sd_bright", "log_threshold", "threshold"]
+    if group["low"].iloc[0] == group["high"].max():
+        return pd.DataFrame([out | dict.fromkeys(names, np.nan)])
+
+    def maximise(resp: np.ndarray) -> np.ndarray:
+        """Log odds of the second component, both means and the logs of both standard deviations."""
+        nk = np.maximum(resp @ w, 1e-300)
+        mu = (resp @ sums) / nk
+        sd = np.sqrt(np.maximum((resp @ squares) / nk - mu**2, LEAST_SD**2))
+        return np.array([math.log(nk[1] / nk[0]), *mu, *np.log(sd)])
+
+    def improve(at: np.ndarray) -> tuple[np.ndarray, float]:
+        """One round of expectation-maximisation, and the mean log-likelihood before it."""
+        odds, mu, sd = at[0], at[1:3], np.maximum(np.exp(at[3:]), LEAST_SD)
+        shares = -np.logaddexp(0, [odds, -odds])
+        logs = (shares - np.log(sd) - 0.5 * math.log(2 * math.pi))[:, None] - 0.5 * ((x - mu[:, None]) / sd[:, None]) ** 2
+        whole = np.logaddexp(logs[0], logs[1])
+        return maximise(np.exp(logs - whole)), float(w @ whole / total)
+
+    lower = np.clip(total / 2 - (np.cumsum(w) - w), 0, w) / w  # part of each bin in the lower half
+    at, longest = maximise(np.stack([lower, 1 - lower])), 1.0
     while True:
-        dens = np.stack([pi[k] / (sd[k] * math.sqrt(2 * math.pi)) * np.exp(-0.5 * ((x - mu[k]) / sd[k]) ** 2)
-                         for k in range(2)])
-        dens_sum = dens.sum(axis=0)
-        dens_sum[dens_sum == 0] = 1e-300
-        resp = dens / dens_sum * w
-        nk = resp.sum(axis=1)
-        if np.any(nk <= 0):
-            break
-        new_mu = (resp * x).sum(axis=1) / nk
-        new_sd = np.sqrt(np.maximum((resp * (x - new_mu[:, None]) ** 2).sum(axis=1) / nk, floor ** 2))
-        new_pi = nk / total
-        done = all(np.allclose(new, old, atol=1e-9, equal_nan=True) for new, old in ((new_mu, mu), (new_sd, sd)))
-        mu, sd, pi = new_mu, new_sd, new_pi
-        if done:
+        one, start = improve(at)
+        two, reached = improve(one)
+        if reached - start < SETTLED:
             break
+        # Rounds shrink by a steady factor, so two of them tell how far to leap. A leap that loses is not taken,
+        # and only as leaps succeed may they become longer, so the fit stays near the path of single rounds.
+        step, turn = one - at, two - 2 * one + at
+        leap = min(longest, max(1.0, float(np.linalg.norm(step) / max(np.linalg.norm(turn), 1e-300))))
+        beyond, landed = improve(at + 2 * leap * step + leap**2 * turn)
+        won = landed >= reached
+        at = beyond if won else two
+        longest = longest * 2 if won and leap == longest else longest if won else max(longest / 2, 1.0)
+    pi = np.exp(-np.logaddexp(0, [two[0], -two[0]]))
+    mu, sd = two[1:3], np.exp(two[3:])
     lo, hi = (0, 1) if mu[0] <= mu[1] else (1, 0)
-    # Crossing of pi_lo N(mu_lo, sd_lo) and pi_hi N(mu_hi, sd_hi): a x^2 + b x + c = 0.
+    # Crossing of the two weighted densities: a x^2 + b x + c = 0.
     a = 1 / (2 * sd[lo] ** 2) - 1 / (2 * sd[hi] ** 2)
     b = mu[hi] / sd[hi] ** 2 - mu[lo] / sd[lo] ** 2
     c = (mu[lo] ** 2 / (2 * sd[lo] ** 2) - mu[hi] ** 2 / (2 * sd[hi] ** 2)
          + math.log((pi[hi] * sd[lo]) / (pi[lo] * sd[hi])))
     roots = [-c / b] if abs(a) < 1e-12 and b != 0 else (
-        [(-b + s * math.sqrt(b * b - 4 * a * c)) / (2 * a) for s in (1, -1)] if b * b - 4 * a * c >= 0 else [])
+        [(-b + s * math.sqrt(b * b - 4 * a * c)) / (2 * a) for s in (1, -1)] if b * b - 4 * a * c >= 0 and a != 0 else [])
     between = [r for r in roots if mu[lo] <= r <= mu[hi]]
     cut = between[0] if between else (mu[lo] + mu[hi]) / 2
-    out.update({"weight_dim": float(pi[lo]), "mean_dim": float(mu[lo]), "sd_dim": float(sd[lo]),
-                "weight_bright": float(pi[hi]), "mean_bright": float(mu[hi]), "sd_bright": float(sd[hi]),
-                "log_threshold": float(cut), "threshold": float(math.expm1(cut))})
-    return pd.DataFrame([out])
+    values = [pi[lo], pi[hi], mu[lo], mu[hi], sd[lo], sd[hi], cut, math.exp(cut)]
+    return pd.DataFrame([out | {k: float(v) for k, v in zip(names, values, strict=True)}])
+
+
+def newton_steps(batches: Iterator[pd.DataFrame], ridge: float, tolerance: float) -> Iterator[pd.DataFrame]:
+    """Judge the last step of each logistic model and choose the next one.
+
+    A row holds a model's ``weights`` with their ``loss``, ``gradient`` and
+    ``curvature`` (lower triangle by rows) over its examples, without the ridge
+    term, and the ``best`` weights so far. If the loss has not risen, the weights
+    become the best ones and Newton's method gives the next step; otherwise half
+    of the last step is tried. A model has settled when no component of its
+    gradient is above ``tolerance`` or the step no longer changes its weights.
+    """
+    for batch in batches:
+        rows = []
+        for r in batch.itertuples(index=False):
+            w = np.array(r.weights)
+            penalty = np.full(len(w), 2 * ridge)
+            penalty[0] = 0.0
+            loss = r.loss + 0.5 * penalty @ w**2
+            best, best_loss = r.best, r.best_loss
+            if best is None or loss <= best_loss + 1e-13:
+                best, best_loss = w, loss
+                slope = np.array(r.gradient) + penalty * w
+                bend = np.zeros((len(w), len(w)))
+                bend[np.tril_indices(len(w))] = r.curvature
+                bend = bend + np.tril(bend, -1).T + np.diag(penalty + 1e-12)
+                step, settled = -np.linalg.solve(bend, slope), bool(np.abs(slope).max() <= tolerance)
+            else:
+                step, settled = np.array(r.step) / 2, False
+            best = np.array(best)
+            settled = settled or bool((np.abs(step) <= 1e-14 * (1 + np.abs(best))).all())
+            rows.append((r.model, list(best + step), list(best), best_loss, list(step), settled))
+        yield pd.DataFrame(rows, columns=["model", "weights", "best", "best_loss", "step", "settled"])
+
+
+def _dose_error(doses: pd.DataFrame, hill: np.ndarray, ec50: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Squared error of the mean responses, with the ``bottom`` and ``top`` in 0..100 that make it smallest.
+
+    ``hill`` and ``ec50`` are arrays of one shape. For a given shape of the curve
+    the error is a convex quadratic in both levels, so its smallest value lies
+    inside the square or on one of its four edges.
+    """
+    d, n, y = (doses[c].to_numpy(dtype=float) for c in ("dose", "n", "mean"))
+    u = 1 / (1 + (ec50[..., None] / d) ** hill[..., None])
+    v = 1 - u
+    uu, vv, uv, uy, vy = (a @ n for a in (u * u, v * v, u * v, u * y, v * y))
+    yy = n @ (y * y)
+
+    def error(bottom, top):
+        return yy + bottom**2 * vv + top**2 * uu + 2 * (bottom * top * uv - bottom * vy - top * uy)
+
+    def ratio(a, b):
+        return np.clip(np.divide(a, b, out=np.zeros_like(a), where=b > 1e-12), 0, 100)
+
+    det = uu * vv - uv * uv
+    inside = det > 1e-9 * uu * vv
+    safe = np.where(inside, det, 1.0)
+    bottom, top = (vy * uu - uy * uv) / safe, (uy * vv - vy * uv) / safe
+    inside &= (bottom >= 0) & (bottom <= 100) & (top >= 0) & (top <= 100)
+    options = [(np.where(inside, bottom, 0.0), np.where(inside, top, 0.0))]
+    for edge in (0.0, 100.0):
+        level = np.full_like(uu, edge)
+        options += [(level, ratio(uy - edge * uv, uu)), (ratio(vy - edge * uv, vv), level)]
+    errors = np.stack([error(b, t) for b, t in options])
+    best = errors.argmin(axis=0)[None]
+    pick = lambda i: np.take_along_axis(np.stack([o[i] for o in options]), best, 0)[0]
+    return np.take_along_axis(errors, best, 0)[0], pick(0), pick(1)
+
+
+def dose_curve(doses: pd.DataFrame, least_doses: int) -> pd.DataFrame:
+    """The best dose-response curve of one job and compound from ``n``, ``mean`` and ``within`` per dose.
+
+    The levels follow from slope and half-maximal dose, so only these two are
+    searched: first on a grid, then from the best grid point between each two
+    neighbouring doses, since a steep curve can have a lowest error in each gap.
+    """
+    out = {"job_id": doses["job_id"].iloc[0], "row_label": doses["row_label"].iloc[0], "n_wells": int(doses["n"].sum()),
+           "n_doses": len(doses)}
+    names = ["bottom", "top", "ec50", "hill", "rss"]
+    if len(doses) < least_doses:
+        return pd.DataFrame(columns=[*out, *names])
+    doses = doses.sort_values("dose")
+    d, n, y = (doses[c].to_numpy(dtype=float) for c in ("dose", "n", "mean"))
+    marks, slopes = np.log(d), np.linspace(math.log(HILL[0]), math.log(HILL[1]), 25)
+    best = (np.inf,)
+    for low, high in zip(marks[:-1], marks[1:], strict=True):
+        at, size = None, np.array([high - low, slopes[-1] - slopes[0]]) / 2
+        centre = np.array([(low + high) / 2, (slopes[0] + slopes[-1]) / 2])
+        while size.max() > 1e-7:
+            steps = np.linspace(-1, 1, 25 if at is None else 7)
+            e, h = np.meshgrid(np.clip(centre[0] + size[0] * steps, low, high),
+                               np.clip(centre[1] + size[1] * steps, slopes[0], slopes[-1]))
+            errors, bottom, top = _dose_error(doses, np.exp(h), np.exp(e))
+            i = np.unravel_index(errors.argmin(), errors.shape)
+            at = (errors[i], bottom[i], top[i], e[i], h[i])
+            centre, size = np.array([e[i], h[i]]), size * (0.12 if len(steps) > 7 else 0.5)
+        best = min(best, at)
+    _, bottom, top, e, h = best
+    ec50, hill = float(np.clip(np.exp(e), d[0], d[-1])), float(np.clip(np.exp(h), *HILL))
+    curve = bottom + (top - bottom) / (1 + (ec50 / d) ** hill)
+    rss = float((doses["within"] + n * (y - curve) ** 2).sum())
+    return pd.DataFrame([out | dict(zip(names, (float(bottom), float(top), ec50, hill, rss), strict=True))])
 
 
 def principal_axes(group: pd.DataFrame) -> pd.DataFrame:

@@ -51,6 +51,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], max_row
     return rows.withColumn("_salt", salt).join(salted, [*keys, "_salt"]).drop("_salt")
 
 
+def deal_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each group of small rows to one of many tasks, for work per group that costs far more than its bytes.
+
+    Adaptive execution joins small partitions by size, which would leave all fits to one task; a partition count
+    that is asked for is kept.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a small table that several branches of one plan read, so it is computed once.
 

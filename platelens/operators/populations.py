@@ -15,39 +15,50 @@ from pyspark.sql import functions as F
 
 from platelens.functions import fits
 from platelens.functions.columns import channel_columns, qcol
-from platelens.functions.joins import broadcast_if_small, materialize, small_table
+from platelens.functions.joins import broadcast_if_small, deal_groups, materialize, small_table
 from platelens.operators.cells import distinct_cells
 from platelens.operators.profiles import sample_cells_per_well
 
 cloudpickle.register_pickle_by_value(fits)
 
-LOG_BINS = 400
+# Width of the bins of natural logs. Against the least standard deviation of a component (0.05) it changes the
+# mean log-likelihood per value by less than 0.0001 (half the variance of a bin's values over that of a component).
+LOG_STEP = 0.002
 
 
-def gate_mixture_threshold(cell_data: DataFrame, bins: int = LOG_BINS) -> DataFrame:
-    """Per file and channel, a threshold from a two-component mixture fitted to ``log1p`` intensities.
+def _log_mixtures(cell_data: DataFrame) -> DataFrame:
+    """Components and threshold per file and channel, fitted to the natural logs of all values above 0.
 
-    One pass bins the non-negative values of every channel on ``[0, max]`` of
-    the log scale (``bins`` bins per file and channel); the mixture is then
-    fitted by EM to those at most ``bins`` weighted points per group.
+    One pass sums the logs per bin; the bins of a file and channel are as many
+    as its logs span, whatever the number of cells, so one task fits them.
     """
     channels = channel_columns(cell_data)
     cells = distinct_cells(cell_data.select("file_id", "line_no", *[qcol(c) for c in channels]))
-    logs = cells.select("file_id", *[F.when(qcol(c) >= 0, F.log1p(qcol(c))).alias(c) for c in channels])
-    tops = small_table(logs.groupBy("file_id").agg(*[F.max(c).alias(f"_top_{c}") for c in channels]))
-    entries = []
-    for c in channels:
-        top = F.col(f"_top_{c}")
-        b = F.when(top == 0, F.lit(0)).otherwise(F.least(F.floor(F.col(c) * bins / top), F.lit(bins - 1)))
-        entries.append(F.struct(F.lit(c.lower()).alias("channel"), F.when(F.col(c).isNotNull(), b).cast("int").alias("bin"),
-                                top.alias("top")))
-    binned = (logs.join(tops, "file_id").select("file_id", F.explode(F.array(*entries)).alias("_e"))
-              .where(F.col("_e.bin").isNotNull())
-              .groupBy("file_id", "_e.channel", "_e.top", "_e.bin").agg(F.count(F.lit(1)).alias("n")))
-    points = binned.select("file_id", "channel", ((F.col("bin") + 0.5) * F.col("top") / bins).alias("centre"), "n")
-    schema = ("file_id long, channel string, n long, weight_dim double, mean_dim double, sd_dim double, "
-              "weight_bright double, mean_bright double, sd_bright double, log_threshold double, threshold double")
-    return points.groupBy("file_id", "channel").applyInPandas(fits.mixture_threshold, schema)
+    entries = F.array(*[F.struct(F.lit(c.lower()).alias("channel"), F.when(qcol(c) > 0, F.ln(qcol(c))).alias("log"))
+                        for c in channels])
+    logs = (cells.select("file_id", F.explode(entries).alias("_e")).select("file_id", "_e.channel", "_e.log")
+            .where(F.abs("log") < float("inf")))
+    bins = logs.groupBy("file_id", "channel", F.floor(F.col("log") / LOG_STEP).alias("_bin")).agg(
+        F.count("*").alias("n"), F.sum("log").alias("sum"), F.sum(F.col("log") * F.col("log")).alias("squares"),
+        F.min("log").alias("low"), F.max("log").alias("high"))
+    schema = ("file_id long, channel string, n long, weight_dim double, weight_bright double, mean_dim double, "
+              "mean_bright double, sd_dim double, sd_bright double, log_threshold double, threshold double")
+    return deal_groups(bins, ["file_id", "channel"]).groupBy("file_id", "channel").applyInPandas(
+        fits.mixture_components, schema)
+
+
+def channel_mixture_components(cell_data: DataFrame) -> DataFrame:
+    """Per file and channel with a value above 0: the two normal densities that its log intensities mix.
+
+    Null, zero, negative and non-finite values are left out. Parameters are null
+    with fewer than two distinct logs.
+    """
+    return _log_mixtures(cell_data).drop("log_threshold", "threshold")
+
+
+def gate_mixture_threshold(cell_data: DataFrame) -> DataFrame:
+    """The components of ``channel_mixture_components`` with the intensity that splits dim from bright cells."""
+    return _log_mixtures(cell_data)
 
 
 def _present(cell_data: DataFrame, channels: list[str]) -> DataFrame:

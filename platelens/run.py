@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelens.operators import cells as cells_ops
 from platelens.operators import gating
-from platelens.operators import catalog, layouts, populations, profiles, quality, replicates
+from platelens.operators import catalog, controls, doses, layouts, overlaps, populations, profiles, quality, replicates
 from platelens.operators import uploads as uploads_ops
 from platelens.operators import wells as wells_ops
 from platelens.plans import analyse, ingest, refresh, reports
@@ -278,8 +278,22 @@ def negative_control_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     return quality.negative_control_thresholds(labels, c.job_files, c.stored_files, c.cell_data)
 
 
+def control_trained_scores(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return controls.control_trained_scores(c.job_files, c.jobs, c.layouts, c.stored_files, c.cell_data, _profile(c))
+
+
+def dose_response_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return doses.dose_response_curves(annotate_wells(spark, folder), _catalog(spark, folder).job_files)
+
+
 # Catalog
 
+def overlapping_files(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    return overlaps.overlapping_files(c.cell_data, c.stored_files)
+
+
 def dedupe_files(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.dedupe_files(_catalog(spark, folder).stored_files)
 
@@ -439,6 +453,10 @@ def gate_mixture_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return populations.gate_mixture_threshold(_catalog(spark, folder).cell_data)
 
 
+def channel_mixture_components(spark: SparkSession, folder: str) -> DataFrame:
+    return populations.channel_mixture_components(_catalog(spark, folder).cell_data)
+
+
 def cell_pca_embedding(spark: SparkSession, folder: str) -> DataFrame:
     return populations.cell_pca_embedding(_catalog(spark, folder).cell_data)
 
