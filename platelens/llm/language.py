@@ -13,13 +13,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from platelens.functions.joins import materialize
+from platelens.functions.joins import deal_groups, materialize
 from platelens.llm.tables import read_corpus
 
 # Families of languages that are easily confused with each other. Any other language is a family of its own.
@@ -37,6 +35,8 @@ FEATURES = 1 << 11
 PIECE = 1 << 20
 # The shares are small, and machines are fitted best on numbers around 1.
 STRETCH = 100.0
+# Weight of the squared weights against the error, and the part of the first slope at which a fit has settled.
+RIDGE, TOLERANCE = 1e-3, 1e-3
 
 
 def sequences(text: np.ndarray) -> np.ndarray:
@@ -76,6 +76,38 @@ def _pieces(text: np.ndarray) -> list[np.ndarray]:
     return [text[i:i + PIECE] for i in range(0, len(text), PIECE)]
 
 
+def fit_machine(x: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a linear support vector machine with squared hinge loss, both sides weighing alike.
+
+    Accelerated gradient steps run until the slope has all but vanished.
+    """
+    middle = x.mean(axis=0)
+    x = np.column_stack([x - middle, np.ones(len(x), dtype=x.dtype)])
+    y = np.where(positive, 1.0, -1.0).astype(x.dtype)
+    share = np.where(positive, 0.5 / positive.sum(), 0.5 / (~positive).sum()).astype(x.dtype)
+    ridge = np.full(x.shape[1], RIDGE, dtype=x.dtype)
+    ridge[-1] = 0
+    direction = np.ones(x.shape[1], dtype=x.dtype)
+    for _ in range(20):  # towards the steepest direction of the loss
+        direction = x.T @ (share * (x @ (direction / np.linalg.norm(direction))))
+    step = 1 / (RIDGE + 2.5 * np.linalg.norm(direction))
+
+    w = ahead = np.zeros_like(ridge)
+    first, pace = None, 1.0
+    while True:
+        short = np.maximum(1 - y * (x @ ahead), 0)
+        slope = ridge * ahead - 2 * (x.T @ (share * y * short))
+        size = np.linalg.norm(slope)
+        first = first or size
+        if size <= TOLERANCE * first:
+            return ahead[:-1].astype(float), float(ahead[-1] - ahead[:-1] @ middle)
+        new = ahead - step * slope
+        if slope @ (new - w) > 0:  # running uphill: start the pace anew
+            pace = 1.0
+        faster = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        w, ahead, pace = new, new + (pace - 1) / faster * (new - w), faster
+
+
 class LanguageModel:
     """Pairwise machines between families and within each family.
 
@@ -137,6 +169,7 @@ class LanguageModel:
 def fit_languages(examples: DataFrame, families: Mapping[str, list[str]] = FAMILIES) -> LanguageModel:
     """Learn from ``lang`` and ``text``; texts without letters are left out, and so are null languages.
 
+    Every machine is fitted in a task of its own, from a sample of bounded size.
     With a single language there is nothing to tell apart, and every text is in it.
     """
     family_of = {lang: name for name, langs in families.items() for lang in langs}
@@ -146,15 +179,22 @@ def fit_languages(examples: DataFrame, families: Mapping[str, list[str]] = FAMIL
     for r in learned.select("lang").distinct().orderBy("lang").collect():
         groups.setdefault(f"family {family_of.get(r.lang, r.lang)}", []).append(r.lang)
 
-    def machine(negative: list[str], positive: list[str]) -> tuple[np.ndarray, float]:
-        rows = learned.where(F.col("lang").isin(negative + positive)).select(
-            F.col("lang").isin(positive).cast("double").alias("label"), array_to_vector("shares").alias("x"))
-        svm = LinearSVC(featuresCol="x", maxIter=30, regParam=1e-3).fit(rows.coalesce(2))
-        return svm.coefficients.toArray(), svm.intercept
-
-    machines = {(a, b): machine(groups[a], groups[b]) for a, b in combinations(groups, 2)}
-    for langs in groups.values():
-        machines |= {(a, b): machine([a], [b]) for a, b in combinations(langs, 2)}
+    duels = [(pair, groups[pair[0]], groups[pair[1]]) for pair in combinations(groups, 2)]
+    duels += [(pair, pair[:1], pair[1:]) for langs in groups.values() for pair in combinations(langs, 2)]
+    if not duels:
+        return LanguageModel(groups, {})
+    sides = learned.sparkSession.createDataFrame(
+        [(i, lang, positive) for i, (_, *both) in enumerate(duels) for positive, langs in enumerate(both) for lang in langs],
+        "machine int, lang string, positive int")
+
+    def fit(rows: pa.Table) -> pa.Table:
+        x = rows["shares"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), FEATURES)
+        weights, intercept = fit_machine(x, rows["positive"].to_numpy() == 1)
+        return pa.table({"machine": rows["machine"][:1], "weights": pa.array([weights]), "intercept": [intercept]})
+
+    fitted = (deal_groups(learned.join(F.broadcast(sides), "lang"), ["machine"]).groupBy("machine")
+              .applyInArrow(fit, "machine int, weights array<double>, intercept double"))
+    machines = {duels[r.machine][0]: (np.array(r.weights), r.intercept) for r in fitted.collect()}
     return LanguageModel(groups, machines)
 
 
