@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from platelens.functions.joins import deal_groups, materialize
+from platelens.functions.joins import deal_groups, materialize, small_table
 from platelens.llm.tables import read_corpus
 
 # Families of languages that are easily confused with each other. Any other language is a family of its own.
@@ -202,7 +202,7 @@ def sample_per_language(documents: DataFrame, texts: int = TRAINING_TEXTS) -> Da
     """About ``texts`` documents of every language, all of those with fewer, chosen by the hash of their id."""
     shares = documents.groupBy("lang").agg(F.count("*").alias("n")).select("lang", (F.lit(float(texts)) / F.col("n")).alias("part"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return documents.join(shares, "lang").where(place < F.col("part")).select("lang", "text")
+    return documents.join(small_table(shares), "lang").where(place < F.col("part")).select("lang", "text")
 
 
 def is_held_out(doc_id: Column) -> Column:
