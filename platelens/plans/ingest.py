@@ -216,6 +216,9 @@ def ingest_experiments(spark: SparkSession, uploads: DataFrame, upload_lines: Da
     shared = dedupe_layouts(labelled, new_layouts).withColumnRenamed("layout_id", "_shared")
     with_layout = (with_layout.join(shared, "upload_id", "left")
                    .withColumn("layout_id", F.coalesce("_shared", "layout_id")).drop("_shared"))
+    # Layouts, jobs and links all follow from these rows.
+    with_layout.write.parquet(f"{run_dir}/requests")
+    with_layout = spark.read.parquet(f"{run_dir}/requests")
     new_layouts = new_layouts.join(with_layout.select("layout_id"), "layout_id", "left_semi")
     new_jobs = with_layout.join(_ids(handed_out, "job", "batch_id", "long", "job_id"), "batch_id").select(
         "job_id", "owner_id", F.col("job_name").alias("name"), "layout_id", "created_at", "batch_id")

@@ -22,6 +22,7 @@ from platelens.functions.joins import materialize
 from platelens.session import checkpoint_root, work_folder
 from platelens.sources.catalog import Catalog
 from platelens.streaming import ingest as stream_ingest
+from platelens.streaming import release as stream_release
 from platelens.streaming import uploads as stream_uploads
 from platelens.streaming import well_counts as stream_counts
 
@@ -447,6 +448,13 @@ def validate_uploads_stream(spark: SparkSession, folder: str) -> DataFrame:
         c.upload_lines.schema, checkpoint, table)
 
 
+def release_save_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    checkpoint, table = _stream_dirs(spark, "release_save_requests_stream", folder)
+    sources = {name: (_table_glob(folder, name), getattr(c, name).schema) for name in stream_release.FACTS}
+    return stream_release.release_save_requests_stream(spark, sources, checkpoint, table)
+
+
 # Cell populations
 
 def gate_mixture_threshold(spark: SparkSession, folder: str) -> DataFrame:

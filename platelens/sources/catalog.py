@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "owners", "stored_files", "cell_data", "layouts", "jobs", "job_files",
-    "comparison_requests", "uploads", "upload_lines",
+    "comparison_requests", "uploads", "upload_lines", "save_requests", "upload_line_counts",
 )
 
 

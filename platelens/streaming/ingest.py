@@ -3,12 +3,13 @@
 Both inputs are read as file streams and every micro-batch is appended to a
 staging table; offsets live in the stream checkpoints, and a re-run
 micro-batch only appends copies, which the ingest drops like any repeated
-delivery. When the available input has been read, the batch ingest judges and
-stores the uploads that have no verdict yet, with quota measured against the
-usage snapshot taken when the stream first started. A save request with a file
-that has no lines or a gap in its line numbers waits for a later run, unless
-the caller says that no more input will come. An upload is judged once, so
-verdicts and stored tables always agree.
+delivery. Only the caller can know when a save request is complete, and closes
+it then (``release.released_requests`` tells which ones are). When the
+available input has been read, the batch ingest judges and stores the closed
+requests that have no verdict yet, with quota measured against the usage
+snapshot taken when the stream first started. Open requests wait, however many
+runs it takes. An upload is judged once, so verdicts and stored tables always
+agree.
 """
 
 from __future__ import annotations
@@ -37,10 +38,12 @@ def _stage(spark: SparkSession, source: str, schema: StructType, checkpoint: str
 def ingest_experiments_stream(spark: SparkSession, uploads_source: str, uploads_schema: StructType,
                               lines_source: str, lines_schema: StructType, stored_files: DataFrame, jobs: DataFrame,
                               job_files: DataFrame, owners: DataFrame, layouts: DataFrame, checkpoint_dir: str,
-                              store_dir: str, complete: bool = False) -> DataFrame:
-    """Stage all available uploads and lines, judge the uploads not judged before, and return every verdict.
+                              store_dir: str, complete: bool = False, closed: DataFrame | None = None) -> DataFrame:
+    """Stage all available uploads and lines, judge the closed requests not judged before, and return every verdict.
 
-    ``complete`` says that all input has arrived, so that no request waits for missing lines.
+    ``closed`` holds the ``batch_id`` of requests for which nothing new will come;
+    it is remembered, so a run after a stop judges them too. ``complete`` says that
+    all input has arrived, which closes every request.
     """
     snapshots = f"{checkpoint_dir}/usage_at_start"
     taken = sorted(n for n in storage.child_dirs(spark, snapshots)
@@ -49,12 +52,16 @@ def ingest_experiments_stream(spark: SparkSession, uploads_source: str, uploads_
         taken = [uuid.uuid4().hex]
         storage_usage(owners, jobs, job_files, stored_files).write.parquet(f"{snapshots}/{taken[0]}")
     usage = spark.read.parquet(f"{snapshots}/{taken[0]}")
+    closings = f"{checkpoint_dir}/closed"
+    if closed is not None:
+        closed.select(F.col("batch_id").cast("long")).distinct().write.mode("append").parquet(closings)
     _stage(spark, uploads_source, uploads_schema, f"{checkpoint_dir}/uploads", f"{checkpoint_dir}/staged/uploads")
     _stage(spark, lines_source, lines_schema, f"{checkpoint_dir}/lines", f"{checkpoint_dir}/staged/lines")
     verdict_dir = f"{store_dir}/verdicts"
+    none = spark.createDataFrame([], "upload_id long, batch_id long, sha256 string, duplicate_of long, accepted boolean, "
+                                     "reason string")
     if not storage.exists(spark, f"{checkpoint_dir}/staged/uploads"):
-        return spark.createDataFrame([], "upload_id long, batch_id long, sha256 string, duplicate_of long, "
-                                         "accepted boolean, reason string")
+        return none
     uploads = spark.read.parquet(f"{checkpoint_dir}/staged/uploads")
     lines = (spark.read.parquet(f"{checkpoint_dir}/staged/lines")
              if storage.exists(spark, f"{checkpoint_dir}/staged/lines")
@@ -62,10 +69,9 @@ def ingest_experiments_stream(spark: SparkSession, uploads_source: str, uploads_
     if storage.exists(spark, f"{verdict_dir}/_SUCCESS"):
         uploads = uploads.join(spark.read.parquet(verdict_dir).select("upload_id"), "upload_id", "left_anti")
     if not complete:
-        whole = (lines.groupBy("upload_id").agg(F.countDistinct("line_no").alias("n"), F.max("line_no").alias("last"))
-                 .where("n = last").select("upload_id"))
-        waiting = uploads.join(whole, "upload_id", "left_anti").select("batch_id").distinct()
-        uploads = uploads.join(waiting, "batch_id", "left_anti")
+        if not storage.exists(spark, f"{closings}/_SUCCESS"):
+            return none
+        uploads = uploads.join(spark.read.parquet(closings).distinct(), "batch_id", "left_semi")
     uploads = materialize(uploads.select(uploads_schema.names))
     if not uploads.isEmpty() or not storage.exists(spark, f"{verdict_dir}/_SUCCESS"):
         (ingest_experiments(spark, uploads, lines.join(uploads.select("upload_id").distinct(), "upload_id", "left_semi"),

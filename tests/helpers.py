@@ -10,7 +10,7 @@ import pandas as pd
 
 CELL_SCHEMA_TAIL = "file_id long, line_no long, well string, site long, cell long"
 TABLES = ("owners", "stored_files", "cell_data", "layouts", "jobs", "job_files", "comparison_requests", "uploads",
-          "upload_lines")
+          "upload_lines", "save_requests", "upload_line_counts")
 
 
 def cells(spark, rows, channels=("oct4", "sox17")):

@@ -5,12 +5,13 @@ import pytest
 from platelens import run
 from platelens.operators import sql_catalog, sql_layouts, sql_overlaps, sql_profiles, sql_uploads, sql_wells
 from platelens.plans import sql_ingest, sql_reports
+from platelens.streaming import sql_release
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = sorted(
     (name[:-4].lower(), sql)
     for module in (sql_wells, sql_profiles, sql_layouts, sql_catalog, sql_uploads, sql_reports, sql_ingest,
-                   sql_overlaps)
+                   sql_overlaps, sql_release)
     for name, sql in vars(module).items()
     if name.endswith("_SQL") and not name.startswith("_") and hasattr(run, name[:-4].lower())
 )
