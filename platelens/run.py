@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelens.operators import cells as cells_ops
 from platelens.operators import gating
-from platelens.operators import catalog, controls, doses, layouts, overlaps, populations, profiles, quality, replicates
+from platelens.operators import catalog, controls, doses, layouts, overlaps, populations, profiles, quality, replicates, shifts
 from platelens.operators import uploads as uploads_ops
 from platelens.operators import wells as wells_ops
-from platelens.plans import analyse, ingest, refresh, reports
+from platelens.plans import analyse, ingest, refresh, reports, summaries
 from platelens.functions.joins import materialize
 from platelens.session import checkpoint_root, work_folder
 from platelens.sources.catalog import Catalog
@@ -239,6 +239,19 @@ def replicate_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return replicates.replicate_correlation(c.comparison_requests, c.jobs, c.job_files, _profile(c), _summary_of(c))
 
 
+def replicate_intensity_shift(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    members = replicates.comparison_members(c.comparison_requests, c.jobs, c.job_files)
+    return shifts.replicate_intensity_shift(materialize(replicates.valid_members(members, _profile(c))), c.cell_data)
+
+
+def comparison_channel_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer from the file summaries kept below the checkpoint folder, keyed by the table folder's name."""
+    c = _catalog(spark, folder)
+    store = f"{checkpoint_root(spark)}/platelens/file_summaries/{_folder_key(folder)}"
+    return summaries.comparison_channel_quantiles(spark, c.comparison_requests, c.jobs, c.job_files, c.cell_data, store)
+
+
 # Plate views and assay quality
 
 def heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
