@@ -165,6 +165,29 @@ def test_cell_files_keep_channels_under_their_names(spark, scratch_dir):
                    ("b.csv", "B02", 1, 1, 3.5, 40.0), ("b.csv", "B02", 2, 1, 4.5, 50.0)]
 
 
+def test_cell_files_are_analysed_where_they_lie(spark, scratch_dir):
+    from platelens.plans.cell_files import analyse_cell_files
+    # Made-up cell files for the test, with all kinds of line ends.
+    files = {"a.csv": "Well,Site,Cell,OCT4,SOX17\r\nA1,1,1,1.5,20\r\nB2,1,2,2.5,30\r\nB2,1,2,2.5,30",
+             "b.csv": "Well,Site,Cell,SOX17,OCT4\rA1,1,1,20,1.5\rB2,1,2,30,2.5\rB2,1,2,30,2.5\r",
+             "free.csv": "Well,Site,Cell,X\nA1,1,1,1\nA1,1,2,0\n", "short.csv": "Well,Site,Cell,X,Y\nA1,1,1,1,0\nA1,1,2,0,9\n",
+             "one.csv": "Well,Site,Cell,X\nA1,1,1,1\n", "gap.csv": "Well,Site,Cell,X\nA1,1,1,1\n\nA1,1,2,1\n",
+             "head.csv": "Well,Cell,X\nA1,1,1,1\nA1,1,2,0\n", "many.csv": "Well,Site,Cell,X\nA1,1,1,1\nA1,1,2,0\n"}
+    for name, text in files.items():
+        with open(f"{scratch_dir}/{name}", "w", newline="") as fh:
+            fh.write(text)
+    thresholds = spark.createDataFrame(
+        [("a.csv", ["2", "25"]), ("b.csv", ["25", "2"]), ("free.csv", ["7", ""]), ("short.csv", ["1"]), ("many.csv", ["1", "1"]),
+         ("lost.csv", None)], "file_name string, thresholds array<string>")
+    got = analyse_cell_files(spark, [f"{scratch_dir}/*.csv"], thresholds, f"{scratch_dir}/report")
+    pair = [("A", "1", 1, 0, 0.0), ("A", "2", 0, 0, 0.0), ("B", "1", 0, 0, 0.0), ("B", "2", 2, 2, 100.0)]
+    assert sorted(map(tuple, got.collect())) == [(f, *w) for f in ("a.csv", "b.csv") for w in pair] + [
+        ("free.csv", "A", "1", 2, 2, 100.0), ("short.csv", "A", "1", 2, 1, 50.0)]
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/report").collect()} == {
+        ("one.csv", "too_few_rows"), ("gap.csv", "bad_rows"), ("head.csv", "bad_header"), ("many.csv", "too_many_thresholds"),
+        ("lost.csv", "no_lines")}
+
+
 def test_line_dedup_fallback_gives_the_same_rows(spark, monkeypatch):
     from platelens.operators import cells as cells_ops
     rows = [(1, 2, "A1", 1, 1, 1.0, None)] * 3 + [(1, 3, "A1", 1, 2, float("nan"), 2.0)] * 2 + [(2, 2, "B1", 1, 1, 0.0, 0.0)]
