@@ -19,7 +19,7 @@ from platelens.functions.columns import channel_columns, plate_col, plate_row, q
 from platelens.functions.joins import join_groups, materialize, small_table
 from platelens.operators.cells import distinct_cells
 from platelens.operators.layouts import label_grid, links_with_layouts
-from platelens.operators.quality import control_kind
+from platelens.operators.quality import ROBUST_SCALE, control_kind
 
 cloudpickle.register_pickle_by_value(fits)
 
@@ -132,3 +132,25 @@ def control_trained_scores(job_files: DataFrame, jobs: DataFrame, layouts: DataF
     return links.select("link_id", "model").join(scored, "model").select(
         "link_id", plate_row(F.col("well")).alias("plate_row"), plate_col(F.col("well")).alias("plate_col"), "n_cells",
         "mean_score")
+
+
+def treatment_profiles(job_files: DataFrame, stored_files: DataFrame, labels: DataFrame, well_means: DataFrame) -> DataFrame:
+    """Per job, well label and channel: how far the wells' mean intensities lie from the negative controls of their plate.
+
+    ``labels`` is ``resolve_labels``, ``well_means`` is ``well_channel_means``. A well's distance is
+    counted in robust deviations of its plate's negative controls, and ``median_z``
+    is the median over all wells of the job with that label. Plates whose controls
+    do not vary say nothing about a channel. Groups hold wells, never cells.
+    """
+    links = job_files.select("link_id", "job_id", "file_id").join(stored_files.select("file_id"), "file_id", "left_semi")
+    wells = links.join(labels.select("link_id", "plate_row", "plate_col", "well_label"), "link_id")
+    values = materialize(wells.join(well_means, ["file_id", "plate_row", "plate_col"]).select(
+        "job_id", "link_id", "well_label", "channel", F.col("mean_value").alias("value")))
+    plate = ["link_id", "channel"]
+    controls = values.where(control_kind(F.col("well_label")) == "neg")
+    centres = controls.groupBy(*plate).agg(F.median("value").alias("centre"))
+    spreads = (controls.join(centres, plate).groupBy(*plate, "centre")
+               .agg((ROBUST_SCALE * F.median(F.abs(F.col("value") - F.col("centre")))).alias("spread"))
+               .where(F.col("spread") > 1e-9 * F.abs("centre")))
+    return (values.join(spreads, plate).withColumn("z", (F.col("value") - F.col("centre")) / F.col("spread"))
+            .groupBy("job_id", "well_label", "channel").agg(F.count("z").alias("n_wells"), F.median("z").alias("median_z")))

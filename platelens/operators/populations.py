@@ -130,7 +130,7 @@ def cell_pca_embedding(cell_data: DataFrame, k: int = 2) -> DataFrame:
 START_CELLS = 10_000
 
 
-def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, seed: int = 7, tolerance: float = 1e-18) -> DataFrame:
+def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, seed: int = 7, tolerance: float = 1e-6) -> DataFrame:
     """Each cell's k-means cluster within its file on standardised channels, with the cluster's centre.
 
     Lloyd's algorithm runs as Spark passes. Centres are one wide row per file
@@ -138,8 +138,8 @@ def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, seed: int = 7, tolera
     nearest one are plain arithmetic columns in generated code. Every round
     averages the assigned cells per cluster; the small centre table is
     written each round so the plan does not grow. A file leaves the rounds when
-    none of its centres moves by more than ``tolerance`` (squared distance, just
-    above rounding errors), so its cells have settled. Start centres are
+    the summed squares of its centres' moves, in standard deviations, are at most
+    ``tolerance``; further rounds would change the cluster of hardly any cell. Start centres are
     those that a sample of at most ``START_CELLS`` cells per file settles on, so
     that few passes over all cells remain. ``centre`` is the cluster's mean in
     original units.

@@ -149,3 +149,16 @@ def export_positive_cells(spark: SparkSession, job_files: DataFrame, stored_file
     # Rebalancing brings a link's rows together but splits a link that is too large for one task.
     (positives.select(*columns).hint("rebalance", "link_id").write.mode("errorifexists").partitionBy("link_id").parquet(out_dir))
     return spark.read.parquet(out_dir).select(F.col("link_id").cast("long").alias("link_id"), *columns[1:])
+
+
+def hit_lists(spark: SparkSession, hits: DataFrame, folder: str) -> DataFrame:
+    """Write one list of called wells per comparison, strongest first, and return all wells.
+
+    ``hits`` is ``screen_hits``; it is written once as a table, from which lists and result are read.
+    """
+    hits.write.parquet(f"{folder}/wells")
+    wells = spark.read.parquet(f"{folder}/wells")
+    (wells.where("call is not null").withColumn("strength", F.abs("score")).repartition("comparison_id")
+     .sortWithinPartitions("comparison_id", F.desc("strength"), "plate_row", "plate_col").drop("strength")
+     .write.option("header", True).partitionBy("comparison_id").csv(f"{folder}/lists"))
+    return wells

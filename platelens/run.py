@@ -297,6 +297,12 @@ def control_trained_scores(spark: SparkSession, folder: str) -> DataFrame:
     return controls.control_trained_scores(c.job_files, c.jobs, c.layouts, c.stored_files, c.cell_data, _profile(c))
 
 
+def treatment_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    labels = layouts.resolve_labels(c.job_files, c.jobs, c.layouts, _profile(c))
+    return controls.treatment_profiles(c.job_files, c.stored_files, labels, profiles.well_channel_means(c.cell_data))
+
+
 def dose_response_curves(spark: SparkSession, folder: str) -> DataFrame:
     return doses.dose_response_curves(annotate_wells(spark, folder), _catalog(spark, folder).job_files)
 
@@ -409,6 +415,17 @@ def export_matrices(spark: SparkSession, folder: str) -> DataFrame:
     return reports.export_matrices(spark, well_summary(spark, folder), work_folder(spark, "export_matrices"))
 
 
+def screen_hits(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    profile = _profile(c)
+    valid = materialize(replicates.valid_members(
+        replicates.comparison_members(c.comparison_requests, c.jobs, c.job_files), profile))
+    members = c.job_files.join(valid.select("link_id").distinct(), "link_id", "left_semi")
+    scores = quality.plate_position_scores(_summary_of(c)(members))
+    labels = layouts.resolve_labels(members, c.jobs, c.layouts, profile).select("link_id", "plate_row", "plate_col", "well_label")
+    return reports.hit_lists(spark, replicates.screen_hits(valid, scores, labels, profile), work_folder(spark, "screen_hits"))
+
+
 def export_positive_cells(spark: SparkSession, folder: str) -> DataFrame:
     c = _catalog(spark, folder)
     return reports.export_positive_cells(spark, c.job_files, c.stored_files, c.cell_data,
