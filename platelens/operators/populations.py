@@ -139,10 +139,10 @@ def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, seed: int = 7, tolera
     averages the assigned cells per cluster; the small centre table is
     written each round so the plan does not grow. A file leaves the rounds when
     the summed squares of its centres' moves, in standard deviations, are at most
-    ``tolerance``; further rounds would change the cluster of hardly any cell. Start centres are
-    those that a sample of at most ``START_CELLS`` cells per file settles on, so
-    that few passes over all cells remain. ``centre`` is the cluster's mean in
-    original units.
+    ``tolerance``; further rounds would change the cluster of hardly any cell.
+    Start centres are those that a sample of at most ``START_CELLS`` cells per
+    file settles on, so that few passes over all cells remain. ``centre`` is the
+    cluster's mean in original units.
     """
     channels = channel_columns(cell_data)
     m = len(channels)
@@ -154,8 +154,8 @@ def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, seed: int = 7, tolera
                     .select("file_id", "line_no", "well", *[qcol(c) for c in channels], *feats,
                             F.xxhash64(F.lit(seed), "file_id", "line_no").alias("_key")))
     xs = [f"_x{i}" for i in range(m)]
-    starts = (sample_cells_per_well(z.withColumn("well", F.lit("")), k=START_CELLS, seed=seed, lines_distinct=True)
-              .select("file_id", "_key", "line_no", *xs).groupBy("file_id")
+    sample = sample_cells_per_well(z.withColumn("well", F.lit("")), k=START_CELLS, seed=seed, lines_distinct=True)
+    starts = (deal_groups(sample.select("file_id", "_key", "line_no", *xs), ["file_id"]).groupBy("file_id")
               .applyInPandas(lambda cells: fits.settled_centres(cells, xs, k),
                              ", ".join(["file_id long", "cluster int", *[f"{x} double" for x in xs]])))
 
