@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelens.operators import cells as cells_ops
 from platelens.operators import gating
-from platelens.operators import catalog, controls, doses, layouts, overlaps, populations, profiles, quality, replicates, shifts
+from platelens.operators import catalog, controls, doses, effects, layouts, overlaps, patterns, populations, profiles, quality
+from platelens.operators import replicates, shifts
 from platelens.operators import uploads as uploads_ops
 from platelens.operators import wells as wells_ops
 from platelens.plans import analyse, ingest, refresh, reports, summaries
@@ -245,6 +246,14 @@ def replicate_intensity_shift(spark: SparkSession, folder: str) -> DataFrame:
     return shifts.replicate_intensity_shift(materialize(replicates.valid_members(members, _profile(c))), c.cell_data)
 
 
+def misplaced_replicates(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    profile = _profile(c)
+    valid = materialize(replicates.valid_members(replicates.comparison_members(c.comparison_requests, c.jobs, c.job_files), profile))
+    member_links = c.job_files.join(valid.select("link_id").distinct(), "link_id", "left_semi")
+    return patterns.misplaced_replicates(valid, _summary_of(c)(member_links), profile)
+
+
 def comparison_channel_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Answer from the file summaries kept below the checkpoint folder, keyed by the table folder's name."""
     c = _catalog(spark, folder)
@@ -266,6 +275,10 @@ def plate_position_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.plate_position_scores(well_summary(spark, folder))
 
 
+def plate_spatial_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.plate_spatial_patterns(well_summary(spark, folder))
+
+
 def well_summary_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return quality.well_summary_rollup(well_summary(spark, folder))
 
@@ -303,6 +316,16 @@ def treatment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return controls.treatment_profiles(c.job_files, c.stored_files, labels, profiles.well_channel_means(c.cell_data))
 
 
+def treatment_effects(spark: SparkSession, folder: str) -> DataFrame:
+    return effects.treatment_effects(annotate_wells(spark, folder), _catalog(spark, folder).job_files)
+
+
+def control_drift(spark: SparkSession, folder: str) -> DataFrame:
+    c = _catalog(spark, folder)
+    labels = layouts.resolve_labels(c.job_files, c.jobs, c.layouts, _profile(c))
+    return effects.control_drift(labels, c.job_files, c.stored_files, profiles.well_channel_means(c.cell_data))
+
+
 def dose_response_curves(spark: SparkSession, folder: str) -> DataFrame:
     return doses.dose_response_curves(annotate_wells(spark, folder), _catalog(spark, folder).job_files)
 
