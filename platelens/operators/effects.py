@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platelens.functions.joins import deal_groups, materialize
+from platelens.functions.joins import deal_groups, join_groups, materialize
 from platelens.operators.quality import control_kind
 
 # Ends of a distribution with less than this probability are cut off, which keeps sums over many plates short.
@@ -77,13 +77,13 @@ def _plate_chances(plate: pd.DataFrame) -> pd.DataFrame:
 
 def _together(plates: pd.DataFrame) -> pd.DataFrame:
     """One distribution for the sum over independent plates, put together in pairs so that lengths stay alike."""
-    found = list(zip(plates["least"], plates["chances"], strict=True))
+    found = list(zip(plates["least"].tolist(), plates["chances"], strict=True))
     while len(found) > 1:
         joined = [_trim(a + b, _convolve(x, y)) for (a, x), (b, y) in zip(found[::2], found[1::2], strict=False)]
         found = joined + found[len(found) - len(found) % 2:]
-    first = plates.iloc[:1][["job_id", "well_label", "part"]]
-    return first.assign(n_wells=plates["n_wells"].sum(), n_pairs=plates["n_pairs"].sum(), wins=plates["wins"].sum(),
-                        least=found[0][0], chances=[found[0][1]])
+    names = [plates[name].iat[0] for name in ("job_id", "well_label", "part")]
+    sums = [int(plates[name].sum()) for name in ("n_wells", "n_pairs", "wins")]
+    return pd.DataFrame([[*names, *sums, *found[0]]], columns=list(plates.columns))
 
 
 def _tested(plates: pd.DataFrame) -> pd.DataFrame:
@@ -107,12 +107,14 @@ def treatment_effects(annotated: DataFrame, job_files: DataFrame, least_wells: i
              .select("job_id", "link_id", "well_label", "pct_positive",
                      F.coalesce(control_kind(F.col("well_label")) == "neg", F.lit(False)).alias("control"))
              .withColumn("_has", F.max("control").over(Window.partitionBy("link_id"))).where("_has").drop("_has"))
-    treatment = ["job_id", "well_label"]
-    plates = wells.groupBy("link_id").applyInPandas(_plate_chances, CHANCES)
+    wells, treatment = materialize(wells), ["job_id", "well_label"]
+    # Labels that name a single well, which many layouts have, are left out before any plate is worked out.
+    tested = wells.where("not control").groupBy(*treatment).count().where(F.col("count") >= least_wells).select(*treatment)
+    wells = wells.where("control").unionByName(join_groups(wells.where("not control"), tested, treatment))
+    plates = deal_groups(wells, ["link_id"]).groupBy("link_id").applyInPandas(_plate_chances, CHANCES)
     parts = plates.groupBy(*treatment, "part").applyInPandas(_together, CHANCES)
     tested = parts.groupBy(*treatment).applyInPandas(
         _tested, "job_id long, well_label string, n_wells long, n_pairs long, share_above double, p_value double")
-    tested = tested.where(F.col("n_wells") >= least_wells)
     job = Window.partitionBy("job_id")
     by_p = job.orderBy("p_value", "well_label")
     scaled = F.col("p_value") * F.count("*").over(job) / F.row_number().over(by_p)
