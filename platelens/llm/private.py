@@ -58,6 +58,7 @@ KNOWN = {
     "secret": r"[=:]\x20?[\x22']?(?:AKIA|ASIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|sk[-_]|xox[abp]-)",
 }
 CONTEXT_CHARS = 30
+PIECE = 200
 LABELERS = ("format", "cue", "alone", "shape", "varied", "known")
 ROUNDS = 50
 SPANS = "array<struct<kind:string,start:int,end:int,votes:array<int>>>"
@@ -111,6 +112,12 @@ def _votes(kind: str, value: Column, before: Column, after: Column) -> Column:
                    _known(kind, value))
 
 
+def _pieces(items: Column) -> Column:
+    """An array in pieces of ``PIECE`` items. Growing an array copies it, so long ones are built piece by piece."""
+    return once(items, lambda a: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(a) - 1, F.lit(0)), F.lit(PIECE)), lambda at: F.slice(a, at + 1, PIECE)))
+
+
 def _candidates_of(kind: str, text: Column) -> Column:
     pattern, none = PATTERNS[kind], F.array().cast(SPANS)
 
@@ -130,10 +137,14 @@ def _candidates_of(kind: str, text: Column) -> Column:
         return F.struct(end.alias("at"), F.when(match["votes"].isNull(), state["spans"]).otherwise(
             F.concat(state["spans"], F.array(span))).alias("spans"))
 
+    def piece(state: Column, matches: Column) -> Column:
+        placed = F.aggregate(matches, F.struct(state["at"].alias("at"), none.alias("spans")), place)
+        return once(placed, lambda p: F.struct(p["at"].alias("at"), F.concat(state["pieces"], F.array(p["spans"])).alias("pieces")))
+
     def spans(found: Column) -> Column:
-        judged = once(F.split(text, pattern, -1), lambda gaps: judge(found, gaps))
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return F.when(F.size(found) > 0, F.aggregate(judged, start, place, lambda s: s["spans"])).otherwise(none)
+        judged = once(F.split(text, pattern, -1), lambda gaps: _pieces(judge(found, gaps)))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("pieces"))
+        return F.when(F.size(found) > 0, F.aggregate(judged, start, piece, lambda s: F.flatten(s["pieces"]))).otherwise(none)
 
     all_spans = once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
     return F.when(F.contains(text, F.lit(NEEDS[kind])), all_spans).otherwise(none) if kind in NEEDS else all_spans
@@ -228,13 +239,25 @@ def mask(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def masked(part: Column, offset: Column, some: Column) -> Column:
+        """``at, parts`` after these spans, of which ``part`` holds the text from ``offset`` on."""
+        step = lambda state, s: F.struct(
+            F.greatest(state["at"], s["end"]).alias("at"),
+            F.when(s["start"] >= state["at"], F.concat(state["parts"], F.array(
+                F.substring(part, state["at"] - offset + 1, s["start"] - state["at"]),
+                F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))).otherwise(state["parts"]).alias("parts"))
+        return F.aggregate(some, F.struct(offset.alias("at"), F.array().cast("array<string>").alias("parts")), step)
+
+    def piece(state: Column, some: Column) -> Column:
+        # Finding a position reads the text up to it, so each piece of spans gets its own part of the text.
+        part = F.substring(text, state["at"] + 1, F.greatest(F.array_max(some["end"]) - state["at"], F.lit(0)))
+        done = once(part, lambda p: masked(p, state["at"], some))
+        return once(done, lambda d: F.struct(
+            d["at"].alias("at"), F.concat(state["parts"], F.array(F.array_join(d["parts"], ""))).alias("parts")))
+
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    step = lambda state, s: F.struct(
-        F.greatest(state["at"], s["end"]).alias("at"),
-        F.when(s["start"] >= state["at"], F.concat(state["parts"], F.array(
-            F.substring(text, state["at"] + 1, s["start"] - state["at"]),
-            F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))).otherwise(state["parts"]).alias("parts"))
-    whole = F.aggregate(ordered, begin, step, lambda s: F.concat(
+    whole = F.aggregate(_pieces(ordered), begin, piece, lambda s: F.concat(
         F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 

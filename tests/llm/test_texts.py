@@ -145,6 +145,16 @@ def test_quality_is_learned_for_documents_not_seen(spark):
     assert docs.select(untaught.alias("score")).first().score == 0.5
 
 
+def test_private_data_of_long_lists_is_placed_and_masked(spark):
+    """Made-up addresses, more than fit one piece, with characters beyond ASCII between them."""
+    text = " é ".join(f"user{i}@example.com" for i in range(1001))
+    docs = spark.createDataFrame([(1, text), (2, text + " end")], "doc_id long, text string")
+    for r in find_private(docs).collect():
+        assert [(s.kind, s.start, s.end) for s in r.spans if s.kind == "email"] == plain_private(text)
+    masked = {r.doc_id: r.text for r in mask_private(docs).collect()}
+    assert masked == {1: " é ".join(["[EMAIL]"] * 1001), 2: " é ".join(["[EMAIL]"] * 1001) + " end"}
+
+
 def test_licence_notices_are_told_from_other_paragraphs(spark):
     rng = random.Random(4)
     texts = [f"{sentence(rng, 40)}\n{sentence(rng, 20)}" for _ in range(100)]
