@@ -174,12 +174,15 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
                  .join(wanted, "mark").select("doc_id", "item_id").distinct())
         candidates = (found.join(items.select("item_id", "text"), "item_id").groupBy("doc_id")
                       .agg(F.sort_array(F.collect_set(F.struct("item_id", "text"))).alias("items")))
-    candidates = materialize(candidates.select(F.col("doc_id").alias("_doc"), F.col("items").alias("_items")))
-    held = F.aggregate("_items", F.lit(16).cast("long"), lambda n, x: n + 24 + F.octet_length(x["text"]))
+    # Names longer than any column of the documents cannot clash with one.
+    free = "_" * (1 + max(map(len, documents.columns)))
+    doc, found_items = f"{free}doc", f"{free}items"
+    candidates = materialize(candidates.select(F.col("doc_id").alias(doc), F.col("items").alias(found_items)))
+    held = F.aggregate(found_items, F.lit(16).cast("long"), lambda n, x: n + 24 + F.octet_length(x["text"]))
     joined = documents.drop("benchmark_hits").join(
-        broadcast_within(candidates, held), F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    return (joined.withColumn("benchmark_hits", _hits_column(F.col("text"), F.col("_items"), window))
-            .drop("_doc", "_items"))
+        broadcast_within(candidates, held), F.col("doc_id").eqNullSafe(F.col(doc)), "left")
+    return (joined.withColumn("benchmark_hits", _hits_column(F.col("text"), F.col(found_items), window))
+            .drop(doc, found_items))
 
 
 def is_contaminated(hits: Column, words_per_hit: int = WORDS_PER_HIT) -> Column:

@@ -1,9 +1,14 @@
-"""Find licence notices: around each licence's name, a trained classifier judges the words and templates confirm them."""
+"""Find licence notices: a trained classifier judges every stretch with licence wording, and templates confirm its families.
+
+Logistic regressions over sparse word n-grams, one per licence family and one
+for licences that are not listed, learn from notices put together from usual phrases, the
+families' names and their own wording. Denied licences and loose licence words
+are learned as no notice at all.
+"""
 
 from __future__ import annotations
 
 import re
-from binascii import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -13,184 +18,234 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 
 from platelens.llm.tables import read_corpus
 
-# Usual notices of each licence family.
-TEMPLATES = {
-    "apache": ["Licensed under the Apache License, Version 2.0",
-               "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
-               "compliance with the License"],
-    "bsd": ["Released under the BSD License", "Use of this source code is governed by a BSD-style license",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"],
-    "cc-by": ["Licensed under CC BY 4.0",
-              "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0",
-                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "gpl": ["Licensed under the GNU General Public License, version 3",
-            "This work is licensed under the GNU General Public License, version 3",
-            "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-            "by the Free Software Foundation"],
-    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3",
-             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
-             "published by the Free Software Foundation"],
-    "mit": ["Released under the MIT License", "Licensed under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files"],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-}
-UNKNOWN = "unknown"
-# Words that a notice of each family is looked for around. Where several fit, the first counts.
+# Names of each licence family, as notices write them.
 NAMES = {
-    "apache": "apache", "bsd": "bsd|redistribution",
-    "cc-by-nc": "(?:cc|creative commons|attribution)(?: by| attribution)* (?:nc|non ?commercial)",
-    "cc-by-sa": "(?:cc|creative commons|attribution)(?: by| attribution)* (?:sa|share ?alike)",
-    "cc-by": "(?:cc|creative commons|attribution)(?: by| attribution)*",
-    "lgpl": "(?:gnu )?(?:lesser|library) general(?: public)?", "gpl": "gnu(?: general)?(?: public)?|general public",
-    "mit": "mit|granted", "mpl": "mozilla",
+    "agpl": ["GNU Affero General Public License", "Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3"],
+    "apache": ["Apache License", "Apache Software License", "Apache 2.0", "Apache"],
+    "artistic": ["Artistic License"],
+    "boost": ["Boost Software License"],
+    "bsd": ["BSD License", "BSD-style license", "BSD 2-Clause", "BSD 3-Clause", "BSD"],
+    "cc0": ["CC0", "Creative Commons Zero", "CC0 1.0 Universal"],
+    "cc-by": ["CC BY", "Creative Commons Attribution"],
+    "cc-by-nc": ["CC BY-NC", "Creative Commons Attribution-NonCommercial", "Creative Commons Attribution Non-Commercial"],
+    "cc-by-nc-nd": ["CC BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives",
+                    "Creative Commons Attribution-NonCommercial-NoDerivs"],
+    "cc-by-nc-sa": ["CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"],
+    "cc-by-nd": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"],
+    "cc-by-sa": ["CC BY-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution Share-Alike"],
+    "cddl": ["Common Development and Distribution License", "CDDL"],
+    "epl": ["Eclipse Public License", "EPL 2.0"],
+    "eupl": ["European Union Public Licence", "EUPL"],
+    "gfdl": ["GNU Free Documentation License", "GFDL"],
+    "gpl": ["GNU General Public License", "GNU Public License", "General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"],
+    "isc": ["ISC License", "ISC"],
+    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License", "Lesser General Public License",
+             "GNU LGPL", "LGPL"],
+    "mit": ["MIT License", "MIT", "Expat License"],
+    "mpl": ["Mozilla Public License", "MPL 2.0"],
+    "ofl": ["SIL Open Font License", "Open Font License"],
+    "unlicense": ["The Unlicense"],
+    "zlib": ["zlib License"],
 }
-# Every template has one of these, so a text without any has no notice.
-CUES = (b"licen", b"redistribution", b"permission")
-FEATURES = 2048
-# Ordinary paragraphs that the unknown class is learned from.
-SAMPLE_DOCUMENTS = 500
-VARIANTS = 40
-# How far from its name the words of a notice may stand.
-REACH_WORDS = 40
-# Share of a template's words that must occur, and of known notices that may fall below the probability chosen.
+# How notices begin that do not name their licence.
+WORDING = {
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted"],
+    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files"],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
+    "zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications"],
+}
+UNKNOWN = "unknown"
+# Phrases around a licence's name; a licence that none of the families names is known by the phrase alone.
+GRANTS = ["licensed under {}", "released under {}", "is licensed under a {}", "distributed under the terms of {}",
+          "published under {}", "available under {}", "made available under the terms of {}", "subject to the terms of {}",
+          "provided under {}", "you may use it under {}", "we license this under {}", "shared under the terms of {}", "under {}",
+          "redistribute it and/or modify it under the terms of {}", "governed by a {}", "covered by {}"]
+HEADINGS = ["{}", "license: {}", "SPDX-License-Identifier: {}", "see {} for details"]
+DENIALS = ["not {}", "do not {}", "does not {}", "not be {}", "not currently {}", "not to be {}", "never {}", "no longer {}", "is not {}", "was not {}", "isn't {}", "neither {}", "cannot be {}"]
+MENTIONS = ["people at {} gave a talk", "the history of {}", "he went to {} and was given permission to park", "{} needs no license",
+            "the driver showed a license near {}"]
+ENDINGS = ["", " license", " version 2.0", " version 3", " 4.0 international license", " or any later version", " at your option"]
+# No notice lacks all of these.
+CUES = (b"licen", b"redistribution", b"permission", b"public domain", b"spdx", b"under", b"governed by", b"covered by")
+
+# Words to each side of a notice's middle that are judged with it, within its sentence.
+REACH_WORDS = 16
+# Words judged at a time, so that memory does not grow with a sentence.
+BLOCK_WORDS = 4096
 TEMPLATE_OVERLAP = 0.8
-MISSED_NOTICES = 0.01
+VARIANTS = 4
+# The fit ends once no weight moves by more than this.
+TOLERANCE = 4e-3
+GRAM_WORDS = 2
+# How strongly weights are held near 0, which favours single words over longer runs.
+SHRINK = 2e-5
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 PLURAL = re.compile(rb"\blicen[cs]es?\b")
-# Over words joined by single spaces, with one group per family and one for what belongs to the name.
-NAME = re.compile((f"(?<![^ ])(?:{'|'.join(f'({name})' for name in NAMES.values())})"
-                   "((?: (?:public|software|style|license|version|v|international|v?[0-9]+))*)(?![^ ])").encode())
+# Ends of sentences and paragraphs; "v. 2.0" is none.
+BREAK = re.compile(rb"[.!?;](?=\s+[^\s0-9])|\n[^\S\n]*\n")
 
 
 def words_of(text: bytes) -> list[bytes]:
     return WORD.findall(PLURAL.sub(b"license", text.lower()))
 
 
-def features(words: list[bytes]) -> np.ndarray:
-    """Hashed single words and word pairs, each counted once."""
-    grams = {*words, *(a + b" " + b for a, b in zip(words, words[1:], strict=False))}
-    return np.unique(np.fromiter((crc32(g) % FEATURES for g in grams), np.int64, len(grams)))
-
-
-def _variants(words: list[bytes], filler: list[bytes], rng: np.random.Generator) -> list[list[bytes]]:
-    """The notice itself and copies with a word left out and ordinary words around."""
-    out = [words]
-    for _ in range(VARIANTS):
-        kept = [w for w in words if rng.random() > 0.05] or words
-        before, after = (list(rng.choice(filler, rng.integers(0, 8))) if filler else [] for _ in range(2))
-        out.append([bytes(w) for w in [*before, *kept, *after]])
-    return out
+def _joined(text: str) -> bytes:
+    return b" ".join(words_of(text.encode()))
+
+
+def grams(words: list[bytes]) -> list[list[bytes]]:
+    """For each word the runs of up to ``GRAM_WORDS`` words that end with it."""
+    return [[b" ".join(words[max(0, i - n):i + 1]) for n in range(min(i + 1, GRAM_WORDS))] for i in range(len(words))]
+
+
+def training_notices(rng: np.random.Generator) -> list[tuple[list[bytes], set[str]]]:
+    """Sentences and the families that they put something under, none for denials and mere mentions."""
+    pick = lambda options: options[rng.integers(len(options))]
+    other = [b"x%d" % i for i in range(50)]  # words that no notice holds
+    strange = lambda n: [bytes(w) for w in rng.choice(other, n)]
+    out = []
+
+    def add(text: str, families: set[str]) -> None:
+        out.append((strange(rng.integers(0, 12)) + words_of(text.encode()) + strange(rng.integers(0, 12)), families))
+
+    for family, names in NAMES.items():
+        for name in names:
+            the = lambda: pick(["", "the "]) + name + pick(ENDINGS)
+            for phrase in GRANTS + (HEADINGS * 3 if " " in name else HEADINGS[1:3]):
+                for _ in range(VARIANTS):
+                    add(phrase.format(the()), {family})
+            for phrase in GRANTS * 2:
+                add(pick(DENIALS).format(phrase).format(the()), set())
+                for first, last in ((the(), pick(ENDINGS)), (name, " licenses")):
+                    second = pick(list(NAMES))
+                    pair = [first, pick(["or", "and"]), pick(["", "the "]) + pick(NAMES[second]) + last]
+                    add(phrase.format(" ".join(pair)), {family, second})
+            for phrase in MENTIONS + ["{}", "the {}"] * (" " not in name):
+                for _ in range(VARIANTS):
+                    add(phrase.format(name), set())
+    for family, texts in WORDING.items():
+        for text in texts * 10 * VARIANTS:
+            add(" ".join(w for w in text.split() if rng.random() > 0.05), {family})
+    for phrase in [p for p in GRANTS if p != "under {}"] * 5 * VARIANTS:
+        named = b" ".join(strange(rng.integers(1, 4))).decode()
+        add(phrase.format(f"the {named} license{pick(ENDINGS[2:])}"), {UNKNOWN})
+        add(pick(DENIALS).format(phrase).format(f"the {named} license"), set())
+        add(phrase.format(named), set())
+    loose = sorted({w for words, _ in out for w in words if w not in other})
+    out += [([bytes(w) for w in rng.choice(loose, rng.integers(1, 12))], set()) for _ in range(500)]
+    return out + [([], set())] * 20
 
 
 class LicenceModel:
-    """Multinomial logistic regression over licence families and an unknown class."""
+    """One logistic regression per licence family, with a probability from which on each is believed."""
 
-    def __init__(self, ordinary: list[bytes], seed: int = 5):
+    def __init__(self, seed: int = 5):
         rng = np.random.default_rng(seed)
-        self.names = [*TEMPLATES, UNKNOWN]
-        self.templates = {name: [words_of(t.encode()) for t in texts] for name, texts in TEMPLATES.items()}
-        plain = [w for w in map(words_of, ordinary) if w and not self._like_any(w)]
-        filler = sorted({w for words in plain for w in words[:20]})[:5000]
-        rows = [(i, v) for i, name in enumerate(TEMPLATES) for t in self.templates[name] for v in _variants(t, filler, rng)]
-        notices = [w for texts in self.templates.values() for t in texts for w in t]
-        # Neither ordinary paragraphs nor loose words of notices are licences.
-        plain += [[bytes(w) for w in rng.choice(notices, rng.integers(1, 6))] for _ in range(200)] + [[]]
-        rows += [(len(TEMPLATES), words) for words in plain]
-        x = np.zeros((len(rows), FEATURES), np.float32)
-        for row, (_, words) in zip(x, rows, strict=True):
-            row[features(words)] = 1
-        x /= np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
-        y = np.array([label for label, _ in rows])
+        self.families = [*NAMES, UNKNOWN]
+        rows = training_notices(rng)
+        found = [{g for at in grams(words) for g in at} for words, _ in rows]
+        seen: dict[bytes, int] = {}
+        for each in found:
+            for gram in each:
+                seen[gram] = seen.get(gram, 0) + 1
+        # Row 0 stands for everything that was not learned.
+        kept = sorted(g for g, n in seen.items() if n > 2 and not re.search(rb"\bx[0-9]", g))
+        self.vocabulary = {gram: i + 1 for i, gram in enumerate(kept)}
+        x = np.zeros((len(rows), len(kept) + 1), np.float32)
+        for row, each in zip(x, found, strict=True):
+            row[[self.vocabulary[g] for g in each if g in self.vocabulary]] = 1
+        want = np.array([[f in families for f in self.families] for _, families in rows], np.float32)
         held = rng.random(len(rows)) < 0.2
-        self.weights = np.zeros((FEATURES, len(self.names)), np.float32)
-        self.bias = np.zeros(len(self.names), np.float32)
-        want = np.eye(len(self.names), dtype=np.float32)[y]
-        for _ in range(150):
-            error = self._softmax(x[~held] @ self.weights + self.bias) - want[~held]
-            self.weights -= 8.0 * (x[~held].T @ error / len(error) + 1e-5 * self.weights)
-            self.bias -= 8.0 * error.mean(0)
-        # Calibrate on held-out rows: below this probability a family counts as unknown.
-        known = held & (y < len(TEMPLATES))
-        sure = self._softmax(x[known] @ self.weights + self.bias)[np.arange(known.sum()), y[known]]
-        self.least = float(np.quantile(sure, MISSED_NOTICES)) if len(sure) else 0.5
+        self.weights, self.bias = self._fit(x[~held], want[~held])
+        chance = self._sigmoid(x[held] @ self.weights + self.bias)
+        # Calibrated on held-out notices: believed from where errors of both kinds are fewest.
+        steps = np.linspace(0.5, 0.9, 17)
+        errors = [((chance >= step) != (want[held] > 0)).sum(0) for step in steps]
+        self.least = steps[np.argmin(errors, axis=0)]
+        named = {_joined(name): family for family, names in NAMES.items() for name in names}
+        named |= {_joined(phrase.format("")): UNKNOWN for phrase in GRANTS if phrase != "under {}"}
+        self.named = named
+        # Longer names first, so that a name within another is not taken for it.
+        self.pattern = re.compile(b"(?<![^ ])(?:" + b"|".join(sorted(named, key=len, reverse=True)) + b")(?![^ ])")
+        self.wording = [(family, set(words_of(text.encode()))) for family, texts in WORDING.items() for text in texts]
 
     @staticmethod
-    def _softmax(z: np.ndarray) -> np.ndarray:
-        e = np.exp(z - z.max(-1, keepdims=True))
-        return e / e.sum(-1, keepdims=True)
-
-    def overlap(self, words: list[bytes], name: str) -> float:
-        """The largest share of a template of this family whose words occur."""
-        present = set(words)
-        return max(sum(w in present for w in t) / len(t) for t in self.templates[name])
-
-    def _like_any(self, words: list[bytes]) -> bool:
-        return any(self.overlap(words, name) >= TEMPLATE_OVERLAP for name in self.templates)
-
-    def _chance(self, words: list[bytes], name: str) -> float:
-        at = features(words)
-        chance = self._softmax(self.weights[at].sum(0) / np.sqrt(max(1, len(at))) + self.bias)
-        return float(chance[self.names.index(name)])
-
-    def judge(self, words: list[bytes], start: int, end: int, name: str) -> float:
-        """Probability of a notice around the name at ``words[start:end]``, 0 if no template confirms it.
-
-        Of the stretches that hold enough of a template's words, the likeliest counts.
-        """
-        best = 0.0
-        for template in self.templates[name]:
-            wanted, nearest = set(template), {}
-            for i, word in enumerate(words):
-                far = max(start - i, i - end + 1, 0)
-                if word in wanted and (word not in nearest or far < nearest[word][0]):
-                    nearest[word] = far, i
-            if sum(w in nearest for w in template) < TEMPLATE_OVERLAP * len(template):
-                continue
-            first, last, held = start, end, 0
-            for word, (_, i) in sorted(nearest.items(), key=lambda item: item[1]):
-                first, last, held = min(first, i), max(last, i + 1), held + template.count(word)
-                if held >= TEMPLATE_OVERLAP * len(template):
-                    best = max(best, self._chance(words[first:last], name))
-        return best
+    def _sigmoid(z: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+    def _fit(self, x: np.ndarray, want: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Steps scaled by each weight's past gradients, until they have become small."""
+        weights, bias = np.zeros((x.shape[1], want.shape[1]), np.float32), np.full(want.shape[1], -2.0, np.float32)
+        past, past_bias, moved = np.full_like(weights, 1e-8), np.full_like(bias, 1e-8), np.inf
+        while moved > TOLERANCE:
+            error = (self._sigmoid(x @ weights + bias) - want) / len(x)
+            slope, slope_bias = x.T @ error + SHRINK * weights, error.sum(0)
+            past, past_bias = past + slope ** 2, past_bias + slope_bias ** 2
+            step = 0.5 * slope / np.sqrt(past)
+            weights, bias, moved = weights - step, bias - 0.5 * slope_bias / np.sqrt(past_bias), float(np.abs(step).max())
+        weights[0] = 0
+        return weights, bias
+
+    def chance(self, words: list[bytes], middle: int) -> np.ndarray:
+        """Probability of each family around a word, from the n-grams within reach, each counted once."""
+        near = words[max(0, middle - REACH_WORDS):middle + REACH_WORDS + 1]
+        at = sorted({self.vocabulary.get(g, 0) for each in grams(near) for g in each})
+        return self._sigmoid(self.weights[at].sum(0) + self.bias)
+
+    def _templates(self, words: list[bytes]) -> list[tuple[int, int, str]]:
+        """Start, end and family of every name and usual wording."""
+        joined, found, at, seen = b" ".join(words), [], 0, 0
+        for match in self.pattern.finditer(joined):
+            at, seen = at + joined.count(b" ", seen, match.start()), match.start()
+            found.append((at, at + match[0].count(b" ") + 1, self.named[match[0]]))
+        for family, wanted in self.wording:
+            hits = [i for i, word in enumerate(words) if word in wanted]
+            start = 0
+            while start < len(hits):
+                near = [i for i in hits[start:start + 2 * len(wanted)] if i < hits[start] + 1.5 * len(wanted)]
+                if len({words[i] for i in near}) >= TEMPLATE_OVERLAP * len(wanted):
+                    found.append((near[0], near[-1] + 1, family))
+                    start += len(near)
+                else:
+                    start += 1
+        return found
+
+    def judge(self, words: list[bytes]) -> list[tuple[int, str, float]]:
+        """Place, family and probability of the notices in one sentence."""
+        found = []
+        for start, end, family in self._templates(words):
+            which = self.families.index(family)
+            chance = float(self.chance(words, (start + end) // 2)[which])
+            if chance >= self.least[which]:
+                found.append((start, family, chance))
+        known = [x for x in found if x[1] != UNKNOWN]
+        return known or found[:1]
 
     def notices(self, text: bytes) -> list[tuple[int, str, float]]:
-        """Line, family and probability of every licence notice; the line is the one with the licence's name."""
-        words, lines = [], []
-        for i, line in enumerate(text.split(b"\n")):
-            found = words_of(line)
-            words += found
-            lines += [i] * len(found)
-        joined, names, at, seen = b" ".join(words), [], 0, 0
-        named = [False] * len(words)
-        for match in NAME.finditer(joined):
-            at, seen = at + joined.count(b" ", seen, match.start()), match.start()
-            end = at + match[0].count(b" ") + 1
-            names.append((at, end, next(name for name, group in zip(NAMES, match.groups(), strict=False) if group)))
-            # "The A and B licenses" share that word.
-            named[at:end] = [word != b"license" for word in words[at:end]]
-        best = {}
-        for start, end, name in names:
-            # One sentence may offer several licences: each is judged without the others' names.
-            own = [i for i in range(max(0, start - REACH_WORDS), min(len(words), end + REACH_WORDS))
-                   if start <= i < end or not named[i]]
-            at = own.index(start)
-            chance = self.judge([words[i] for i in own], at, at + end - start, name)
-            if chance >= self.least:
-                best[lines[start], name] = max(chance, best.get((lines[start], name), 0.0))
-        return [(line, name, chance) for (line, name), chance in best.items()]
-
-
-def fit_licence_model(documents: DataFrame) -> LicenceModel:
-    """Learn what ordinary paragraphs look like from at most ``SAMPLE_DOCUMENTS`` documents."""
-    sample = (documents.where("text is not null").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
-              .select(F.slice(F.split("text", "\n"), 1, 4).alias("lines")).collect())
-    return LicenceModel([line[:1000].encode() for row in sample for line in row["lines"]])
+        """Line, family and probability of every licence notice; the line is the one in which its name or wording begins."""
+        best: dict[tuple[int, str], float] = {}
+        ends = [m.end() for m in BREAK.finditer(text)] + [len(text)]
+        start = line = 0
+        for end in ends:
+            sentence = text[start:end].lower()
+            if any(cue in sentence for cue in CUES) or len(sentence) < 60:
+                words, lines = [], []
+                for i, part in enumerate(PLURAL.sub(b"license", sentence).split(b"\n")):
+                    found = WORD.findall(part)
+                    words += found
+                    lines += [line + i] * len(found)
+                for at in range(0, len(words), BLOCK_WORDS):
+                    first = max(0, at - 2 * REACH_WORDS)
+                    for place, family, chance in self.judge(words[first:at + BLOCK_WORDS]):
+                        key = lines[first + place], family
+                        best[key] = max(chance, best.get(key, 0.0))
+            line += sentence.count(b"\n")
+            start = end
+        return [(line, family, chance) for (line, family), chance in best.items()]
 
 
 def licence_notices(text: Column, model: LicenceModel) -> Column:
@@ -215,12 +270,12 @@ def licence_notices(text: Column, model: LicenceModel) -> Column:
 
 
 def scan_licences(documents: DataFrame, model: LicenceModel | None = None) -> DataFrame:
-    """``doc_id, licences, notices``: the licence families named in each document and where.
+    """``doc_id, licences, notices``: the licence families that each document is put under, and where.
 
-    One row per row of ``documents``. Null and empty texts have no notices.
+    A licence that none of the families names is ``unknown``. One row per row of ``documents``, repeated rows
+    included; null and empty texts have no notices, and an empty table gives no rows.
     """
-    model = model or fit_licence_model(documents)
-    return (documents.select("doc_id", licence_notices(F.col("text"), model).alias("notices"))
+    return (documents.select("doc_id", licence_notices(F.col("text"), model or LicenceModel()).alias("notices"))
             .select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("licences"), "notices"))
 
 

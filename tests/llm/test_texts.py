@@ -8,7 +8,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from platelens.llm.decontaminate import benchmark_hits, is_contaminated
-from platelens.llm.licences import fit_licence_model, scan_licences
+from platelens.llm.licences import NAMES, LicenceModel, scan_licences
 from platelens.llm.private import LABELERS, candidates, find_private, mask_private
 from platelens.llm.quality import quality_model
 from platelens.llm.simhash import keep_one_of_each, near_duplicates
@@ -90,6 +90,8 @@ def test_benchmark_passages_match_every_window(spark):
         assert r.bad == (n_hit > 0 and 20 * n_hit >= n_words)
     assert benchmark_hits(docs, benchmark.limit(0)).where("benchmark_hits.n_hit > 0").count() == 0
     assert benchmark_hits(docs.limit(0), benchmark).count() == 0
+    named_alike = docs.withColumn("_items", F.lit(1)).withColumn("_doc", F.lit(2))
+    assert benchmark_hits(named_alike, benchmark).columns == [*named_alike.columns, "benchmark_hits"]
 
 
 def luhn(digits: str) -> bool:
@@ -164,7 +166,7 @@ def test_licence_notices_are_told_from_other_paragraphs(spark):
     texts[3] += "\nThe driver showed a licence and was given permission to park."
     texts += [None, "", "licence " * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.licences for r in scan_licences(docs, fit_licence_model(docs)).collect()}
+    found = {r.doc_id: r.licences for r in scan_licences(docs).collect()}
     assert {i: x for i, x in found.items() if x} == {0: ["mit"], 1: ["apache"], 2: ["cc-by-nc"]}
     assert len(found) == len(texts)
 
@@ -204,3 +206,37 @@ def test_every_licence_of_a_line_is_named(spark):
     found = scan_licences(docs).collect()
     assert {r.doc_id: r.licences for r in found} == texts
     assert all({n.paragraph for n in r.notices} == {0} for r in found)
+
+
+def test_families_denials_and_other_licences_are_told_apart(spark):
+    texts = {
+        "It is licensed under the GNU Affero General Public License, version 3.": ["agpl"],
+        "This work is licensed under CC BY-NC-ND 4.0.": ["cc-by-nc-nd"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["cc-by-nc-sa"],
+        "This file is not licensed under the MIT License.": [],
+        "The code was never released under the GNU General Public License.": [],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": ["isc"],
+        "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0": ["epl"],
+        "Licensed under the Foobar Community License, version 2.": ["unknown"],
+        "The Apache helicopter landed under heavy fire.": [],
+        "They met under the bridge. He was released under strict conditions.": [],
+    }
+    docs = spark.createDataFrame([(text, text) for text in [*texts, *texts]], "doc_id string, text string")
+    found = scan_licences(docs).collect()
+    assert len(found) == 2 * len(texts) and {r.doc_id: r.licences for r in found} == texts
+    assert scan_licences(docs.limit(0)).count() == 0
+
+
+def test_licences_are_found_in_phrases_that_were_not_learned():
+    """Made-up sentences around every name of every family."""
+    model, rng = LicenceModel(), random.Random(8)
+    right = wrong = missed = 0
+    for family, names in NAMES.items():
+        for name in names:
+            for phrase in ("{} You may copy it under the terms of the {} only. {}", "{} All code here is offered under {}, as stated above. {}",
+                           "{} We do not license it under the {} any more. {}"):
+                text = phrase.format(sentence(rng, 30), name, sentence(rng, 30))
+                got = {f for _, f, _ in model.notices(text.lower().encode())}
+                want = set() if "do not" in phrase else {family}
+                right, wrong, missed = right + len(got & want), wrong + len(got - want), missed + len(want - got)
+    assert right / (right + wrong) >= 0.9 and right / (right + missed) >= 0.85, (right, wrong, missed)
