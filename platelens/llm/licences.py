@@ -9,6 +9,7 @@ are learned as no notice at all.
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,8 @@ UNKNOWN = "unknown"
 GRANTS = ["licensed under {}", "released under {}", "is licensed under a {}", "distributed under the terms of {}",
           "published under {}", "available under {}", "made available under the terms of {}", "subject to the terms of {}",
           "provided under {}", "you may use it under {}", "we license this under {}", "shared under the terms of {}", "under {}",
-          "redistribute it and/or modify it under the terms of {}", "governed by a {}", "covered by {}"]
+          "redistribute it and/or modify it under the terms of {} as published by the Free Software Foundation",
+          "modify it under the terms of {} as published by", "governed by a {}", "covered by {}"]
 HEADINGS = ["{}", "license: {}", "SPDX-License-Identifier: {}", "see {} for details"]
 DENIALS = ["not {}", "do not {}", "does not {}", "not be {}", "not currently {}", "not to be {}", "never {}", "no longer {}", "is not {}", "was not {}", "isn't {}", "neither {}", "cannot be {}"]
 MENTIONS = ["people at {} gave a talk", "the history of {}", "he went to {} and was given permission to park", "{} needs no license",
@@ -124,7 +126,7 @@ def training_notices(rng: np.random.Generator) -> list[tuple[list[bytes], set[st
                     second = pick(list(NAMES))
                     pair = [first, pick(["or", "and"]), pick(["", "the "]) + pick(NAMES[second]) + last]
                     add(phrase.format(" ".join(pair)), {family, second})
-            for phrase in MENTIONS + ["{}", "the {}"] * (" " not in name):
+            for phrase in MENTIONS + ["{}", "the {}", "the {} moved under cover", "{} stood under a tree"] * (" " not in name):
                 for _ in range(VARIANTS):
                     add(phrase.format(name), set())
     for family, texts in WORDING.items():
@@ -167,7 +169,7 @@ class LicenceModel:
         errors = [((chance >= step) != (want[held] > 0)).sum(0) for step in steps]
         self.least = steps[np.argmin(errors, axis=0)]
         named = {_joined(name): family for family, names in NAMES.items() for name in names}
-        named |= {_joined(phrase.format("")): UNKNOWN for phrase in GRANTS if phrase != "under {}"}
+        named |= {_joined(phrase.split("{}")[0]): UNKNOWN for phrase in GRANTS if phrase != "under {}"}
         self.named = named
         # Longer names first, so that a name within another is not taken for it.
         self.pattern = re.compile(b"(?<![^ ])(?:" + b"|".join(sorted(named, key=len, reverse=True)) + b")(?![^ ])")
@@ -248,6 +250,12 @@ class LicenceModel:
         return [(line, family, chance) for (line, family), chance in best.items()]
 
 
+@cache
+def usual_model() -> LicenceModel:
+    """The model for the families above. It learns from no documents, so one fit serves all scans of a process."""
+    return LicenceModel()
+
+
 def licence_notices(text: Column, model: LicenceModel) -> Column:
     """``paragraph, family, probability`` of every licence notice in a text.
 
@@ -275,7 +283,7 @@ def scan_licences(documents: DataFrame, model: LicenceModel | None = None) -> Da
     A licence that none of the families names is ``unknown``. One row per row of ``documents``, repeated rows
     included; null and empty texts have no notices, and an empty table gives no rows.
     """
-    return (documents.select("doc_id", licence_notices(F.col("text"), model or LicenceModel()).alias("notices"))
+    return (documents.select("doc_id", licence_notices(F.col("text"), model or usual_model()).alias("notices"))
             .select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("licences"), "notices"))
 
 

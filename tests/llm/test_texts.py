@@ -8,7 +8,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from platelens.llm.decontaminate import benchmark_hits, is_contaminated
-from platelens.llm.licences import NAMES, LicenceModel, scan_licences
+from platelens.llm.licences import NAMES, scan_licences, usual_model
 from platelens.llm.private import LABELERS, candidates, find_private, mask_private
 from platelens.llm.quality import quality_model
 from platelens.llm.simhash import keep_one_of_each, near_duplicates
@@ -229,7 +229,7 @@ def test_families_denials_and_other_licences_are_told_apart(spark):
 
 def test_licences_are_found_in_phrases_that_were_not_learned():
     """Made-up sentences around every name of every family."""
-    model, rng = LicenceModel(), random.Random(8)
+    model, rng = usual_model(), random.Random(8)
     right = wrong = missed = 0
     for family, names in NAMES.items():
         for name in names:
