@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platelens.functions.joins import deal_groups, join_groups, materialize
+from platelens.functions.joins import deal_groups, materialize
 from platelens.operators.quality import control_kind
 
 # Ends of a distribution with less than this probability are cut off, which keeps sums over many plates short.
@@ -75,23 +77,29 @@ def _plate_chances(plate: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["job_id", "well_label", "part", "n_wells", "n_pairs", "wins", "least", "chances"])
 
 
+def _joined(plates: pd.DataFrame) -> Iterator[tuple]:
+    """For each treatment, one distribution for the sum over independent plates, put together in pairs so that lengths stay alike."""
+    job, parts = plates["job_id"].iat[0], plates["part"].to_numpy()
+    sums, leasts, chances = plates[["n_wells", "n_pairs", "wins"]].to_numpy(), plates["least"].tolist(), plates["chances"].tolist()
+    for label, at in plates.groupby("well_label").indices.items():
+        found = [(leasts[i], chances[i]) for i in at]
+        while len(found) > 1:
+            joined = [_trim(a + b, _convolve(x, y)) for (a, x), (b, y) in zip(found[::2], found[1::2], strict=False)]
+            found = joined + found[len(found) - len(found) % 2:]
+        yield (job, label, parts[at[0]], *sums[at].sum(axis=0).tolist(), *found[0])
+
+
 def _together(plates: pd.DataFrame) -> pd.DataFrame:
-    """One distribution for the sum over independent plates, put together in pairs so that lengths stay alike."""
-    found = list(zip(plates["least"].tolist(), plates["chances"], strict=True))
-    while len(found) > 1:
-        joined = [_trim(a + b, _convolve(x, y)) for (a, x), (b, y) in zip(found[::2], found[1::2], strict=False)]
-        found = joined + found[len(found) - len(found) % 2:]
-    names = [plates[name].iat[0] for name in ("job_id", "well_label", "part")]
-    sums = [int(plates[name].sum()) for name in ("n_wells", "n_pairs", "wins")]
-    return pd.DataFrame([[*names, *sums, *found[0]]], columns=list(plates.columns))
+    return pd.DataFrame(list(_joined(plates)), columns=list(plates.columns))
 
 
 def _tested(plates: pd.DataFrame) -> pd.DataFrame:
-    whole = _together(plates)
-    pairs, wins, least, chances = whole[["n_pairs", "wins", "least", "chances"]].iloc[0]
-    away = np.abs((least + np.arange(len(chances))) / (2 * pairs) - 0.5)
-    p = min(1.0, float(chances[away >= abs(wins / (2 * pairs) - 0.5) - 1e-9].sum()))
-    return whole[["job_id", "well_label", "n_wells", "n_pairs"]].assign(share_above=wins / (2 * pairs), p_value=p)
+    out = []
+    for job, label, _, wells, pairs, wins, least, chances in _joined(plates):
+        away = np.abs((least + np.arange(len(chances))) / (2 * pairs) - 0.5)
+        p = min(1.0, float(chances[away >= abs(wins / (2 * pairs) - 0.5) - 1e-9].sum()))
+        out.append((job, label, wells, pairs, wins / (2 * pairs), p))
+    return pd.DataFrame(out, columns=["job_id", "well_label", "n_wells", "n_pairs", "share_above", "p_value"])
 
 
 def treatment_effects(annotated: DataFrame, job_files: DataFrame, least_wells: int = 2) -> DataFrame:
@@ -110,10 +118,13 @@ def treatment_effects(annotated: DataFrame, job_files: DataFrame, least_wells: i
     wells, treatment = materialize(wells), ["job_id", "well_label"]
     # Labels that name a single well, which many layouts have, are left out before any plate is worked out.
     tested = wells.where("not control").groupBy(*treatment).count().where(F.col("count") >= least_wells).select(*treatment)
-    wells = wells.where("control").unionByName(join_groups(wells.where("not control"), tested, treatment))
+    # They are as many as treatments and named by text, so they are joined where the wells are and never gathered on the driver.
+    wells = wells.where("control").unionByName(wells.where("not control").join(tested, treatment, "left_semi"))
     plates = deal_groups(wells, ["link_id"]).groupBy("link_id").applyInPandas(_plate_chances, CHANCES)
-    parts = plates.groupBy(*treatment, "part").applyInPandas(_together, CHANCES)
-    tested = parts.groupBy(*treatment).applyInPandas(
+    parts = deal_groups(plates, ["job_id", "part"]).groupBy("job_id", "part").applyInPandas(_together, CHANCES)
+    # A job's treatments are dealt to groups, each with all parts of its treatments.
+    share = F.pmod(F.xxhash64("well_label"), F.lit(PARTS)).alias("_share")
+    tested = parts.groupBy("job_id", share).applyInPandas(
         _tested, "job_id long, well_label string, n_wells long, n_pairs long, share_above double, p_value double")
     job = Window.partitionBy("job_id")
     by_p = job.orderBy("p_value", "well_label")
