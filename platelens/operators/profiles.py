@@ -22,6 +22,8 @@ from platelens.operators.order_stats import exact_median
 BINS = 400
 DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 SKETCH_ACCURACY = 10000
+# Rows from which a well's cells are not brought to one task.
+CROWDED_WELL = 100_000
 
 
 def _explode_channels(df: DataFrame, keys: Sequence[str], channels: Sequence[str], fields: dict) -> DataFrame:
@@ -108,13 +110,26 @@ def _long_values(cell_data: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, "_e.channel", "_e.value").where(F.col("value").isNotNull()))
 
 
-def well_channel_medians(cell_data: DataFrame) -> DataFrame:
-    """Per file, well and channel: the exact median of the non-null values (mean of the middle two when even)."""
-    long = _long_values(cell_data, ["file_id", "well"])
-    med = exact_median(long, ["file_id", "well", "channel"], "value")
-    return med.select("file_id", plate_row(F.col("well")).alias("plate_row"),
-                      plate_col(F.col("well")).alias("plate_col"), "channel", "n",
-                      F.col("median").alias("median_value"))
+def well_channel_medians(cell_data: DataFrame, crowded_from: int = CROWDED_WELL) -> DataFrame:
+    """Per file, well and channel: the exact median of the non-null values (mean of the middle two when even).
+
+    Wells are many and nearly all small, so the cells of a well are brought together and each channel's median
+    is taken there. Only wells with ``crowded_from`` rows or more, of which there are few, go through ``exact_median``,
+    which needs no group in one place.
+    """
+    channels, well = channel_columns(cell_data), ["file_id", "well"]
+    crowded = small_table(cell_data.groupBy(*well).count().where(F.col("count") >= crowded_from).select(*well))
+    cells = distinct_cells(cell_data.select("file_id", "line_no", "well", *[qcol(c) for c in channels]))
+    aggs = []
+    for c in channels:
+        aggs += [F.count(qcol(c)).alias(f"n_{c}"), F.median(qcol(c)).alias(f"median_value_{c}")]
+    wide = cells.join(crowded, well, "left_anti").drop("line_no").repartition(*well).groupBy(*well).agg(*aggs)
+    medians = _explode_channels(wide, well, channels, {"n": "long", "median_value": "double"}).where("n > 0")
+    if not crowded.isEmpty():
+        long = _long_values(cell_data.join(crowded, well, "left_semi"), well)
+        medians = medians.unionByName(exact_median(long, [*well, "channel"], "value").withColumnRenamed("median", "median_value"))
+    return medians.select("file_id", plate_row(F.col("well")).alias("plate_row"),
+                          plate_col(F.col("well")).alias("plate_col"), "channel", "n", "median_value")
 
 
 def channel_quantiles_approx(cell_data: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:

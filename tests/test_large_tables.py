@@ -1,12 +1,20 @@
 """Steps over the cell table hold and move little per cell, and still count and order every cell."""
 
-from platelens.operators import effects
+from platelens.operators import effects, profiles
+from tests.helpers import cells
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_medians_of_small_and_crowded_wells_agree(spark):
+    rows = [(1, n, f"B0{n % 3}", 1, n, float(n * n % 17), None if n % 2 else float(n)) for n in range(40)]
+    data = cells(spark, [*rows, *rows[:9]])
+    few, many, mixed = (sorted(map(tuple, profiles.well_channel_medians(data, crowded_from=n).collect())) for n in (1000, 1, 16))
+    assert few == many == mixed and len(few) == 6
+
+
 def test_treatments_are_not_gathered_on_the_driver(spark):
     annotated = spark.createDataFrame(
         [(k, label, 5, float(p)) for k in (1, 2) for label, p in (("neg", 1), ("neg", 2), ("a", 3), ("b", 0))],
