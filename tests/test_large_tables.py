@@ -1,13 +1,39 @@
 """Steps over the cell table hold and move little per cell, and still count and order every cell."""
 
-from platelens.operators import effects, profiles
-from tests.helpers import cells
+import pytest
+
+from platelens import run
+from platelens.operators import effects, gating, profiles, wells
+from tests.helpers import cells, link
+
+# Jobs over well summaries whose whole plan can be seen.
+SUMMARY_JOBS = (
+    "percent_positive",
+)
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("name", SUMMARY_JOBS)
+def test_no_aggregation_holds_a_row_per_line(spark, data_root, name):
+    plan = plan_of(getattr(run, name)(spark, str(data_root / "odd")))
+    keys = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert keys and not any(key.strip().startswith("line_no#") for group in keys for key in group.split(","))
+
+
+def test_lines_are_counted_once_across_blocks(spark):
+    lines = [-65, -64, -1, 0, 1, 62, 63, 64, 127, 128, 10**12]
+    data = cells(spark, [(1, n, "B02", 1, 1, float(i), 0.0) for i, n in enumerate(lines)] * 2)
+    job_files, stored = link(spark, "5;0")
+    gated = gating.gate_by_experiment(job_files, stored, data)
+    assert sorted((r.line_no, r.is_positive) for r in gated.collect()) == [(n, i >= 5) for i, n in enumerate(lines)]
+    row = gating.well_summary(job_files, stored, data).first()
+    assert (row.n_cells, row.n_positive) == (11, 6)
+    assert wells.well_counts(data).first().n_cells == 11
+
+
 def test_medians_of_small_and_crowded_wells_agree(spark):
     rows = [(1, n, f"B0{n % 3}", 1, n, float(n * n % 17), None if n % 2 else float(n)) for n in range(40)]
     data = cells(spark, [*rows, *rows[:9]])
