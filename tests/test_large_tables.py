@@ -9,6 +9,7 @@ from tests.helpers import cells, link
 # Jobs over well summaries whose whole plan can be seen.
 SUMMARY_JOBS = (
     "percent_positive",
+    "annotate_wells",
 )
 
 
