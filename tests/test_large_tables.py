@@ -10,6 +10,7 @@ from tests.helpers import cells, link
 SUMMARY_JOBS = (
     "percent_positive",
     "annotate_wells",
+    "condition_summary",
 )
 
 
