@@ -11,6 +11,7 @@ SUMMARY_JOBS = (
     "percent_positive",
     "annotate_wells",
     "condition_summary",
+    "gate_by_experiment",
 )
 
 
