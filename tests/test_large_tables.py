@@ -12,6 +12,7 @@ SUMMARY_JOBS = (
     "annotate_wells",
     "condition_summary",
     "gate_by_experiment",
+    "rethreshold_experiments",
 )
 
 
