@@ -13,6 +13,7 @@ SUMMARY_JOBS = (
     "condition_summary",
     "gate_by_experiment",
     "rethreshold_experiments",
+    "well_summary",
 )
 
 
