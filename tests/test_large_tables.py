@@ -14,6 +14,7 @@ SUMMARY_JOBS = (
     "gate_by_experiment",
     "rethreshold_experiments",
     "well_summary",
+    "well_summary_rollup",
 )
 
 
