@@ -15,6 +15,7 @@ SUMMARY_JOBS = (
     "rethreshold_experiments",
     "well_summary",
     "well_summary_rollup",
+    "well_zscore_outliers",
 )
 
 
