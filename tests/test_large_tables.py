@@ -16,6 +16,7 @@ SUMMARY_JOBS = (
     "well_summary",
     "well_summary_rollup",
     "well_zscore_outliers",
+    "heatmap_cells",
 )
 
 
