@@ -17,6 +17,7 @@ SUMMARY_JOBS = (
     "well_summary_rollup",
     "well_zscore_outliers",
     "heatmap_cells",
+    "plate_edge_effect",
 )
 
 
