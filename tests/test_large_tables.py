@@ -18,6 +18,7 @@ SUMMARY_JOBS = (
     "well_zscore_outliers",
     "heatmap_cells",
     "plate_edge_effect",
+    "plate_matrix",
 )
 
 
