@@ -19,6 +19,7 @@ SUMMARY_JOBS = (
     "heatmap_cells",
     "plate_edge_effect",
     "plate_matrix",
+    "plate_zprime",
 )
 
 
