@@ -231,3 +231,30 @@ def settled_centres(cells: pd.DataFrame, columns: list[str], k: int) -> pd.DataF
     out.insert(0, "cluster", np.arange(len(centres), dtype=np.int32))
     out.insert(0, "file_id", cells["file_id"].iloc[0])
     return out
+
+
+def largest_gaps(rows: pd.DataFrame) -> pd.DataFrame:
+    """Largest difference of running shares, times both sizes, of each file and its ``others`` within one range of values.
+
+    A file has a row per part of its values: ``held`` are those inside the range,
+    ``before`` counts those below it and ``size`` all of them.
+    """
+    files = {}
+    for file_id, parts in rows.groupby("file_id"):
+        held = np.sort(np.concatenate(parts["held"].to_numpy()))
+        before = int(parts["before"].sum())
+        # Of equal values the last one counts, as they are passed together.
+        upto = before + np.searchsorted(held, held, "right")
+        files[file_id] = held, before, upto, int(parts["size"].sum()), parts["others"].iloc[0]
+    out = []
+    for a, (held_a, before_a, upto_a, size_a, others) in files.items():
+        for b in others if others is not None else ():
+            if b in files:
+                held_b, before_b, upto_b, size_b, _ = files[b]
+                at_a = size_b * upto_a - size_a * (before_b + np.searchsorted(held_b, held_a, "right"))
+                at_b = size_b * (before_a + np.searchsorted(held_a, held_b, "right")) - size_a * upto_b
+                start = abs(size_b * before_a - size_a * before_b)
+                out.append((a, b, size_a, size_b, max(start, np.abs(at_a).max(initial=0), np.abs(at_b).max(initial=0))))
+    found = pd.DataFrame(out, columns=["file_a", "file_b", "size_a", "size_b", "gap"])
+    found.insert(2, "channel", rows["channel"].iloc[0])
+    return found

@@ -1,79 +1,91 @@
 """How far the intensity distributions of replicate plates lie apart.
 
 The Kolmogorov-Smirnov distance of two files is the largest difference of their
-running shares over all values. Each file is first reduced to counts per narrow
-bin, and pairs of files are compared bin by bin. Within a bin the difference
-can only exceed the largest one at a bin's end if the counts allow it, so single
-values are looked at in very few bins and the result is exact.
+running shares over all values. The values of each file are sent to the requests
+it takes part in, once each, and all pairs of a request are compared there, so
+what is moved grows with the members and not with their pairs. A request with
+very many values is cut into ranges of values that are compared on their own.
 """
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platelens.functions import fits
 from platelens.functions.columns import channel_columns, qcol
-from platelens.functions.joins import broadcast_if_small, materialize, small_table
+from platelens.functions.joins import broadcast_if_small, deal_groups, materialize, small_table
 from platelens.operators.cells import distinct_cells
 
-# Bins per unit of the logarithm of intensities.
-BINS = 200
-SIDES = ["file_a", "file_b", "channel"]
+cloudpickle.register_pickle_by_value(fits)
 
+# Lines of a file whose values are kept together in one row.
+CHUNK_LINES = 65_536
+# Files that one task compares to all others of a request.
+BLOCK_FILES = 64
+# Values of a request and channel from which they are cut into ranges of about this many, at most RANGES.
+RANGE_VALUES = 4_000_000
+RANGES = 256
 
-def _running(per_value: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Add ``a`` and ``b``, the values of both files up to each row's own, counted within ``keys``."""
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_value.withColumn("a", F.sum("n_a").over(so_far)).withColumn("b", F.sum("n_b").over(so_far))
 
-
-def _side_by_side(counts: DataFrame, pairs: DataFrame, by: list[str]) -> DataFrame:
-    """Counts ``n`` per file and ``by``, as ``n_a`` and ``n_b`` for every pair of files."""
-    keys = [c for c in pairs.columns if c in by]
-    sides = [counts.withColumnRenamed("file_id", f"file_{x}").join(pairs, [f"file_{x}", *keys]).withColumn(f"n_{x}", F.col("n"))
-             .select("file_a", "file_b", *by, *[(F.col("n") if y == x else F.lit(0)).cast("long").alias(f"n_{y}") for y in "ab"])
-             for x in "ab"]
-    return sides[0].unionByName(sides[1]).groupBy("file_a", "file_b", *by).agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"))
-
-
-def file_distances(pairs: DataFrame, cell_data: DataFrame) -> DataFrame:
+def _values(cell_data: DataFrame, files: DataFrame) -> DataFrame:
+    """The values of ``files`` per channel, as arrays ``held`` of at most ``CHUNK_LINES``; null and NaN are left out."""
+    channels = channel_columns(cell_data)
+    cells = distinct_cells(cell_data.select("file_id", "line_no", *[qcol(c) for c in channels]).join(files, "file_id", "left_semi"))
+    numbers = [qcol(c).cast("double") for c in channels]
+    chunks = cells.groupBy("file_id", F.floor(F.col("line_no") / CHUNK_LINES).alias("_chunk")).agg(
+        *[F.collect_list(F.when(~F.isnan(v), v)).alias(f"_v{i}") for i, v in enumerate(numbers)])
+    entries = F.array(*[F.struct(F.lit(c.lower()).alias("channel"), F.col(f"_v{i}").alias("held")) for i, c in enumerate(channels)])
+    return chunks.select("file_id", F.inline(entries)).where(F.size("held") > 0)
+
+
+def _ranges(members: DataFrame, values: DataFrame, range_values: int) -> DataFrame:
+    """Values ``bounds`` at which a group's values of a channel are cut, for groups with more than ``range_values``."""
+    sizes = materialize(values.groupBy("file_id", "channel").agg(F.sum(F.size("held")).alias("n")))
+    crowded = materialize(members.join(sizes, "file_id").groupBy("group", "channel").agg(F.sum("n").alias("n"))
+                          .where(F.col("n") > range_values))
+    steps = [i / RANGES for i in range(1, RANGES)]
+    cuts = (members.select("group", "file_id").join(values, "file_id").join(broadcast_if_small(crowded), ["group", "channel"])
+            .select("group", "channel", "n", F.explode("held").alias("value"))
+            .groupBy("group", "channel", "n").agg(F.percentile_approx("value", steps, 10 * RANGES).alias("cuts")))
+    every = F.greatest(F.lit(1), F.floor(F.lit(RANGES * range_values) / F.col("n"))).cast("int")
+    return cuts.select("group", "channel", every.alias("every"), "cuts").select(
+        "group", "channel", F.array_distinct(F.filter("cuts", lambda _, i: (i + 1) % F.col("every") == 0)).alias("bounds"))
+
+
+def file_distances(pairs: DataFrame, cell_data: DataFrame, range_values: int = RANGE_VALUES) -> DataFrame:
     """Per pair ``file_a, file_b`` and channel of which both files have values: ``size_a, size_b, distance``.
 
-    Null and NaN values are left out; every measured line counts once.
+    ``pairs`` also names the ``comparison_id`` in which files meet; those that meet in several are compared in the
+    largest. Null and NaN values are left out; every measured line counts once.
     """
-    pairs = materialize(pairs.select("file_a", "file_b").distinct())
-    channels = channel_columns(cell_data)
-    files = small_table(pairs.select(F.explode(F.array("file_a", "file_b")).alias("file_id")).distinct())
-    cells = distinct_cells(cell_data.select("file_id", "line_no", *[qcol(c) for c in channels]).join(files, "file_id", "left_semi"))
-    entries = F.array(*[F.struct(F.lit(c.lower()).alias("channel"), qcol(c).cast("double").alias("value")) for c in channels])
-    value = F.col("value")
-    values = (cells.select("file_id", F.inline(entries)).where(value.isNotNull() & ~F.isnan(value))
-              .withColumn("bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS).cast("long")))
-
-    binned = materialize(values.groupBy("file_id", "channel", "bin").agg(F.count("*").alias("n")))
-    steps = _running(_side_by_side(binned, broadcast_if_small(pairs), ["channel", "bin"]), SIDES, "bin")
-    whole = Window.partitionBy(*SIDES)
-    steps = steps.withColumn("size_a", F.sum("n_a").over(whole)).withColumn("size_b", F.sum("n_b").over(whole))
-    share = lambda a, b: F.col("size_b") * a - F.col("size_a") * b  # the difference of shares, times both sizes
-    before_a, before_b = F.col("a") - F.col("n_a"), F.col("b") - F.col("n_b")
-    steps = materialize(steps.where("size_a > 0 and size_b > 0").select(
-        *SIDES, "bin", "size_a", "size_b", before_a.alias("before_a"), before_b.alias("before_b"),
-        F.abs(share(F.col("a"), F.col("b"))).alias("at_end"),
-        F.greatest(F.abs(share(F.col("a"), before_b)), F.abs(share(before_a, F.col("b")))).alias("at_most")))
-    ends = materialize(steps.groupBy(*SIDES, "size_a", "size_b").agg(F.max("at_end").alias("at_end")))
-
-    open_bins = materialize(steps.drop("at_end").join(ends.select(*SIDES, "at_end"), SIDES).where("at_most > at_end")
-                            .select(*SIDES, "bin", "size_a", "size_b", "before_a", "before_b"))
-    looked_at = small_table(open_bins.select(F.explode(F.array("file_a", "file_b")).alias("file_id"), "channel", "bin").distinct())
-    single = (values.join(looked_at, ["file_id", "channel", "bin"], "left_semi")
-              .groupBy("file_id", "channel", "bin", "value").agg(F.count("*").alias("n")))
-    keys = [*SIDES, "bin"]
-    inside = (_running(_side_by_side(single, open_bins.select(keys), ["channel", "bin", "value"]), keys, "value")
-              .join(open_bins, keys).groupBy(*SIDES)
-              .agg(F.max(F.abs(share(F.col("a") + F.col("before_a"), F.col("b") + F.col("before_b")))).alias("inside")))
-    largest = F.greatest("at_end", F.coalesce("inside", F.lit(0)))
-    return ends.join(inside, SIDES, "left").select(*SIDES, "size_a", "size_b",
-                                                   (largest / F.col("size_a") / F.col("size_b")).alias("distance"))
+    request = Window.partitionBy("comparison_id")
+    met = (pairs.select("comparison_id", "file_a", "file_b").distinct().withColumn("_n", F.count(F.lit(1)).over(request))
+           .groupBy("file_a", "file_b").agg(F.max(F.struct("_n", "comparison_id")).alias("_in"))
+           .select("file_a", "file_b", "_in.comparison_id"))
+    block = F.floor((F.dense_rank().over(request.orderBy("file_a")) - 1) / BLOCK_FILES)
+    met = materialize(met.select("file_a", "file_b", F.struct("comparison_id", block.alias("block")).alias("group")))
+    others = met.groupBy("group", F.col("file_a").alias("file_id")).agg(F.collect_list("file_b").alias("others"))
+    members = materialize(met.select("group", F.explode(F.array("file_a", "file_b")).alias("file_id")).distinct()
+                          .join(others, ["group", "file_id"], "left"))
+
+    values = materialize(_values(cell_data, small_table(members.select("file_id").distinct())))
+    bounds = small_table(_ranges(members, values, range_values))
+    # Each range holds the values between two bounds; those up to its lower bound are only counted.
+    last = F.coalesce(F.size("bounds"), F.lit(0))
+    low, high = F.get("bounds", F.col("range") - 1), F.get("bounds", F.col("range"))
+    whole = F.col("bounds").isNull()
+    dealt = (values.join(broadcast_if_small(members), "file_id").join(bounds, ["group", "channel"], "left")
+             .withColumn("range", F.explode(F.sequence(F.lit(0), F.when(whole, F.lit(0)).otherwise(last))))
+             .select("group", "channel", "range", "file_id", "others", F.size("held").alias("size"),
+                     F.when(whole | low.isNull(), F.lit(0)).otherwise(F.size(F.filter("held", lambda v: v <= low))).alias("before"),
+                     F.when(whole, F.col("held")).otherwise(F.filter("held", lambda v: (low.isNull() | (v > low)) & (high.isNull() | (v < high))))
+                     .alias("held")))
+    gaps = deal_groups(dealt, ["group", "channel", "range"]).groupBy("group", "channel", "range").applyInPandas(
+        fits.largest_gaps, "file_a long, file_b long, channel string, size_a long, size_b long, gap long")
+    return gaps.groupBy("file_a", "file_b", "channel", "size_a", "size_b").agg(
+        (F.max("gap") / F.col("size_a") / F.col("size_b")).alias("distance"))
 
 
 def replicate_intensity_shift(valid: DataFrame, cell_data: DataFrame) -> DataFrame:

@@ -37,6 +37,28 @@ def test_distances_equal_plain_ones(spark):
     assert got[1, 60, 99].distance == 0
 
 
+def test_distances_write_no_row_per_pair_and_value(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    values = {f: np.r_[np.zeros(40 * f), np.round(rng.gamma(2, 300 + 9 * f, 150), 2)] for f in range(1, 11)}
+    rows = [(f, i + 2, "A1", 1, i, float(v), None) for f, vs in values.items() for i, v in enumerate(vs)]
+    pairs = spark.createDataFrame([(1, a, b) for a, b in itertools.combinations_with_replacement(values, 2)],
+                                  "comparison_id long, file_a long, file_b long")
+    written, write = [], shifts.materialize
+
+    def counted(df):
+        written.append(write(df))
+        return written[-1]
+
+    monkeypatch.setattr(shifts, "materialize", counted)
+    whole = shifts.file_distances(pairs, cells(spark, rows)).collect()
+    assert max(df.count() for df in written) <= len(rows)
+    # Cut into ranges, with zeros that fill more than one, the distances are the same.
+    cut = shifts.file_distances(pairs, cells(spark, rows), range_values=300).collect()
+    assert sorted(cut) == sorted(whole) and len(whole) == 55
+    for r in whole:
+        assert abs(r.distance - plain_distance(values[r.file_a], values[r.file_b])) < 1e-12
+
+
 def test_distances_on_stored_plates(spark, data_root):
     folder = str(data_root / "odd")
     table = {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in ("cell_data", "comparison_requests", "jobs", "job_files")}
