@@ -220,13 +220,16 @@ def settled_centres(cells: pd.DataFrame, columns: list[str], k: int) -> pd.DataF
     """K-means centres of one file's sampled cells, started from the ``k`` cells with the smallest ``_key``."""
     x = cells.sort_values(["_key", "line_no"])[columns].to_numpy(dtype=float)
     centres, before = x[:k].copy(), None
+    across, clusters = np.ascontiguousarray(x.T), np.arange(len(centres))[:, None]
     while True:
-        nearest = np.stack([((x - c) ** 2).sum(axis=1) for c in centres]).argmin(axis=0)
+        # The squared distance to each centre, less the part that is the same for all centres.
+        nearest = ((centres**2).sum(axis=1)[:, None] - 2 * (centres @ across)).argmin(axis=0)
         if before is not None and (nearest == before).all():
             break
         before = nearest
-        for j in np.unique(nearest):
-            centres[j] = x[nearest == j].mean(axis=0)
+        inside = (nearest == clusters).astype(float)
+        sizes = inside.sum(axis=1)
+        centres[sizes > 0] = (inside @ x)[sizes > 0] / sizes[sizes > 0, None]
     out = pd.DataFrame(centres, columns=columns)
     out.insert(0, "cluster", np.arange(len(centres), dtype=np.int32))
     out.insert(0, "file_id", cells["file_id"].iloc[0])

@@ -140,6 +140,8 @@ def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, seed: int = 7, tolera
     written each round so the plan does not grow. A file leaves the rounds when
     the summed squares of its centres' moves, in standard deviations, are at most
     ``tolerance``; further rounds would change the cluster of hardly any cell.
+    Whenever half of the files have left, the cells of the others are written
+    apart, so that later rounds read no more than they need.
     Start centres are those that a sample of at most ``START_CELLS`` cells per
     file settles on, so that few passes over all cells remain. ``centre`` is the
     cluster's mean in original units.
@@ -172,16 +174,18 @@ def cell_clusters_kmeans(cell_data: DataFrame, k: int = 4, seed: int = 7, tolera
             for i, x in enumerate(xs):
                 diff = F.col(x) - F.col(f"_c{j}_{i}")
                 d = d + diff * diff
-            dists.append(F.coalesce(d, F.lit(float("inf"))))
+            dists.append(F.struct(F.coalesce(d, F.lit(float("inf"))).alias("distance"), F.lit(j).alias("cluster")))
+        # Every distance stands in the expression once, which keeps the generated code small enough to be compiled.
         nearest = F.least(*dists) if k > 1 else dists[0]
-        choice = F.lit(None).cast("int")
-        for j in reversed(range(k)):
-            choice = F.when(dists[j] == nearest, F.lit(j)).otherwise(choice)
-        return joined.withColumn("cluster", choice)
+        return joined.withColumn("cluster", nearest["cluster"])
 
     centres = materialize(wide(starts).withColumn("_shift", F.lit(float("inf"))))
-    while not (moving := centres.where(F.col("_shift") > tolerance)).isEmpty():
-        moved = assign(z, moving.drop("_shift")).groupBy("file_id", "cluster").agg(*[F.avg(x).alias(x) for x in xs])
+    points, n_files = z, centres.count()
+    while n_moving := (moving := centres.where(F.col("_shift") > tolerance)).count():
+        if 2 * n_moving <= n_files:
+            points, n_files = materialize(points.select("file_id", *xs).join(
+                broadcast_if_small(moving.select("file_id"), bound=moments), "file_id", "left_semi")), n_moving
+        moved = assign(points, moving.drop("_shift")).groupBy("file_id", "cluster").agg(*[F.avg(x).alias(x) for x in xs])
         updated = wide(moved)
         names = [f"_c{j}_{i}" for j in range(k) for i in range(m)]
         shift = F.lit(0.0)

@@ -1,9 +1,10 @@
 """Steps over the cell table hold and move little per cell, and still count and order every cell."""
 
+import numpy as np
 import pytest
 
 from platelens import run
-from platelens.operators import effects, gating, profiles, wells
+from platelens.operators import effects, gating, populations, profiles, wells
 from tests.helpers import cells, link
 
 # Jobs over well summaries whose whole plan can be seen.
@@ -60,3 +61,20 @@ def test_treatments_are_not_gathered_on_the_driver(spark):
     assert "strategy=broadcast" not in plan_of(tested)
     got = {r.well_label: (r.n_wells, r.n_pairs, r.share_above, round(r.p_value, 9)) for r in tested.collect()}
     assert got == {"a": (2, 4, 1.0, round(2 / 9, 9)), "b": (2, 4, 0.0, round(2 / 9, 9))}
+
+
+def test_clustering_rounds_read_only_unsettled_files(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(f, n, "A01", 1, n, *map(float, rng.normal(size=2))) for f, size in ((1, 15), (2, 15), (3, 15), (4, 400)) for n in range(size)]
+    written, write = [], populations.materialize
+
+    def kept(df):
+        written.append(write(df))
+        return written[-1]
+
+    monkeypatch.setattr(populations, "materialize", kept)
+    monkeypatch.setattr(populations, "START_CELLS", 20)
+    got = populations.cell_clusters_kmeans(cells(spark, rows), k=3).collect()
+    later = [df for df in written if df.columns == ["file_id", "_x0", "_x1"]]
+    assert later and all({r.file_id for r in df.collect()} == {4} and df.count() == 400 for df in later)
+    assert len(got) == len(rows) and {r.cluster for r in got} == {0, 1, 2}
