@@ -16,63 +16,109 @@ import pandas as pd
 
 # Least standard deviation of a component of log intensities.
 LEAST_SD = 0.05
-# Rise of the mean log-likelihood per value below which the fit of two components ends.
+# Rise of the mean log-likelihood per value, still to be had, below which the fit of two components ends.
 SETTLED = 1e-10
+# Part of its foreseen gain by which a leap over many rounds may miss it: where rounds draw nearer to each other, and
+# where they part, so that a small deviation could lead to another fit.
+MISSED, MISSED_PARTING = 0.25, 0.025
+# Farthest that a leap may move a parameter.
+LONGEST_LEAP = 1.0
 # Lowest and highest slope of a dose-response curve.
 HILL = (0.5, 4.0)
 
 
-def mixture_components(group: pd.DataFrame) -> pd.DataFrame:
-    """Two normal densities fitted by expectation-maximisation to binned log intensities of one file and channel.
+def _mixture_round(x: np.ndarray, w: np.ndarray, at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One round of expectation-maximisation for two normal densities over values ``x`` with weights ``w``.
 
-    Input: ``file_id``, ``channel`` and per bin ``n``, ``sum``, ``squares``, ``low``
-    and ``high`` of its logs. The fit starts from the lower and the upper half of
-    the values and runs until a round raises the mean log-likelihood per value by
-    less than ``SETTLED``. Standard deviations are at least ``LEAST_SD``. With fewer than two
-    distinct logs the parameters are null. The threshold is where the weighted
-    densities cross between the means, or the middle of the means if they do not
-    cross there.
+    ``at`` holds the log odds of the second density, both means and the logs of both
+    standard deviations. Returns the mean log-likelihood there, where the round leads,
+    and along five independent axes: the slope of the likelihood, the part of the way
+    that each round leaves to the next, and the axes themselves.
+    """
+    (odds, *mu), sd = at[:3], np.exp(at[3:])
+    shares = -np.logaddexp(0, [odds, -odds])
+    u, v = (x - mu[0]) / sd[0], (x - mu[1]) / sd[1]
+    # How the log odds of a value's belonging to the second density change with each parameter.
+    change = np.empty((5, len(x)))
+    change[0], change[1], change[2], change[3], change[4] = 1.0, -u, v, 1 - u * u, v * v - 1
+    heights = shares - at[3:] - 0.5 * math.log(2 * math.pi)
+    one, two = heights[0] - 0.5 * u * u, heights[1] - 0.5 * v * v
+    less = np.exp(-np.abs(two - one))
+    likelihood = float(w @ (np.maximum(one, two) + np.log1p(less)))
+    larger = 1 / (1 + less)
+    first = np.where(two > one, less, 1.0) * larger
+    second = np.where(two > one, 1.0, less) * larger
+    in_first, in_second = change @ (w * first), change @ (w * second)
+    size = np.maximum([in_first[0], in_second[0]], 1e-300)
+    shift, wider = np.array([-in_first[1], in_second[2]]), np.array([-in_first[3], in_second[4]])
+    moved, least = shift / size, math.log(LEAST_SD)
+    width = at[3:] + 0.5 * np.log(np.maximum(1 + wider / size - moved**2, 1e-300))
+    plain = np.array([math.log(size[1] / size[0]), *(mu + sd * moved), *np.maximum(width, least)])
+    slope = np.array([size[1] - math.exp(shares[1]), *shift, *wider])
+    # Curvature if it were known which density each value belongs to, and the part of it that is lost as it is not.
+    known = np.maximum([math.exp(shares.sum()), *size, *(2 * size)], 1e-300)
+    lost = (change * (w * first * second)) @ change.T
+    scale = 1 / np.sqrt(known)
+    scale[3:][(at[3:] <= least) & (slope[3:] < 0)] = 0.0  # may not become narrower
+    left, axes = np.linalg.eigh(scale[:, None] * lost * scale)
+    return likelihood, plain, axes.T @ (scale * slope), left, (scale * np.array([1.0, *sd, 1.0, 1.0]))[:, None] * axes
+
+
+def mixture_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The two normal densities that the log intensities of each file and channel mix, and where they are best split.
+
+    A row holds ``file_id``, ``channel``, the numbers ``counts`` and ``sums`` of its
+    bins, and the ``low`` and ``high`` end of its logs. With fewer than two distinct
+    logs the parameters are null.
     """
-    group = group.sort_values("low")
-    w, sums, squares = (group[c].to_numpy(dtype=float) for c in ("n", "sum", "squares"))
-    total, x = w.sum(), sums / w
-    out = {"file_id": group["file_id"].iloc[0], "channel": group["channel"].iloc[0], "n": int(total)}
     names = ["weight_dim", "weight_bright", "mean_dim", "mean_bright", "sd_dim", "sd_bright", "log_threshold", "threshold"]
-    if group["low"].iloc[0] == group["high"].max():
-        return pd.DataFrame([out | dict.fromkeys(names, np.nan)])
-
-    def maximise(resp: np.ndarray) -> np.ndarray:
-        """Log odds of the second component, both means and the logs of both standard deviations."""
-        nk = np.maximum(resp @ w, 1e-300)
-        mu = (resp @ sums) / nk
-        sd = np.sqrt(np.maximum((resp @ squares) / nk - mu**2, LEAST_SD**2))
-        return np.array([math.log(nk[1] / nk[0]), *mu, *np.log(sd)])
-
-    def improve(at: np.ndarray) -> tuple[np.ndarray, float]:
-        """One round of expectation-maximisation, and the mean log-likelihood before it."""
-        odds, mu, sd = at[0], at[1:3], np.maximum(np.exp(at[3:]), LEAST_SD)
-        shares = -np.logaddexp(0, [odds, -odds])
-        logs = (shares - np.log(sd) - 0.5 * math.log(2 * math.pi))[:, None] - 0.5 * ((x - mu[:, None]) / sd[:, None]) ** 2
-        whole = np.logaddexp(logs[0], logs[1])
-        return maximise(np.exp(logs - whole)), float(w @ whole / total)
-
-    lower = np.clip(total / 2 - (np.cumsum(w) - w), 0, w) / w  # part of each bin in the lower half
-    at, longest = maximise(np.stack([lower, 1 - lower])), 1.0
-    while True:
-        one, start = improve(at)
-        two, reached = improve(one)
-        if reached - start < SETTLED:
-            break
-        # Rounds shrink by a steady factor, so two of them tell how far to leap. A leap that loses is not taken,
-        # and only as leaps succeed may they become longer, so the fit stays near the path of single rounds.
-        step, turn = one - at, two - 2 * one + at
-        leap = min(longest, max(1.0, float(np.linalg.norm(step) / max(np.linalg.norm(turn), 1e-300))))
-        beyond, landed = improve(at + 2 * leap * step + leap**2 * turn)
-        won = landed >= reached
-        at = beyond if won else two
-        longest = longest * 2 if won and leap == longest else longest if won else max(longest / 2, 1.0)
-    pi = np.exp(-np.logaddexp(0, [two[0], -two[0]]))
-    mu, sd = two[1:3], np.exp(two[3:])
+    for batch in batches:
+        rows = [(r.file_id, r.channel, int(r.counts.sum()), *([np.nan] * len(names) if r.low == r.high else _mixture(r.counts, r.sums)))
+                for r in batch.itertuples(index=False)]
+        yield pd.DataFrame(rows, columns=["file_id", "channel", "n", *names])
+
+
+def _mixture(counts: np.ndarray, sums: np.ndarray) -> list[float]:
+    """Two normal densities fitted by expectation-maximisation to binned values, and the threshold between them.
+
+    The fit starts from the lower and the upper half of the values, follows the
+    rounds in leaps, and runs until the mean log-likelihood per value can rise by less
+    than ``SETTLED`` in all further rounds together. Standard deviations are at least
+    ``LEAST_SD``. The threshold is where the weighted densities cross between the
+    means, or the middle of the means if they do not cross there.
+    """
+    x = sums / counts
+    order = np.argsort(x)
+    x, w = x[order], counts[order] / counts.sum()
+    lower = np.clip(0.5 - (np.cumsum(w) - w), 0, w)  # part of each bin in the lower half
+    halves = np.stack([lower, w - lower])
+    size = halves.sum(axis=1)
+    mu = halves @ x / size
+    sd = np.sqrt((halves * (x - mu[:, None]) ** 2).sum(axis=1) / size)
+    at = np.array([math.log(size[1] / size[0]), *mu, *np.log(np.maximum(sd, LEAST_SD))])
+    now, rounds, settled = _mixture_round(x, w, at), 1.0, False
+    while not settled:
+        likelihood, plain, slope, left, axes = now
+        # Each round leaves a steady part of the way along an axis to the next one, which tells where many rounds lead
+        # and what they gain. Only while that comes true are more rounds taken at once, so the fit stays on their path.
+        closed = np.where(np.abs(1 - left) < 1e-12, 1e-12, 1 - left)
+        settled = bool(0.5 * slope**2 @ (1 / np.abs(closed)) < SETTLED)
+        part = closed > 0 if settled else -np.expm1(rounds * np.log(np.maximum(1 - closed, 1e-300)))
+        way = part * slope / closed
+        gain, leap = float(slope @ way - 0.5 * closed @ way**2), axes @ way
+        single = rounds == 1 and not settled
+        if not single and np.abs(leap).max() > LONGEST_LEAP:
+            rounds = max(rounds / 4, 1.0)
+            continue
+        to = plain if single else at + leap
+        to[3:] = np.maximum(to[3:], math.log(LEAST_SD))
+        beyond = _mixture_round(x, w, to)
+        foreseen = abs(beyond[0] - likelihood - gain) <= (MISSED if left[-1] < 1 else MISSED_PARTING) * gain + 1e-13
+        if single or foreseen:
+            at, now = to, beyond
+        rounds = rounds * 2 if foreseen else max(rounds / 4, 1.0)
+    pi = np.exp(-np.logaddexp(0, [at[0], -at[0]]))
+    mu, sd = at[1:3], np.exp(at[3:])
     lo, hi = (0, 1) if mu[0] <= mu[1] else (1, 0)
     # Crossing of the two weighted densities: a x^2 + b x + c = 0.
     a = 1 / (2 * sd[lo] ** 2) - 1 / (2 * sd[hi] ** 2)
@@ -83,8 +129,7 @@ def mixture_components(group: pd.DataFrame) -> pd.DataFrame:
         [(-b + s * math.sqrt(b * b - 4 * a * c)) / (2 * a) for s in (1, -1)] if b * b - 4 * a * c >= 0 and a != 0 else [])
     between = [r for r in roots if mu[lo] <= r <= mu[hi]]
     cut = between[0] if between else (mu[lo] + mu[hi]) / 2
-    values = [pi[lo], pi[hi], mu[lo], mu[hi], sd[lo], sd[hi], cut, math.exp(cut)]
-    return pd.DataFrame([out | {k: float(v) for k, v in zip(names, values, strict=True)}])
+    return [float(v) for v in (pi[lo], pi[hi], mu[lo], mu[hi], sd[lo], sd[hi], cut, math.exp(cut))]
 
 
 def newton_steps(batches: Iterator[pd.DataFrame], ridge: float, tolerance: float) -> Iterator[pd.DataFrame]:

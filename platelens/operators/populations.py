@@ -39,12 +39,12 @@ def _log_mixtures(cell_data: DataFrame) -> DataFrame:
     logs = (cells.select("file_id", F.explode(entries).alias("_e")).select("file_id", "_e.channel", "_e.log")
             .where(F.abs("log") < float("inf")))
     bins = logs.groupBy("file_id", "channel", F.floor(F.col("log") / LOG_STEP).alias("_bin")).agg(
-        F.count("*").alias("n"), F.sum("log").alias("sum"), F.sum(F.col("log") * F.col("log")).alias("squares"),
-        F.min("log").alias("low"), F.max("log").alias("high"))
+        F.count("*").alias("n"), F.sum("log").alias("sum"), F.min("log").alias("low"), F.max("log").alias("high"))
     schema = ("file_id long, channel string, n long, weight_dim double, weight_bright double, mean_dim double, "
               "mean_bright double, sd_dim double, sd_bright double, log_threshold double, threshold double")
-    return deal_groups(bins, ["file_id", "channel"]).groupBy("file_id", "channel").applyInPandas(
-        fits.mixture_components, schema)
+    return deal_groups(bins, ["file_id", "channel"]).groupBy("file_id", "channel").agg(
+        F.collect_list("n").alias("counts"), F.collect_list("sum").alias("sums"), F.min("low").alias("low"),
+        F.max("high").alias("high")).mapInPandas(fits.mixture_components, schema)
 
 
 def channel_mixture_components(cell_data: DataFrame) -> DataFrame:

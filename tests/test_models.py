@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from platelens.functions import fits
 from platelens.operators import controls, doses, overlaps, populations
 from platelens.operators.wells import plate_profile
 from tests.helpers import cells
@@ -134,3 +135,28 @@ def test_mixtures_fit_as_well_as_one_on_single_values(spark):
     cut = populations.gate_mixture_threshold(table).where("file_id = 1").first()
     assert np.exp(4) < cut.threshold < np.exp(6.5) and cut.mean_dim == got[1].mean_dim
     assert isinstance(populations.gate_mixture_threshold(table.limit(0)).toPandas(), pd.DataFrame)
+
+
+def test_mixtures_settle_where_very_many_plain_rounds_end(spark, monkeypatch):
+    rng = np.random.default_rng(84)
+    x = np.r_[rng.normal(6, 1.3, 200), rng.normal(2.4, 0.1, 5)]  # a small group that rounds draw near to slowly
+    r = populations.channel_mixture_components(cells(spark, [(1, i, "A1", 1, i, float(v), 0.0) for i, v in enumerate(np.exp(x))])).first()
+
+    def heights(pi, mu, sd):
+        return np.stack([p * np.exp(-0.5 * ((x - m) / s) ** 2) / s / np.sqrt(2 * np.pi) for p, m, s in zip(pi, mu, sd)])
+
+    upper = np.argsort(np.argsort(x)) / len(x) - 0.5
+    belongs = np.clip(np.stack([-upper, upper + 1 / len(x)]) * len(x), 0, 1)
+    belongs[0] = 1 - belongs[1]
+    for _ in range(20_000):
+        n = belongs.sum(1)
+        mu = belongs @ x / n
+        parts = heights(n / len(x), mu, np.maximum([np.sqrt(b @ (x - m) ** 2 / k) for b, m, k in zip(belongs, mu, n)], 0.05))
+        belongs = parts / parts.sum(0)
+    mine = heights((r.weight_dim, r.weight_bright), (r.mean_dim, r.mean_bright), (r.sd_dim, r.sd_bright))
+    assert np.log(mine.sum(0)).mean() >= np.log(parts.sum(0)).mean() - 0.001
+
+    rounds, single = [], fits._mixture_round
+    monkeypatch.setattr(fits, "_mixture_round", lambda *at: rounds.append(1) or single(*at))
+    fits._mixture(np.ones(len(x)), x)
+    assert len(rounds) < 200
